@@ -66,9 +66,9 @@ def impute_sentinel(c: str | Column, sentinel: str, default: float) -> Column:
 
     Text that is not a number becomes NULL instead of failing the job.
     """
-    text = F.trim(col_(c))
+    text = strip(col_(c))
     return (F.when(text == F.lit(sentinel), F.lit(float(default)))
-            .otherwise(text.try_cast("double")))
+            .when(is_decimal_number(text), text.cast("double")))
 
 
 def round_to_multiple(c: str | Column, step: float) -> Column:
