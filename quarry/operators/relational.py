@@ -89,3 +89,39 @@ def frequency_index(df: DataFrame, col: str, out: str, drop_null: bool = True) -
     from pyspark.sql import Window
     w = Window.orderBy(F.col("_n").desc(), F.col(col).asc())
     return counts.select(col, (F.row_number().over(w) - 1).cast("double").alias(out))
+
+
+def top_n_rows(df: DataFrame, key: str, weight: str, n: int, buckets: int = 1024) -> DataFrame:
+    """Exactly ``n`` rows with the highest ``weight`` (ties broken by ``key``), without a
+    single-task top-k.
+
+    The driver only sees two small summaries: the histogram of distinct
+    weights (to find the cut-off weight) and per-bucket counts of the rows
+    tied at the cut-off (at most ``buckets`` rows).  Rows above the cut-off
+    are kept by a filter; the tied rows are numbered within hash buckets and
+    kept up to each bucket's quota, a table of at most ``buckets`` rows.
+    """
+    hist = (df.groupBy(weight).agg(F.count(F.lit(1)).alias("_c"))
+              .orderBy(F.col(weight).desc()).collect())
+    if sum(r["_c"] for r in hist) <= n:
+        return df
+    above, cut, remaining = 0, None, 0
+    for row in hist:
+        if above + row["_c"] >= n:
+            cut, remaining = row[weight], n - above
+            break
+        above += row["_c"]
+    keep = df.filter(F.col(weight) > F.lit(cut))
+    ties = df.filter(F.col(weight) == F.lit(cut)).withColumn(
+        "_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    quotas, left = [], remaining
+    for row in ties.groupBy("_b").agg(F.count(F.lit(1)).alias("_c")).orderBy("_b").collect():
+        take = min(row["_c"], left)
+        quotas.append((row["_b"], take))
+        left -= take
+    quota_df = df.sparkSession.createDataFrame(quotas, "_b long, _q long")
+    from pyspark.sql import Window
+    ranked = (ties.join(F.broadcast(quota_df), "_b")
+                  .withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key))))
+    chosen = ranked.filter(F.col("_r") <= F.col("_q")).drop("_b", "_q", "_r")
+    return keep.unionByName(chosen)
