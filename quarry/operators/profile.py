@@ -67,8 +67,8 @@ def guarded_corr(x, y):
     yp = F.when(both, y)
     cov = F.covar_samp(xp, yp)
     denom = F.sqrt(F.var_samp(xp) * F.var_samp(yp))
-    r = F.when(denom > F.lit(0.0), F.try_divide(cov, denom))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    r = F.try_divide(cov, denom)
+    return F.when(denom > F.lit(0.0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def target_correlations(df: DataFrame, target: str, cols: Sequence[str] | None = None) -> DataFrame:
