@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_tokens
+from quarry.models.training import cached_for_fitting
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -77,9 +79,11 @@ def comment_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_scores(comments: DataFrame, labels=LABELS, reg: float = LABEL_PENALTY) -> DataFrame:
     """One L2 logistic model per label over hashed TF-IDF fitted on train; score test rows.
 
-    The TF-IDF features of train are computed once and cached for the six
-    fits; test rows go through one chain of six model transforms, each
-    adding its own probability column, so no join is needed.
+    The TF-IDF features of train are computed once and cached; the six
+    independent fits are submitted together from a thread pool so their
+    Spark jobs share the cluster instead of running one after another.
+    Test rows go through one chain of six model transforms, each adding its
+    own probability column, so no join is needed.
     """
     featurizer = Pipeline(stages=[
         RegexTokenizer(inputCol="comment_text", outputCol="words", pattern=r"\s", gaps=True,
@@ -89,14 +93,18 @@ def label_scores(comments: DataFrame, labels=LABELS, reg: float = LABEL_PENALTY)
     train_raw = comments.filter(F.col("set") == "train")
     test_raw = comments.filter(F.col("set") == "test")
     tfidf = featurizer.fit(train_raw)
-    train = tfidf.transform(train_raw).select("features", *labels).cache()
+    train = cached_for_fitting(tfidf.transform(train_raw)
+                               .select("features", *[F.col(c).cast("double").alias(c) for c in labels]))
+
+    def fit(label: str):
+        lr = LogisticRegression(labelCol=label, regParam=reg, elasticNetParam=0.0,
+                                probabilityCol=f"{label}_prob", rawPredictionCol=f"{label}_raw",
+                                predictionCol=f"{label}_pred", maxIter=100)
+        return lr.fit(train)
+
     try:
-        models = []
-        for label in labels:
-            lr = LogisticRegression(labelCol=label, regParam=reg, elasticNetParam=0.0,
-                                    probabilityCol=f"{label}_prob", rawPredictionCol=f"{label}_raw",
-                                    predictionCol=f"{label}_pred", maxIter=100)
-            models.append(lr.fit(train.withColumn(label, F.col(label).cast("double"))))
+        with ThreadPoolExecutor(max_workers=len(labels)) as pool:
+            models = list(pool.map(fit, labels))
     finally:
         train.unpersist()
     scored = tfidf.transform(test_raw).select("comment_id", "features")

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from quarry.functions.cleaning import (decode_codes, field, is_decimal_number, ratio_bucket,
                                        round_to_multiple, row_mean, row_mean_abs, split_fields,
                                        strip)
+from quarry.models.training import cached_for_fitting
 from quarry.operators.profile import describe_columns, target_correlations
 from quarry.operators.relational import latest_per_key, rate_by_group
-from quarry.operators.split import keyed_split_flag
+from quarry.operators.split import key_fraction, keyed_split_flag
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -200,21 +201,25 @@ def credit_describe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def default_models(feats: DataFrame, seed: int = 2019, folds: int = 5,
                    tree_depths=(4, 5, 6), forest_depths=(3, 4, 5, 6),
-                   forest_min_rows=(3, 5, 7, 9), parallelism: int = 4) -> DataFrame:
+                   forest_min_rows=(3, 5, 7, 9), parallelism: int | None = None) -> DataFrame:
     """Tuned tree, tuned forest and boosted trees predicting default.
 
-    Customers are split 80/20 by a hash of seed and CUSTID.  Each grid is
-    cross-validated on train only (weighted F1), the winner is refit on all
-    of train, and test accuracy is reported.  Grid points are fitted
-    ``parallelism`` at a time; each fit is itself a distributed job.
+    Customers are split 80/20 by a hash of seed and CUSTID, and train rows
+    are assigned to folds by the same kind of hash, so the result does not
+    depend on partitioning.  Each grid is cross-validated on train only
+    (weighted F1), the winner is refit on all of train, and test accuracy
+    is reported.  Grid points are fitted ``parallelism`` at a time (default:
+    the cluster's default parallelism); each fit is itself a distributed job.
     """
     spark = feats.sparkSession
+    parallelism = parallelism or spark.sparkContext.defaultParallelism
     data = (feats.select("custid", F.col("defaulted").alias("label"), *MODEL_FEATURES)
-            .withColumn("is_train", keyed_split_flag("custid", seed, 0.8)))
+            .withColumn("is_train", keyed_split_flag("custid", seed, 0.8))
+            .withColumn("fold", F.floor(key_fraction("custid", seed + 1) * folds).cast("int")))
     assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
-    data = assembler.transform(data).select("label", "features", "is_train")
-    train = data.filter("is_train").select("label", "features").cache()
-    test = data.filter(~F.col("is_train")).select("label", "features").cache()
+    data = assembler.transform(data).select("label", "features", "is_train", "fold")
+    train = cached_for_fitting(data.filter("is_train").select("label", "features", "fold"))
+    test = cached_for_fitting(data.filter(~F.col("is_train")).select("label", "features"))
     f1 = MulticlassClassificationEvaluator(metricName="f1")
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
     results = []
@@ -227,7 +232,7 @@ def default_models(feats: DataFrame, seed: int = 2019, folds: int = 5,
         for name, est, grid in (("decision_tree", tree, tree_grid),
                                 ("random_forest", forest, forest_grid)):
             cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=f1,
-                                numFolds=folds, seed=seed, parallelism=parallelism)
+                                numFolds=folds, foldCol="fold", parallelism=parallelism)
             model = cv.fit(train).bestModel
             results.append((name, model))
         gbt = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1, seed=seed)
