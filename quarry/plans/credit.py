@@ -62,49 +62,64 @@ SEGMENT_FEATURES = ["sex", "education", "marriage", "age"]
 
 # ---------------------------------------------------------------- ingest
 
+# One decimal number field.
+_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+# A whole valid export line, surrounding white space allowed: a non-empty CUSTID,
+# LIMIT_BAL, a SEX code, then 22 numeric fields (25 fields in all).
+VALID_LINE = (r"^\s*[^,\s][^,]*," + _NUM + r",(?:M|F|1|2)," + ",".join([_NUM] * 22) + r"\s*$")
+
+
+def clean_line(value: str = "value"):
+    """The line without a trailing carriage return and surrounding white space."""
+    return strip(F.regexp_replace(F.col(value), "\r$", ""))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Tag every raw line as skipped (header, junk, blank), valid or bad.
+    """Tag every raw line 'header', 'junk', 'blank', 'valid' or 'bad' (column ``status``).
 
-    Adds ``clean`` (stripped line), ``parts`` (its fields), ``status`` and
-    ``reason``.  A valid line has 25 fields, a CUSTID, a known SEX code and
-    decimal numbers everywhere else.
+    Validity is one anchored regular expression over the raw line, so the
+    filter that consumers put on ``status`` is cheap and needs no split.
     """
-    clean = strip(F.regexp_replace(F.col("value"), "\r$", ""))
-    df = lines.withColumn("clean", clean).withColumn("parts", split_fields("clean"))
-    n = F.size("parts")
+    value = F.col("value")
+    status = (F.when(value.contains("CUSTID"), F.lit("header"))
+              .when(value.contains("aaaaaaaaa"), F.lit("junk"))
+              .when(value.rlike(r"^\s*$"), F.lit("blank"))
+              .when(value.rlike(VALID_LINE), F.lit("valid"))
+              .otherwise(F.lit("bad")))
+    return lines.withColumn("status", status)
+
+
+def bad_line_reason(parts):
+    """Why a non-valid line was rejected, from its fields."""
+    n = F.size(parts)
     others_numeric = F.lit(True)
     for name, pos in FIELD_POSITIONS.items():
         if name not in ("custid", "sex"):
-            others_numeric = others_numeric & is_decimal_number(field(F.col("parts"), pos))
-    reason = (F.when(n != 25, F.concat(F.lit("expected 25 fields, got "), n.cast("string")))
-              .when(field(F.col("parts"), 1) == "", F.lit("empty CUSTID"))
-              .when(~field(F.col("parts"), 3).isin(*SEX_CODES), F.lit("unknown SEX code"))
-              .when(~others_numeric, F.lit("non-numeric field")))
-    status = (F.when(F.col("clean").contains("CUSTID"), F.lit("header"))
-              .when(F.col("clean").contains("aaaaaaaaa"), F.lit("junk"))
-              .when(F.col("clean") == "", F.lit("blank"))
-              .when(reason.isNull(), F.lit("valid"))
-              .otherwise(F.lit("bad")))
-    return df.withColumn("status", status).withColumn(
-        "reason", F.when(F.col("status") == "bad", reason))
+            others_numeric = others_numeric & is_decimal_number(field(parts, pos))
+    return (F.when(n != 25, F.concat(F.lit("expected 25 fields, got "), n.cast("string")))
+            .when(field(parts, 1) == "", F.lit("empty CUSTID"))
+            .when(~field(parts, 3).isin(*SEX_CODES), F.lit("unknown SEX code"))
+            .when(~others_numeric, F.lit("non-numeric field")))
 
 
 def parse_valid(classified: DataFrame) -> DataFrame:
     """Typed rows of the valid lines: text CUSTID and SEX, doubles elsewhere."""
+    valid = (classified.filter(F.col("status") == "valid")
+             .select("line_id", "source_file", split_fields(clean_line()).alias("parts")))
     parts = F.col("parts")
-    cols = [F.col("line_id"), F.col("source_file"),
-            field(parts, 1).alias("custid")]
+    cols = [F.col("line_id"), F.col("source_file"), field(parts, 1).alias("custid")]
     for name in PARSED_COLUMNS[3:]:
         pos = FIELD_POSITIONS[name]
         expr = field(parts, pos) if name == "sex" else field(parts, pos).cast("double")
         cols.append(expr.alias(name))
-    return classified.filter(F.col("status") == "valid").select(*cols)
+    return valid.select(*cols)
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Bad lines with their reason; header, junk and blank lines are neither kept nor bad."""
-    return (classified.filter(F.col("status") == "bad")
-            .select("line_id", "source_file", "value", "reason"))
+    bad = (classified.filter(F.col("status") == "bad")
+           .select("line_id", "source_file", "value", split_fields(clean_line()).alias("parts")))
+    return bad.select("line_id", "source_file", "value", bad_line_reason(F.col("parts")).alias("reason"))
 
 
 def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,6 +143,17 @@ def credit_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths["parsed"])
 
 
+def credit_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bad export lines per file and reason, with the first offending line.
+
+    A data-quality report for the people who produce the exports: it shows
+    which files carry malformed lines and why, without reading the lines.
+    """
+    bad = quarantine(classify_lines(read_table(spark, base_dir, "card_lines")))
+    return bad.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"),
+                                                    F.min("line_id").alias("first_line_id"))
+
+
 # -------------------------------------------------------------- features
 
 def features_from_parsed(parsed: DataFrame, decode: bool = True) -> DataFrame:
@@ -175,10 +201,27 @@ def default_rate_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
     return rate_by_group(features(spark, base_dir), ["sex_name"], "defaulted")
 
 
+# Default rate per marital status and education; {credit} is the feature table.
+RATE_BY_MARRIAGE_EDUCATION_SPARK_SQL = """
+SELECT marr_desc, ed_str, count(*) AS total, sum(defaulted) AS defaults,
+       round(sum(defaulted) * 100.0 / count(*), 0) AS per_default
+FROM {credit}
+GROUP BY marr_desc, ed_str
+ORDER BY marr_desc, ed_str
+"""
+
+
 def default_rate_by_marriage_education(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Default rate per marital status and education, sorted by both."""
-    return (rate_by_group(features(spark, base_dir), ["marr_desc", "ed_str"], "defaulted")
-            .orderBy("marr_desc", "ed_str"))
+    """Default rate per marital status and education, sorted by both.
+
+    Written as Spark SQL over the feature table, passed to ``spark.sql`` as a
+    DataFrame argument rather than a session-wide view name, so concurrent
+    jobs cannot see each other's tables.  The plan is the same as the
+    DataFrame form's.
+    """
+    report = spark.sql(RATE_BY_MARRIAGE_EDUCATION_SPARK_SQL, credit=features(spark, base_dir))
+    return report.select("marr_desc", "ed_str", "total", F.col("defaults").cast("double"),
+                         F.col("per_default").cast("double"))
 
 
 def default_rate_by_pay_delay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -382,3 +425,25 @@ CREDIT_TARGET_CORRELATIONS_SQL = CREDIT_FEATURES_CTE_SQL + _unpivot_sql(
     FEATURE_NUMERIC, lambda c: _corr_sql(c, "defaulted"), None)
 
 CREDIT_DESCRIBE_SQL = CREDIT_FEATURES_CTE_SQL + _unpivot_sql(FEATURE_NUMERIC, _describe_sql, None)
+
+CREDIT_QUARANTINE_SUMMARY_SQL = r"""
+WITH cleaned AS (
+  SELECT line_id, source_file,
+         regexp_replace(regexp_replace(value, '\r$', ''), '^\s+|\s+$', '', 'g') AS clean
+  FROM card_lines
+), split AS (
+  SELECT *, string_split(clean, ',') AS p FROM cleaned
+  WHERE NOT contains(clean, 'CUSTID') AND NOT contains(clean, 'aaaaaaaaa') AND clean <> ''
+), tagged AS (
+  SELECT line_id, source_file,
+    CASE WHEN len(p) <> 25 THEN 'expected 25 fields, got ' || CAST(len(p) AS VARCHAR)
+         WHEN p[1] = '' THEN 'empty CUSTID'
+         WHEN p[3] NOT IN ('M', 'F', '1', '2') THEN 'unknown SEX code'
+         WHEN NOT list_bool_and(list_transform(list_concat([p[2]], p[4:25]),
+                lambda x: regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')))
+           THEN 'non-numeric field' END AS reason
+  FROM split
+)
+SELECT source_file, reason, count(*) AS lines, min(line_id) AS first_line_id
+FROM tagged WHERE reason IS NOT NULL GROUP BY source_file, reason
+"""

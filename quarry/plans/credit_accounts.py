@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import latest_per_key
-from quarry.plans.credit import classify_lines
+from quarry.plans.credit import classify_lines, clean_line, quarantine
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -85,15 +85,14 @@ def merge_files(lines: DataFrame, state_dir: str, max_files: int | None = None)
     if not files:
         return version
     batch = classify_lines(lines.filter(F.col("source_file").isin(files)))
-    valid = batch.filter(F.col("status") == "valid").select(
-        F.col("parts")[0].alias("custid"), "line_id", "source_file",
-        F.col("clean").alias("value"))
+    valid = (batch.filter(F.col("status") == "valid")
+             .select("line_id", "source_file", clean_line().alias("value"))
+             .select(F.split("value", ",", 2)[0].alias("custid"), "line_id", "source_file", "value"))
     merged = latest_per_key(snapshot(spark, state_dir, version).unionByName(valid),
                             ["custid"], ["line_id"], STATE_COLUMNS)
     new_version = version + 1
     merged.write.mode("overwrite").parquet(os.path.join(state_dir, f"v={new_version}"))
-    (batch.filter(F.col("status") == "bad")
-          .select("line_id", "source_file", "value", "reason")
+    (quarantine(batch)
           .write.mode("overwrite").parquet(os.path.join(state_dir, "quarantine", f"v={new_version}")))
     first_ids = (lines.filter(F.col("source_file").isin(files)).groupBy("source_file")
                  .agg(F.min("line_id").alias("first_line_id")))

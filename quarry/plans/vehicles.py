@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import (field, is_whole_number, lenient_int, split_fields, strip,
                                        whole_or_null)
+from quarry.operators.relational import rounded_mean_by_key
 from quarry.operators.sets import bag_set_operations
 from quarry.session import work_path
 from quarry.sources.tables import read_table
@@ -120,10 +121,8 @@ def hp_mean_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = fields()
     df = data_lines(lines(spark, base_dir)).select(
         F.lower(strip(field(parts, 1))).alias("make"), field(parts, 8).alias("hp"))
-    return (df.filter(is_whole_number("hp"))
-              .groupBy("make")
-              .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("hp").cast("long")).alias("hp_sum"))
-              .withColumn("hp_mean", F.bround(F.col("hp_sum") / F.col("lines"), 0).cast("double")))
+    df = df.filter(is_whole_number("hp")).withColumn("hp", F.col("hp").cast("long"))
+    return rounded_mean_by_key(df, "make", "hp", value_sum="hp_sum", rows="lines", mean="hp_mean")
 
 
 def keyword_line_counts(df: DataFrame, keywords: Sequence[str]) -> DataFrame:

@@ -207,7 +207,8 @@ def hourly_word_counts(stream: DataFrame, out_dir: str, checkpoint: str):
              .select(F.col("w.start").alias("window_start"), F.explode(_lower_words()).alias("word"))
              .groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
              .write.mode("overwrite").parquet(os.path.join(out_dir, "counts", f"batch_id={batch_id}")))
-            (tagged.agg(F.count_if(~F.col("on_time")).alias("dropped"))
+            (tagged.filter(~F.col("on_time"))
+             .groupBy(F.col("w.start").alias("window_start")).agg(F.count(F.lit(1)).alias("dropped"))
              .write.mode("overwrite").parquet(os.path.join(out_dir, "dropped", f"batch_id={batch_id}")))
         finally:
             tagged.unpersist()
@@ -225,10 +226,17 @@ def feed_hourly_word_counts_from(spark: SparkSession, source: str, work: str,
     return summed(batches, ["window_start", "word"], "count")
 
 
+def late_line_counts(spark: SparkSession, work: str) -> DataFrame:
+    """Lines dropped as late per send-time hour by a finished hourly word count run."""
+    dropped = read_batches(spark, os.path.join(work, "batches", "dropped"),
+                           "window_start timestamp, dropped long")
+    return summed(dropped, ["window_start"], "dropped")
+
+
 def dropped_late_lines(spark: SparkSession, work: str) -> int:
-    """Lines dropped as late by a finished hourly word count run in ``work``."""
-    dropped = read_batches(spark, os.path.join(work, "batches", "dropped"), "dropped long")
-    return int(dropped.agg(F.coalesce(F.sum("dropped"), F.lit(0))).first()[0])
+    """Total lines dropped as late by a finished hourly word count run in ``work``."""
+    total = late_line_counts(spark, work).agg(F.sum("dropped")).first()[0]
+    return int(total or 0)
 
 
 def feed_hourly_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,6 +245,13 @@ def feed_hourly_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                                         work_path(spark, "feed_hourly_word_counts"))
 
 
+def feed_late_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per send-time hour, the lines the hourly word count dropped as late."""
+    work = work_path(spark, "feed_late_line_counts")
+    feed_hourly_word_counts_from(spark, table_stream_path(base_dir, "feed_lines"), work)
+    return late_line_counts(spark, work)
+
+
 # --------------------------------------------------------- heavy hitters
 
 def word_totals(stream: DataFrame, out_dir: str, checkpoint: str):
@@ -307,3 +322,12 @@ SELECT window_start, word, count(*) AS count
 FROM (SELECT window_start, unnest(list_filter(string_split_regex(lower(value), '\s+'), lambda t: t <> '')) AS word FROM kept)
 GROUP BY ALL
 """
+
+FEED_LATE_LINE_COUNTS_SQL = """
+WITH l AS (
+  SELECT to_timestamp(floor(epoch_us(sent_at) / 3600000000) * 3600) AS window_start, arrived_at
+  FROM feed_lines
+)
+SELECT window_start, count(*) AS dropped FROM l
+WHERE arrived_at >= window_start + INTERVAL 2 HOUR GROUP BY window_start
+"""

@@ -21,6 +21,7 @@ CASES = [
     (credit.credit_target_correlations, credit.CREDIT_TARGET_CORRELATIONS_SQL),
     (credit.credit_describe, credit.CREDIT_DESCRIBE_SQL),
     (credit_accounts.credit_account_upsert, credit_accounts.CREDIT_ACCOUNT_UPSERT_SQL),
+    (credit.credit_quarantine_summary, credit.CREDIT_QUARANTINE_SUMMARY_SQL),
     (vehicles.vehicle_catalogue_ingest, vehicles.VEHICLE_CATALOGUE_INGEST_SQL),
     (vehicles.vehicle_line_count, vehicles.VEHICLE_LINE_COUNT_SQL),
     (vehicles.vehicle_lines_containing, vehicles.VEHICLE_LINES_CONTAINING_SQL),
@@ -70,6 +71,7 @@ CASES = [
     (feed.feed_running_count, feed.FEED_RUNNING_COUNT_SQL),
     (feed.feed_sliding_count, feed.FEED_SLIDING_COUNT_SQL),
     (feed.feed_hourly_word_counts, feed.FEED_HOURLY_WORD_COUNTS_SQL),
+    (feed.feed_late_line_counts, feed.FEED_LATE_LINE_COUNTS_SQL),
 ]
 
 ORDERED = [
