@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -26,3 +28,17 @@ def cached_for_fitting(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITI
     cached = df.cache()
     cached.count()
     return cached
+
+
+@contextmanager
+def fitting_cache(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> Iterator[DataFrame]:
+    """``cached_for_fitting`` for the duration of a ``with`` block, released afterwards.
+
+    Scoring after the block reads the source again, so no cache outlives the
+    fit it was made for.
+    """
+    cached = cached_for_fitting(df, rows_per_partition)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import binary_code, indicator_columns
 from quarry.models.evaluation import confusion_counts
+from quarry.models.training import fitting_cache
 from quarry.operators.split import key_fraction_sql, keyed_split, split_frames
 from quarry.sources.tables import read_table
 
@@ -71,7 +72,8 @@ def campaign_pca_scores(numeric: DataFrame, k: int = 3) -> DataFrame:
     aggregate (10 x 10 here) and projects the raw, uncentred vectors.
     """
     assembled = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="x").transform(numeric)
-    model = PCA(k=k, inputCol="x", outputCol="pcs").fit(assembled)
+    with fitting_cache(assembled.select("x")) as data:
+        model = PCA(k=k, inputCol="x", outputCol="pcs").fit(data)
     pcs = vector_to_array("pcs")
     return model.transform(assembled).select(
         "contact_id", *[pcs[i].alias(f"pc{i + 1}") for i in range(k)])
@@ -90,7 +92,8 @@ def response_confusion(numeric: DataFrame, seed: int = 7, train_share: float = 0
         PCA(k=3, inputCol="x", outputCol="features"),
         RandomForestClassifier(labelCol="outcome", featuresCol="features", numTrees=20,
                                maxDepth=5, impurity="gini", seed=seed)])
-    model = pipeline.fit(train)
+    with fitting_cache(train) as data:
+        model = pipeline.fit(data)
     scored = (model.transform(train).withColumn("split", F.lit("train"))
               .unionByName(model.transform(test).withColumn("split", F.lit("test"))))
     return confusion_counts(scored.select("split", F.col("outcome").alias("label"),

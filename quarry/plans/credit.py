@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quarry.functions.cleaning import (decode_codes, field, is_decimal_number, ratio_bucket,
                                        round_to_multiple, row_mean, row_mean_abs, split_fields,
                                        strip)
-from quarry.models.training import cached_for_fitting
+from quarry.models.training import cached_for_fitting, fitting_cache
 from quarry.operators.profile import describe_columns, target_correlations
 from quarry.operators.relational import latest_per_key, rate_by_group
 from quarry.operators.split import key_fraction, keyed_split_flag
@@ -309,7 +309,8 @@ def segments(feats: DataFrame, k: int = 4, seed: int = 2019) -> DataFrame:
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features",
                     predictionCol="cluster")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
+    with fitting_cache(feats.select("custid", *SEGMENT_FEATURES)) as data:
+        model = Pipeline(stages=[assembler, scaler, kmeans]).fit(data)
     return model.transform(feats).select("custid", F.col("cluster").cast("int"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.models.evaluation import confusion_counts
+from quarry.models.training import fitting_cache
 from quarry.operators.split import split_frames
 from quarry.sources.tables import read_table
 
@@ -43,7 +44,8 @@ def species_confusion(flowers: DataFrame, seed: int = 3, train_share: float = 0.
         indexer,
         VectorAssembler(inputCols=MEASUREMENTS, outputCol="features"),
         DecisionTreeClassifier(maxDepth=max_depth, impurity="gini", seed=seed)])
-    model = pipeline.fit(train)
+    with fitting_cache(train) as data:
+        model = pipeline.fit(data)
     labels = model.stages[0].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     scored = (to_name.transform(model.transform(train)).withColumn("split", F.lit("train"))

@@ -19,14 +19,22 @@ from quarry.sources.tables import read_table
 QUANTILE_ACCURACY = 10000
 
 
-def loans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bureau loans with repeated copies of a loan kept once."""
-    return read_table(spark, base_dir, "bureau_loans").dropDuplicates(["loan_id"])
+def loans(spark: SparkSession, base_dir: str, cols=None) -> DataFrame:
+    """Bureau loans (``loan_id`` plus ``cols``, default all) with repeated copies kept once.
+
+    Rows sharing a loan_id are exact copies, so ``distinct`` over the needed
+    columns keeps one per loan; it is a hash aggregate on those columns
+    (no sort), and only those columns are read.
+    """
+    raw = read_table(spark, base_dir, "bureau_loans")
+    if cols is not None:
+        raw = raw.select("loan_id", *cols)
+    return raw.distinct()
 
 
 def loan_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each loan with its customer's loan count and distinct loan-type count."""
-    df = loans(spark, base_dir).select("loan_id", "customer_id", "loan_type", "days_credit")
+    df = loans(spark, base_dir, ["customer_id", "loan_type", "days_credit"])
     out = attach_group_count(df, "customer_id", [
         F.count(F.lit(1)).alias("customer_loans"),
         F.count_distinct("loan_type").alias("customer_loan_types")])
@@ -36,7 +44,8 @@ def loan_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loan_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: loans and distinct loan types."""
-    return (loans(spark, base_dir).filter(F.col("customer_id").isNotNull())
+    return (loans(spark, base_dir, ["customer_id", "loan_type"])
+            .filter(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("loans"), F.count_distinct("loan_type").alias("loan_types")))
 
@@ -48,7 +57,8 @@ def loan_amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFram
     aggregate is partial on the map side and the result values are actual
     amounts from the group.
     """
-    return (loans(spark, base_dir).filter(F.col("credit_sum").isNotNull())
+    return (loans(spark, base_dir, ["loan_type", "status", "credit_sum"])
+            .filter(F.col("credit_sum").isNotNull())
             .groupBy("loan_type", "status")
             .agg(F.count("credit_sum").alias("loans"),
                  F.percentile_approx("credit_sum", [0.5, 0.9], QUANTILE_ACCURACY).alias("q"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import strip
 from quarry.models.evaluation import confusion_counts
+from quarry.models.training import fitting_cache
 from quarry.operators.split import split_frames
 from quarry.sources.tables import read_table
 
@@ -37,7 +38,8 @@ def spam_confusion(labelled: DataFrame, seed: int = 5, train_share: float = 0.9)
         HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_BUCKETS),
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(modelType="multinomial", smoothing=1.0)])
-    model = pipeline.fit(train)
+    with fitting_cache(train) as data:
+        model = pipeline.fit(data)
     scored = (model.transform(train).withColumn("split", F.lit("train"))
               .unionByName(model.transform(test).withColumn("split", F.lit("test"))))
     return confusion_counts(scored.select("split", "label", "prediction"), by=("split",))

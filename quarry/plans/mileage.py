@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import impute_sentinel
+from quarry.models.training import fitting_cache
 from quarry.operators.profile import describe_columns, target_correlations
 from quarry.operators.split import split_frames
 from quarry.session import work_path
@@ -30,10 +31,10 @@ HORSEPOWER_DEFAULT = 80.0
 def clean_records(raw: DataFrame) -> DataFrame:
     """One row per car_id with horsepower as a number ('?' imputed).
 
-    Rows sharing a car_id are copies, so ``dropDuplicates`` keeps any one;
-    it is a grouped aggregate that drops copies map-side before shuffling.
+    Rows sharing a car_id are exact copies, so ``distinct`` keeps one; it is
+    a hash aggregate that drops copies map-side before shuffling.
     """
-    return (raw.dropDuplicates(["car_id"])
+    return (raw.select(*COLUMNS).distinct()
                .withColumn("horsepower", impute_sentinel("horsepower", HORSEPOWER_SENTINEL,
                                                          HORSEPOWER_DEFAULT))
                .select(*COLUMNS))
@@ -81,14 +82,11 @@ def regression_report(recs: DataFrame, seed: int = 42, train_share: float = 0.9)
     df = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="features").transform(df)
     df = df.select(F.col("mpg").alias("label"), "features", "car_id")
     train, test = split_frames(df, "car_id", seed, train_share)
-    train = train.cache()
-    try:
-        model = ols(train)
+    with fitting_cache(train) as data:
+        model = ols(data)
         rows = [(name, float(v)) for name, v in zip(REGRESSION_FEATURES, model.coefficients)]
         rows += [("intercept", float(model.intercept)),
-                 ("r2_train", r2(model, train)), ("r2_test", r2(model, test))]
-    finally:
-        train.unpersist()
+                 ("r2_train", r2(model, data)), ("r2_test", r2(model, test))]
     return spark.createDataFrame(rows, "term string, value double")
 
 
@@ -111,11 +109,10 @@ def indexed_regression_report(recs: DataFrame, seed: int = 42, train_share: floa
     df = VectorAssembler(inputCols=INDEXED_FEATURES, outputCol="raw").transform(df)
     df = df.select(F.col("mpg").alias("label"), "raw", "car_id")
     train, test = split_frames(df, "car_id", seed, train_share)
-    train = train.cache()
-    try:
+    with fitting_cache(train) as data:
         indexer = VectorIndexer(inputCol="raw", outputCol="features",
-                                maxCategories=max_categories, handleInvalid="keep").fit(train)
-        model = ols(indexer.transform(train))
+                                maxCategories=max_categories, handleInvalid="keep").fit(data)
+        model = ols(indexer.transform(data))
         summary = model.summary
         r2_test = r2(model, indexer.transform(test))
         terms = INDEXED_FEATURES + ["intercept"]
@@ -123,8 +120,6 @@ def indexed_regression_report(recs: DataFrame, seed: int = 42, train_share: floa
         rows = [(t, float(c), float(se), float(tv), float(p), r2_test)
                 for t, c, se, tv, p in zip(terms, coefs, summary.coefficientStandardErrors,
                                            summary.tValues, summary.pValues)]
-    finally:
-        train.unpersist()
     return spark.createDataFrame(
         rows, "term string, coefficient double, std_error double, t_value double, "
               "p_value double, r2_test double")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import (field, is_whole_number, lenient_int, split_fields, strip,
                                        whole_or_null)
+from quarry.models.training import fitting_cache
 from quarry.operators.relational import rounded_mean_by_key
 from quarry.operators.sets import bag_set_operations
 from quarry.session import work_path
@@ -236,7 +237,9 @@ def segment_vehicles(raw: DataFrame, k: int = 3, seed: int = 1) -> DataFrame:
         VectorAssembler(inputCols=["body", "doors", "hp", "mpg"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, maxIter=200, tol=0.0, predictionCol="cluster")])
-    scored = pipeline.fit(df).transform(df)
+    with fitting_cache(df) as data:
+        model = pipeline.fit(data)
+    scored = model.transform(df)
     z = vector_to_array("features")
     return scored.select("line_id", F.col("cluster").cast("int"),
                          z[0].alias("body_z"), z[1].alias("doors_z"),
