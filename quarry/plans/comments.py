@@ -59,8 +59,11 @@ def term_weights(comments: DataFrame) -> DataFrame:
     execution splits for very common terms.  N, the number of train
     comments, is a single scalar.
     """
-    terms = comments.select("comment_id", "set",
-                            F.explode(whitespace_tokens("comment_text")).alias("term"))
+    # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
+    # that evaluates the array expression a second and third time.
+    terms = (comments.select("comment_id", "set",
+                             F.explode_outer(whitespace_tokens("comment_text")).alias("term"))
+             .filter(F.col("term").isNotNull()))
     counts = terms.groupBy("comment_id", "set", "term").agg(F.count(F.lit(1)).alias("count"))
     doc_freq = (counts.filter(F.col("set") == "train").groupBy("term")
                 .agg(F.count(F.lit(1)).alias("df")))

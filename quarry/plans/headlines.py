@@ -42,8 +42,11 @@ def with_terms(df: DataFrame) -> DataFrame:
 
 def story_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """(story_id, term) for every term occurrence."""
+    # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
+    # that evaluates the array expression a second and third time.
     return (with_terms(headlines(spark, base_dir).select("story_id", "title"))
-            .select("story_id", F.explode("terms").alias("term")))
+            .select("story_id", F.explode_outer("terms").alias("term"))
+            .filter(F.col("term").isNotNull()))
 
 
 def category_indexer() -> StringIndexer:

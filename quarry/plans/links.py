@@ -25,8 +25,11 @@ def line_ids(raw: DataFrame) -> DataFrame:
 def edges_from_lines(raw: DataFrame) -> DataFrame:
     """Distinct directed edges (src, dst): first id of a line to every further id."""
     ids = line_ids(raw)
+    # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
+    # that evaluates the array expression a second and third time.
     return (ids.select(F.col("ids")[0].cast("long").alias("src"),
-                       F.explode(F.slice("ids", 2, 1 << 30)).alias("dst"))
+                       F.explode_outer(F.slice("ids", 2, 1 << 30)).alias("dst"))
+               .filter(F.col("dst").isNotNull())
                .select("src", F.col("dst").cast("long").alias("dst"))
                .distinct())
 
@@ -42,6 +45,7 @@ def bfs_state(raw: DataFrame, start: int) -> DataFrame:
     per_line = ids.select(F.col("ids")[0].cast("long").alias("node"),
                           F.transform(F.slice("ids", 2, 1 << 30), lambda x: x.cast("long"))
                           .alias("targets"))
+    # explode_outer keeps a node whose lines list no neighbour (collect_set skips the NULL).
     grouped = (per_line.select("node", F.explode_outer("targets").alias("t"))
                .groupBy("node")
                .agg(F.array_sort(F.collect_set("t")).alias("neighbours")))

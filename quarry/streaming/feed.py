@@ -95,9 +95,12 @@ def batch_word_counts(stream: DataFrame, out_dir: str, checkpoint: str):
     A stateful windowed count in update mode; the watermark on arrival time
     drops a window's state once the stream has moved past it.
     """
+    # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
+    # that evaluates the array expression a second and third time.
     words = (stream.withWatermark("arrived_at", ARRIVAL_WATERMARK)
                    .select(F.window("arrived_at", BATCH).alias("w"),
-                           F.explode(space_words("value")).alias("word")))
+                           F.explode_outer(space_words("value")).alias("word"))
+                   .filter(F.col("word").isNotNull()))
     counts = (words.groupBy("w", "word").count()
                    .select(F.col("w.start").alias("batch_start"), "word", "count"))
     return _start(counts.writeStream.outputMode("update")
@@ -203,8 +206,11 @@ def hourly_word_counts(stream: DataFrame, out_dir: str, checkpoint: str):
         on_time = F.col("arrived_at") < F.col("w.end") + F.expr(f"INTERVAL {ALLOWED_LATENESS}")
         tagged = tagged.withColumn("on_time", on_time).cache()
         try:
+            # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0
+            # filter that evaluates the array expression a second and third time.
             (tagged.filter("on_time")
-             .select(F.col("w.start").alias("window_start"), F.explode(_lower_words()).alias("word"))
+             .select(F.col("w.start").alias("window_start"), F.explode_outer(_lower_words()).alias("word"))
+             .filter(F.col("word").isNotNull())
              .groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
              .write.mode("overwrite").parquet(os.path.join(out_dir, "counts", f"batch_id={batch_id}")))
             (tagged.filter(~F.col("on_time"))
@@ -249,6 +255,8 @@ def feed_late_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per send-time hour, the lines the hourly word count dropped as late."""
     work = work_path(spark, "feed_late_line_counts")
     feed_hourly_word_counts_from(spark, table_stream_path(base_dir, "feed_lines"), work)
+    # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
+    # that evaluates the array expression a second and third time.
     return late_line_counts(spark, work)
 
 
@@ -256,7 +264,8 @@ def feed_late_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_totals(stream: DataFrame, out_dir: str, checkpoint: str):
     """Running count per word (update mode); the state holds one row per distinct word."""
-    counts = (stream.select(F.explode(_lower_words()).alias("word"))
+    counts = (stream.select(F.explode_outer(_lower_words()).alias("word"))
+                    .filter(F.col("word").isNotNull())
                     .groupBy("word").count())
     return _start(counts.writeStream.outputMode("update")
                   .foreachBatch(batch_folder_writer(out_dir)), checkpoint)
