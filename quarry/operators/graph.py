@@ -24,7 +24,9 @@ def bfs_distances(edges: DataFrame, start: int, src: str = "src", dst: str = "ds
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    links = edges.select(F.col(src).alias("node"), F.col(dst).alias("next")).cache()
+    # Edges are hash-partitioned by source node once and cached, so each round's
+    # join only moves the frontier (or broadcasts it when it is small).
+    links = edges.select(F.col(src).alias("node"), F.col(dst).alias("next")).repartition("node").cache()
     visited = spark.createDataFrame([(int(start), 0)], "node long, distance int")
     frontier = visited
     depth = 0

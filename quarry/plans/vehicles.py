@@ -37,17 +37,31 @@ def lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "vehicle_lines")
 
 
+# A blank line, and the header line, each allowing surrounding white space.
+BLANK_LINE = r"^\s*$"
+HEADER_LINE = r"^\s*\Q" + HEADER + r"\E\s*$"
+# A well-formed data line: 12 fields with whole-number HP, RPM and MPG-HWY (fields 8, 9
+# and 11), white space allowed around every field.
+_ANY = r"[^,]*"
+_WHOLE = r"\s*[0-9]+\s*"
+VALID_LINE = "^" + ",".join([_ANY] * 7 + [_WHOLE, _WHOLE, _ANY, _WHOLE, _ANY]) + "$"
+
+
 def line_kind(value="value"):
     """'blank', 'header' or 'data' for a raw line."""
-    s = strip(value)
-    return (F.when(s == "", F.lit("blank")).when(s == F.lit(HEADER), F.lit("header"))
+    v = F.col(value)
+    return (F.when(v.rlike(BLANK_LINE), F.lit("blank")).when(v.rlike(HEADER_LINE), F.lit("header"))
             .otherwise(F.lit("data")))
 
 
 def data_lines(raw: DataFrame) -> DataFrame:
-    """Rows whose stripped value is neither empty nor the header; value unchanged."""
-    s = strip("value")
-    return raw.filter((s != "") & (s != F.lit(HEADER)))
+    """Rows whose stripped value is neither empty nor the header; value unchanged.
+
+    Both tests are regular expressions on the raw value, so the filter needs
+    no stripped copy of the line.
+    """
+    v = F.col("value")
+    return raw.filter(~v.rlike(BLANK_LINE) & ~v.rlike(HEADER_LINE))
 
 
 def fields(value="value"):
@@ -186,23 +200,21 @@ def parse_catalogue(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     A valid line has exactly 12 fields (each stripped) with whole-number HP,
     RPM and MPG-HWY; MPG-CITY and PRICE become NULL when not whole numbers.
     """
-    parts = F.transform(fields(), lambda x: strip(x))
-    df = data_lines(raw).withColumn("f", parts)
+    data = data_lines(raw)
+    valid = F.col("value").rlike(VALID_LINE)
     f = F.col("f")
-    valid = ((F.size(f) == 12) & is_whole_number(field(f, 8)) & is_whole_number(field(f, 9))
-             & is_whole_number(field(f, 11)))
-    reason = (F.when(F.size(f) != 12, F.concat(F.lit("expected 12 fields, got "),
-                                               F.size(f).cast("string")))
-              .otherwise(F.lit("HP, RPM or MPG-HWY is not a whole number")))
-    df = df.withColumn("valid", valid)
-    typed = df.filter("valid").select(
+    typed = data.filter(valid).select(
+        "line_id", F.transform(fields(), lambda x: strip(x)).alias("f")).select(
         "line_id", F.lower(field(f, 1)).alias("make"),
         *[field(f, i + 1).alias(COLUMNS[i]) for i in range(1, 7)],
         field(f, 8).try_cast("int").alias("hp"), field(f, 9).try_cast("int").alias("rpm"),
         whole_or_null(field(f, 10)).alias("mpg_city"),
         field(f, 11).try_cast("int").alias("mpg_hwy"),
         whole_or_null(field(f, 12)).alias("price"))
-    bad = df.filter(~F.col("valid")).select("line_id", "value", reason.alias("reason"))
+    n = F.size(fields())
+    reason = (F.when(n != 12, F.concat(F.lit("expected 12 fields, got "), n.cast("string")))
+              .otherwise(F.lit("HP, RPM or MPG-HWY is not a whole number")))
+    bad = data.filter(~valid).select("line_id", "value", reason.alias("reason"))
     return typed, bad
 
 
