@@ -1,7 +1,7 @@
 """Model evaluation as DataFrame aggregates.
 
 Scores stay distributed: confusion counts are a grouped count, and accuracy
-and support-weighted F1 are derived from those counts, so the driver only
+and support-weighted F1 are derived from those counts, so the Spark driver only
 ever receives a handful of numbers per split.
 """
 

@@ -95,7 +95,7 @@ def top_n_rows(df: DataFrame, key: str, weight: str, n: int, buckets: int = 1024
     """Exactly ``n`` rows with the highest ``weight`` (ties broken by ``key``), without a
     single-task top-k.
 
-    The driver only sees two small summaries: the histogram of distinct
+    The Spark driver only sees two small summaries: the histogram of distinct
     weights (to find the cut-off weight) and per-bucket counts of the rows
     tied at the cut-off (at most ``buckets`` rows).  Rows above the cut-off
     are kept by a filter; the tied rows are numbered within hash buckets and

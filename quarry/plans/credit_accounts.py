@@ -63,7 +63,7 @@ def snapshot(spark: SparkSession, state_dir: str, version: int | None = None) ->
 def pending_files(lines: DataFrame, log: DataFrame, max_files: int | None = None) -> list[str]:
     """Export files not yet merged, in order of their smallest line_id.
 
-    Only one row per file reaches the driver.
+    Only one row per file reaches the Spark driver.
     """
     files = (lines.groupBy("source_file").agg(F.min("line_id").alias("first_line_id"))
                   .join(log.select("source_file"), "source_file", "left_anti")

@@ -55,8 +55,8 @@ def test_resume_after_a_stop_before_the_log_entry(spark, small_dir):
     stale.write.parquet(os.path.join(state, "v=2"))
     while credit_accounts.pending_files(lines, credit_accounts.merge_log(spark, state)):
         credit_accounts.merge_files(lines, state, max_files=1)
-    reference = tempfile.mkdtemp(prefix="accounts-")
-    credit_accounts.merge_files(lines, reference)
-    assert _rows(credit_accounts.snapshot(spark, state)) == _rows(credit_accounts.snapshot(spark, reference))
+    all_at_once = tempfile.mkdtemp(prefix="accounts-")
+    credit_accounts.merge_files(lines, all_at_once)
+    assert _rows(credit_accounts.snapshot(spark, state)) == _rows(credit_accounts.snapshot(spark, all_at_once))
     logged = credit_accounts.merge_log(spark, state).select("source_file").distinct().count()
     assert logged == 3
