@@ -21,10 +21,14 @@ MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 
 
 def flowers_from_parts(part: DataFrame) -> DataFrame:
-    """Four measurements and a size-based species per part."""
+    """Four measurements and a size-based species per part.
+
+    Petal measurements come from the part's size, so a part without a size
+    cannot be measured and is left out.
+    """
     k = F.col("p_partkey")
     size = F.col("p_size")
-    return part.select(
+    return part.filter(size.isNotNull()).select(
         k.alias("flower_id"),
         ((F.lit(43) + F.pmod(k, F.lit(37))) / F.lit(10.0)).alias("sepal_length"),
         ((F.lit(20) + F.pmod(k, F.lit(23))) / F.lit(10.0)).alias("sepal_width"),

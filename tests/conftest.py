@@ -15,7 +15,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="quarry-test-checkpoints-")
     session = (SparkSession.builder.master("local[4]")
                .appName("quarry-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -23,9 +22,10 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "4g")
-               .config("spark.checkpoint.dir", checkpoints)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-test-checkpoints-"))
     yield session
     session.stop()
 

@@ -113,9 +113,11 @@ def test_spam_counts_cover_every_message(spark, small_dir):
     assert set(r["prediction"] for r in out.collect()) <= {0.0, 1.0}
 
 
-def test_species_tree_has_at_most_four_leaves(spark, small_dir):
-    out = flowers.species_classification(spark, small_dir)
-    parts = flowers.flowers_from_parts(flowers.read_table(spark, small_dir, "part"))
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_species_tree_has_at_most_four_leaves(spark, small_dir, odd_dir, which):
+    base = small_dir if which == "small" else odd_dir
+    out = flowers.species_classification(spark, base)
+    parts = flowers.flowers_from_parts(flowers.read_table(spark, base, "part"))
     sizes = {r["split"]: r["n"] for r in out.groupBy("split").agg(F.sum("rows").alias("n")).collect()}
     assert sum(sizes.values()) == parts.count()
     assert out.select("predicted").distinct().count() <= 4
