@@ -77,20 +77,6 @@ def top_values(df: DataFrame, col: str, k: int = 20, out: str = "count") -> Data
     return counts.orderBy(F.col(out).desc(), F.col(col).asc_nulls_last()).limit(k)
 
 
-def frequency_index(df: DataFrame, col: str, out: str, drop_null: bool = True) -> DataFrame:
-    """Number each distinct value from 0 by falling row count, ties ascending.
-
-    The distinct values of a categorical column are few, so the ranking runs
-    over the small grouped result only; the caller joins it back (Spark
-    broadcasts it when adaptive execution measures it as small).
-    """
-    src = df.filter(F.col(col).isNotNull()) if drop_null else df
-    counts = src.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("_n").desc(), F.col(col).asc())
-    return counts.select(col, (F.row_number().over(w) - 1).cast("double").alias(out))
-
-
 def top_n_rows(df: DataFrame, key: str, weight: str, n: int, buckets: int = 1024) -> DataFrame:
     """Exactly ``n`` rows with the highest ``weight`` (ties broken by ``key``), without a
     single-task top-k.

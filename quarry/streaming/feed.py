@@ -51,9 +51,26 @@ def table_stream_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def _start(df_writer, checkpoint: str):
+# Live runs fire a micro-batch every 3 seconds; replays drain the input and stop.
+LIVE_TRIGGER = {"processingTime": BATCH}
+REPLAY_TRIGGER = {"availableNow": True}
+
+
+def _start(df_writer, checkpoint: str, trigger: dict | None = None):
     return (df_writer.option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or REPLAY_TRIGGER)).start())
+
+
+def socket_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a text socket as (value, arrived_at), arrival time stamped on receipt.
+
+    For the jobs that only need arrival time and text (batch word counts,
+    running and sliding counts, heavy words).  The socket source cannot
+    replay after a failure; a file or Kafka source gives exactly-once input.
+    """
+    return (spark.readStream.format("socket").option("host", host).option("port", port)
+            .option("includeTimestamp", True).load()
+            .select("value", F.col("timestamp").alias("arrived_at")))
 
 
 def batch_start(ts: str = "arrived_at"):
@@ -62,14 +79,15 @@ def batch_start(ts: str = "arrived_at"):
 
 # ----------------------------------------------------------------- landing
 
-def land_lines(stream: DataFrame, out_dir: str, checkpoint: str):
+def land_lines(stream: DataFrame, out_dir: str, checkpoint: str,
+               trigger: dict | None = None):
     """Append every line with its batch start to a Parquet table (exactly once).
 
     The file sink records committed batches in its own log, so a batch that
     is replayed after a restart is not written twice.
     """
     rows = stream.select("line_id", "arrived_at", batch_start().alias("batch_start"), "value")
-    return _start(rows.writeStream.format("parquet").option("path", out_dir), checkpoint)
+    return _start(rows.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
 
 
 def feed_ingest_from(spark: SparkSession, source: str, work: str,
@@ -89,7 +107,8 @@ def feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -------------------------------------------------------- batch word count
 
-def batch_word_counts(stream: DataFrame, out_dir: str, checkpoint: str):
+def batch_word_counts(stream: DataFrame, out_dir: str, checkpoint: str,
+                      trigger: dict | None = None):
     """Words (single-space pieces, '' included) counted per 3-second batch.
 
     A stateful windowed count in update mode; the watermark on arrival time
@@ -104,7 +123,7 @@ def batch_word_counts(stream: DataFrame, out_dir: str, checkpoint: str):
     counts = (words.groupBy("w", "word").count()
                    .select(F.col("w.start").alias("batch_start"), "word", "count"))
     return _start(counts.writeStream.outputMode("update")
-                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint)
+                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint, trigger)
 
 
 def feed_batch_word_count_from(spark: SparkSession, source: str, work: str,
@@ -124,13 +143,14 @@ def feed_batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- running count
 
-def batch_line_counts(stream: DataFrame, out_dir: str, checkpoint: str):
+def batch_line_counts(stream: DataFrame, out_dir: str, checkpoint: str,
+                      trigger: dict | None = None):
     """Lines per 3-second batch, kept in checkpointed window state (update mode)."""
     counts = (stream.withWatermark("arrived_at", ARRIVAL_WATERMARK)
                     .groupBy(F.window("arrived_at", BATCH).alias("w")).count()
                     .select(F.col("w.start").alias("batch_start"), F.col("count").alias("lines")))
     return _start(counts.writeStream.outputMode("update")
-                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint)
+                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint, trigger)
 
 
 def running_totals(per_batch: DataFrame) -> DataFrame:
@@ -160,14 +180,15 @@ def feed_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- sliding count
 
-def sliding_counts(stream: DataFrame, out_dir: str, checkpoint: str):
+def sliding_counts(stream: DataFrame, out_dir: str, checkpoint: str,
+                   trigger: dict | None = None):
     """Lines per 6-second window sliding by 3 seconds, state bounded by a watermark."""
     counts = (stream.withWatermark("arrived_at", ARRIVAL_WATERMARK)
                     .groupBy(F.window("arrived_at", SLIDING_SIZE, BATCH).alias("w")).count()
                     .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                             F.col("count").alias("lines")))
     return _start(counts.writeStream.outputMode("update")
-                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint)
+                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint, trigger)
 
 
 def feed_sliding_count_from(spark: SparkSession, source: str, work: str,
@@ -191,7 +212,8 @@ def _lower_words(value: str = "value"):
     return F.filter(F.split(F.lower(F.col(value)), r"\s+", -1), lambda t: t != "")
 
 
-def hourly_word_counts(stream: DataFrame, out_dir: str, checkpoint: str):
+def hourly_word_counts(stream: DataFrame, out_dir: str, checkpoint: str,
+                       trigger: dict | None = None):
     """Word counts per hour of send time with one hour of allowed lateness.
 
     A line counts in its send-time hour only if it arrived before that hour
@@ -219,7 +241,7 @@ def hourly_word_counts(stream: DataFrame, out_dir: str, checkpoint: str):
         finally:
             tagged.unpersist()
     events = stream.withWatermark("sent_at", ALLOWED_LATENESS)
-    return _start(events.writeStream.foreachBatch(write), checkpoint)
+    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def feed_hourly_word_counts_from(spark: SparkSession, source: str, work: str,
@@ -262,13 +284,14 @@ def feed_late_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------- heavy hitters
 
-def word_totals(stream: DataFrame, out_dir: str, checkpoint: str):
+def word_totals(stream: DataFrame, out_dir: str, checkpoint: str,
+                trigger: dict | None = None):
     """Running count per word (update mode); the state holds one row per distinct word."""
     counts = (stream.select(F.explode_outer(_lower_words()).alias("word"))
                     .filter(F.col("word").isNotNull())
                     .groupBy("word").count())
     return _start(counts.writeStream.outputMode("update")
-                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint)
+                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint, trigger)
 
 
 def feed_heavy_words_from(spark: SparkSession, source: str, work: str, k: int = 20,

@@ -200,3 +200,20 @@ def test_heavy_words_within_bounds(spark, small_dir):
     for w, c in true.items():
         if c > c20 + 0.002 * n:
             assert w in got
+
+
+def test_als_renumbers_ids_beyond_32_bits(spark):
+    import random
+    rng = random.Random(1)
+    big = 1 << 40
+    rows = [(big + u, big + 7 * i, float(rng.randint(1, 5))) for u in range(30) for i in range(12)
+            if rng.random() < 0.7]
+    cur = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    fitted = ratings.fit_factors(cur, rank=3, max_iter=5)
+    users = {r["id"] for r in fitted.user_factors().collect()}
+    items = {r["id"] for r in fitted.item_factors().collect()}
+    assert users == {u for u, _, _ in rows} and items == {i for _, i, _ in rows}
+    pairs = spark.createDataFrame([(big + 1, big + 7), (big + 999, big + 7)], "user_id long, item_id long")
+    scored = {r["user_id"]: r["prediction"] for r in
+              fitted.model.transform(fitted.to_model_ids(pairs)).collect()}
+    assert not np.isnan(scored[big + 1]) and np.isnan(scored[big + 999])
