@@ -117,3 +117,16 @@ def decode_codes(c: str | Column, mapping: Mapping) -> Column:
     for key, value in mapping.items():
         pairs.extend([F.lit(key), F.lit(value)])
     return F.try_element_at(F.create_map(*pairs), col_(c))
+
+
+def replace_literal(c: str | Column, pairs: Sequence[tuple[str, str]]) -> Column:
+    """Replace every occurrence of each literal substring, in order (e.g. ',' -> '\\t')."""
+    out = col_(c)
+    for old, new in pairs:
+        out = F.replace(out, F.lit(old), F.lit(new))
+    return out
+
+
+def concat_text(*cols: str | Column) -> Column:
+    """Concatenate columns as text; a NULL anywhere gives NULL."""
+    return F.concat(*[col_(c).cast("string") for c in cols])

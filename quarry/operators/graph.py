@@ -1,10 +1,11 @@
 """Breadth-first search over an edge table, one join per level.
 
-Each round joins the current frontier to the edges, removes nodes already
-visited with an anti-join and appends the rest at the next distance.  The
-loop stops when a round adds no node.  Visited nodes are written to the
-shared checkpoint folder after every round (reliable ``checkpoint``), so the
-plan stays one level deep and a lost executor only recomputes one round.
+Each round joins the current frontier (the nodes found in the previous
+round) to the edges, removes nodes already visited with an anti-join and
+appends the rest at the next distance.  The loop stops when a round adds no
+node.  The visited table is written to the shared checkpoint folder once per
+round (reliable ``checkpoint``), so every plan stays one round deep and a
+lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -28,19 +29,18 @@ def bfs_distances(edges: DataFrame, start: int, src: str = "src", dst: str = "ds
     # join only moves the frontier (or broadcasts it when it is small).
     links = edges.select(F.col(src).alias("node"), F.col(dst).alias("next")).repartition("node").cache()
     visited = spark.createDataFrame([(int(start), 0)], "node long, distance int")
-    frontier = visited
     depth = 0
     try:
         while max_rounds is None or depth < max_rounds:
+            frontier = visited.filter(F.col("distance") == depth)
             depth += 1
             reached = (frontier.join(links, "node").select(F.col("next").alias("node"))
                        .distinct()
                        .join(visited.select("node"), "node", "left_anti")
                        .withColumn("distance", F.lit(depth)))
-            frontier = reached.checkpoint(eager=True)
-            if frontier.isEmpty():
+            visited = visited.unionByName(reached).checkpoint(eager=True)
+            if visited.filter(F.col("distance") == depth).isEmpty():
                 break
-            visited = visited.unionByName(frontier).checkpoint(eager=True)
     finally:
         links.unpersist()
     return visited

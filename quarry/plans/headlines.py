@@ -9,7 +9,7 @@ and ``StopWordsRemover`` stages (JVM-side, hash-set stop-word lookup).
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import RegexTokenizer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +89,18 @@ def headline_term_counts(spark: SparkSession, base_dir: str,
         "story_id", "term", "count")
 
 
+def term_count_vectors(terms: DataFrame, vocabulary_size: int = VOCABULARY_SIZE):
+    """(model, vectors): term counts per row over a learned vocabulary of at most
+    ``vocabulary_size`` terms, as sparse vectors for model training.
+
+    ``CountVectorizer`` counts terms with a distributed aggregate and keeps
+    the most frequent ``vocabulary_size`` in the model (a bounded list).
+    """
+    model = CountVectorizer(inputCol="terms", outputCol="counts",
+                            vocabSize=vocabulary_size, minDF=1.0).fit(terms)
+    return model, model.transform(terms)
+
+
 def headline_top_words(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent headline terms; ties by term in code-point order."""
     top = top_values(story_terms(spark, base_dir), "term", k, out="occurrences")

@@ -217,3 +217,15 @@ def test_als_renumbers_ids_beyond_32_bits(spark):
     scored = {r["user_id"]: r["prediction"] for r in
               fitted.model.transform(fitted.to_model_ids(pairs)).collect()}
     assert not np.isnan(scored[big + 1]) and np.isnan(scored[big + 999])
+
+
+def test_count_vectors_agree_with_grouped_term_counts(spark, small_dir):
+    from quarry.plans import headlines
+    stories = headlines.with_terms(headlines.headlines(spark, small_dir).select("story_id", "title"))
+    model, vectors = headlines.term_count_vectors(stories)
+    vocab = model.vocabulary
+    from_vectors = {(r["story_id"], vocab[int(i)]): int(v) for r in vectors.collect()
+                    for i, v in zip(r["counts"].indices, r["counts"].values)}
+    grouped = {(r["story_id"], r["term"]): r["count"]
+               for r in headlines.headline_term_counts(spark, small_dir).collect()}
+    assert from_vectors == grouped

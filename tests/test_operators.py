@@ -160,3 +160,11 @@ def test_window_timestamps_are_epoch_aligned(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 0, 0, 4),)], "ts timestamp")
     start = df.select(F.window("ts", "3 seconds").start).first()[0]
     assert start == dt.datetime(2026, 3, 1, 0, 0, 3)
+
+
+def test_replace_literal_and_concat_text(spark):
+    df = spark.createDataFrame([('"a",M,F', 3, "x"), (None, 1, None)], "s string, n int, t string")
+    rows = df.select(cleaning.replace_literal("s", [(",", "\t"), ('"', ""), ("M", "1"), ("F", "2")]).alias("r"),
+                     cleaning.concat_text("t", "n").alias("c")).collect()
+    assert rows[0]["r"] == "a\t1\t2" and rows[0]["c"] == "x3"
+    assert rows[1]["r"] is None and rows[1]["c"] is None

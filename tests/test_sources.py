@@ -61,3 +61,15 @@ def test_map_rows_and_flat_map_rows(spark, small_dir):
                              "line_id long, position int, field string", ["line_id", "position", "field"])
     builtin = vehicles.vehicle_field_explode(spark, small_dir)
     assert sorted(map(tuple, exploded.collect())) == sorted(map(tuple, builtin.collect()))
+
+
+def test_csv_round_trip_with_header_and_inferred_types(spark, small_dir):
+    contacts = read_table(spark, small_dir, "campaign_contacts")
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "contacts")
+    contacts.write.option("header", True).csv(folder)
+    as_text = spark.read.option("header", True).csv(folder)
+    assert set(as_text.dtypes) == {(c, "string") for c in contacts.columns}
+    typed = spark.read.option("header", True).option("inferSchema", True).csv(folder)
+    assert dict(typed.dtypes)["age"] == "int" and dict(typed.dtypes)["balance"] == "double"
+    assert sorted(map(tuple, typed.select(*contacts.columns).collect())) == \
+        sorted(map(tuple, contacts.collect()))
