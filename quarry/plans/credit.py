@@ -12,6 +12,7 @@ map-side, so a customer with very many lines is not a hot task.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
@@ -265,21 +266,26 @@ def default_models(feats: DataFrame, seed: int = 2019, folds: int = 5,
     test = cached_for_fitting(data.filter(~F.col("is_train")).select("label", "features"))
     f1 = MulticlassClassificationEvaluator(metricName="f1")
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
-    results = []
+    tree = DecisionTreeClassifier(seed=seed)
+    tree_grid = ParamGridBuilder().addGrid(tree.maxDepth, list(tree_depths)).build()
+    forest = RandomForestClassifier(seed=seed)
+    forest_grid = (ParamGridBuilder().addGrid(forest.maxDepth, list(forest_depths))
+                   .addGrid(forest.minInstancesPerNode, list(forest_min_rows)).build())
+
+    def tuned(est, grid):
+        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=f1,
+                            numFolds=folds, foldCol="fold", parallelism=parallelism)
+        return cv.fit(train).bestModel
+
+    fits = {"decision_tree": lambda: tuned(tree, tree_grid),
+            "random_forest": lambda: tuned(forest, forest_grid),
+            "boosted_trees": lambda: GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1,
+                                                   seed=seed).fit(train)}
     try:
-        tree = DecisionTreeClassifier(seed=seed)
-        tree_grid = ParamGridBuilder().addGrid(tree.maxDepth, list(tree_depths)).build()
-        forest = RandomForestClassifier(seed=seed)
-        forest_grid = (ParamGridBuilder().addGrid(forest.maxDepth, list(forest_depths))
-                       .addGrid(forest.minInstancesPerNode, list(forest_min_rows)).build())
-        for name, est, grid in (("decision_tree", tree, tree_grid),
-                                ("random_forest", forest, forest_grid)):
-            cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=f1,
-                                numFolds=folds, foldCol="fold", parallelism=parallelism)
-            model = cv.fit(train).bestModel
-            results.append((name, model))
-        gbt = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1, seed=seed)
-        results.append(("boosted_trees", gbt.fit(train)))
+        # The three searches are independent: their jobs share the cluster at once.
+        with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+            futures = {name: pool.submit(fit) for name, fit in fits.items()}
+            results = [(name, futures[name].result()) for name in fits]
         test_rows = test.count()
         rows = []
         for name, model in results:
