@@ -26,23 +26,17 @@ from pyspark.sql import functions as F
 from quarry.operators.relational import latest_per_key
 from quarry.plans.credit import classify_lines, clean_line, quarantine
 from quarry.session import work_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import path_exists, read_table
 
 STATE_COLUMNS = ["custid", "line_id", "source_file", "value"]
 STATE_SCHEMA = "custid string, line_id bigint, source_file string, value string"
 LOG_SCHEMA = "source_file string, first_line_id bigint, version bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def merge_log(spark: SparkSession, state_dir: str) -> DataFrame:
     """Files merged so far, with the snapshot version that first included them."""
     path = os.path.join(state_dir, "log")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 

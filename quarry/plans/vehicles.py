@@ -24,6 +24,7 @@ from quarry.models.training import fitting_cache
 from quarry.operators.relational import rounded_mean_by_key
 from quarry.operators.sets import bag_set_operations
 from quarry.session import work_path
+from quarry.sources.files import write_lines
 from quarry.sources.tables import read_table
 
 # The catalogue's header line.
@@ -187,7 +188,7 @@ def vehicle_lines_cleanse(spark: SparkSession, base_dir: str, out_dir: str | Non
     out_dir = out_dir or work_path(spark, "vehicle_lines_cleanse")
     cleaned = cleanse_lines(data_lines(lines(spark, base_dir)))
     text_dir = os.path.join(out_dir, "lines")
-    cleaned.select("value").write.mode("errorifexists").text(text_dir)
+    write_lines(cleaned, text_dir)
     cleaned.write.mode("errorifexists").parquet(os.path.join(out_dir, "table"))
     return spark.read.parquet(os.path.join(out_dir, "table"))
 

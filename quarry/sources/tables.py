@@ -16,3 +16,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     callers select and filter after reading rather than before.
     """
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.relational import latest_per_key
+from quarry.sources.tables import path_exists
 
 
 def batch_folder_writer(out_dir: str, partition_cols: Sequence[str] = ()) -> Callable:
@@ -29,12 +30,12 @@ def batch_folder_writer(out_dir: str, partition_cols: Sequence[str] = ()) -> Cal
     return write
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    """All batch folders as one table with a ``batch_id`` column."""
-    reader = spark.read.option("basePath", out_dir)
-    if schema:
-        reader = reader.schema(schema + ", batch_id long")
-    return reader.parquet(out_dir)
+def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """All batch folders as one table with a ``batch_id`` column (empty if none was written)."""
+    full = schema + ", batch_id long"
+    if not path_exists(spark, out_dir):
+        return spark.createDataFrame([], full)
+    return spark.read.option("basePath", out_dir).schema(full).parquet(out_dir)
 
 
 def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -64,3 +64,11 @@ def test_sliding_windows_hold_each_line_twice(spark, small_dir):
     out = feed.feed_sliding_count(spark, small_dir)
     total = out.agg({"lines": "sum"}).first()[0]
     assert total == 2 * spark.read.parquet(os.path.join(small_dir, "feed_lines.parquet")).count()
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: j[0].__name__)
+def test_empty_feed_gives_empty_results(spark, job):
+    run, _ = job
+    landing = tempfile.mkdtemp(prefix="feed-landing-")
+    work = tempfile.mkdtemp(prefix="feed-work-")
+    assert run(spark, landing, work).count() == 0
