@@ -217,10 +217,12 @@ def hourly_word_counts(stream: DataFrame, out_dir: str, checkpoint: str,
     """Word counts per hour of send time with one hour of allowed lateness.
 
     A line counts in its send-time hour only if it arrived before that hour
-    closed plus one hour; later lines are dropped and counted.  Each batch
-    writes its partial counts and its dropped-line count to its own folder
-    (stateless, replay-safe); readers add the partials up.  The watermark on
-    send time states the lateness bound to the engine.
+    closed plus one hour; later lines are dropped and counted.  The rule is
+    applied to each line from its own times: an engine watermark would drop
+    lines by the largest send time seen in earlier micro-batches, so what is
+    dropped would depend on where batch boundaries fall.  Each batch writes
+    its partial counts and its dropped-line counts to its own folder
+    (stateless, replay-safe); readers add the partials up.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         hour = F.window("sent_at", HOUR)
@@ -240,8 +242,7 @@ def hourly_word_counts(stream: DataFrame, out_dir: str, checkpoint: str,
              .write.mode("overwrite").parquet(os.path.join(out_dir, "dropped", f"batch_id={batch_id}")))
         finally:
             tagged.unpersist()
-    events = stream.withWatermark("sent_at", ALLOWED_LATENESS)
-    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def feed_hourly_word_counts_from(spark: SparkSession, source: str, work: str,
@@ -277,8 +278,6 @@ def feed_late_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per send-time hour, the lines the hourly word count dropped as late."""
     work = work_path(spark, "feed_late_line_counts")
     feed_hourly_word_counts_from(spark, table_stream_path(base_dir, "feed_lines"), work)
-    # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
-    # that evaluates the array expression a second and third time.
     return late_line_counts(spark, work)
 
 
@@ -287,6 +286,8 @@ def feed_late_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_totals(stream: DataFrame, out_dir: str, checkpoint: str,
                 trigger: dict | None = None):
     """Running count per word (update mode); the state holds one row per distinct word."""
+    # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
+    # that evaluates the array expression a second and third time.
     counts = (stream.select(F.explode_outer(_lower_words()).alias("word"))
                     .filter(F.col("word").isNotNull())
                     .groupBy("word").count())
