@@ -241,6 +241,19 @@ def credit_describe(spark: SparkSession, base_dir: str) -> DataFrame:
     return describe_columns(features(spark, base_dir), FEATURE_NUMERIC)
 
 
+LIMIT_BAND = 50000
+
+
+def credit_default_by_limit_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, defaults and whole-percent default rate per 50,000 band of credit limit.
+
+    Shows whether the credit limit granted tracks the default risk.
+    """
+    feats = features(spark, base_dir).withColumn(
+        "band_start", (F.floor(F.col("limit_bal") / LIMIT_BAND) * LIMIT_BAND).cast("long"))
+    return rate_by_group(feats, ["band_start"], "defaulted").orderBy("band_start")
+
+
 # ---------------------------------------------------------------- models
 
 def default_models(feats: DataFrame, seed: int = 2019, folds: int = 5,
@@ -454,3 +467,9 @@ WITH cleaned AS (
 SELECT source_file, reason, count(*) AS lines, min(line_id) AS first_line_id
 FROM tagged WHERE reason IS NOT NULL GROUP BY source_file, reason
 """
+
+CREDIT_DEFAULT_BY_LIMIT_BAND_SQL = CREDIT_FEATURES_CTE_SQL + """
+SELECT CAST(floor(limit_bal / 50000) * 50000 AS BIGINT) AS band_start, count(*) AS total,
+       sum(defaulted) AS defaults, round(sum(defaulted) * 100.0 / count(*), 0) AS per_default
+FROM named GROUP BY 1 ORDER BY 1
+"""

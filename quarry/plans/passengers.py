@@ -107,6 +107,19 @@ def passenger_group_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return group_count(manifest(spark, base_dir), ["pclass", "sex", "survived"], "passengers")
 
 
+def passenger_survival_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per class and sex: passengers, survivors and the survival rate (3 decimals).
+
+    The figures the survival features set out to explain; NULL class or sex
+    is a group of its own.
+    """
+    return (manifest(spark, base_dir).groupBy("pclass", "sex")
+            .agg(F.count(F.lit(1)).alias("passengers"),
+                 F.sum("survived").cast("long").alias("survivors"))
+            .withColumn("survival_rate",
+                        F.round(F.col("survivors") / F.col("passengers"), 3)))
+
+
 # --------------------------------------------------------- SQL oracles
 
 def _recode_sql(expr: str) -> str:
@@ -161,3 +174,9 @@ JOIN i_title ON i_title.v = f.title
 
 
 PASSENGER_FEATURES_SQL = _features_sql()
+
+PASSENGER_SURVIVAL_RATES_SQL = """
+SELECT pclass, sex, count(*) AS passengers, CAST(sum(survived) AS BIGINT) AS survivors,
+       round(sum(survived) / count(*), 3) AS survival_rate
+FROM passenger_manifest GROUP BY pclass, sex
+"""

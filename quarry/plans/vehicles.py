@@ -228,6 +228,13 @@ def vehicle_catalogue_ingest(spark: SparkSession, base_dir: str, out_dir: str |
     return spark.read.parquet(os.path.join(out_dir, "catalogue"))
 
 
+def vehicle_catalogue_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malformed catalogue data lines per reason, with the first offending line_id."""
+    _, bad = parse_catalogue(lines(spark, base_dir))
+    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"),
+                                     F.min("line_id").alias("first_line_id"))
+
+
 # ------------------------------------------------------------- segments
 
 def segment_vehicles(raw: DataFrame, k: int = 3, seed: int = 1) -> DataFrame:
@@ -350,3 +357,15 @@ FROM f
 WHERE len(f) = 12 AND regexp_full_match(f[8], '[0-9]+') AND regexp_full_match(f[9], '[0-9]+')
   AND regexp_full_match(f[11], '[0-9]+')
 """
+
+VEHICLE_CATALOGUE_QUARANTINE_SUMMARY_SQL = _DATA_LINES_CTE + r""", f AS (
+  SELECT line_id, list_transform(p, lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f FROM data
+), bad AS (
+  SELECT line_id, CASE WHEN len(f) <> 12 THEN 'expected 12 fields, got ' || CAST(len(f) AS VARCHAR)
+                       ELSE 'HP, RPM or MPG-HWY is not a whole number' END AS reason
+  FROM f
+  WHERE NOT (len(f) = 12 AND regexp_full_match(f[8], '[0-9]+') AND regexp_full_match(f[9], '[0-9]+')
+             AND regexp_full_match(f[11], '[0-9]+'))
+)
+SELECT reason, count(*) AS lines, min(line_id) AS first_line_id FROM bad GROUP BY reason
+"""

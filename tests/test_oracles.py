@@ -22,6 +22,9 @@ CASES = [
     (credit.credit_describe, credit.CREDIT_DESCRIBE_SQL),
     (credit_accounts.credit_account_upsert, credit_accounts.CREDIT_ACCOUNT_UPSERT_SQL),
     (credit.credit_quarantine_summary, credit.CREDIT_QUARANTINE_SUMMARY_SQL),
+    (credit.credit_default_by_limit_band, credit.CREDIT_DEFAULT_BY_LIMIT_BAND_SQL),
+    (vehicles.vehicle_catalogue_quarantine_summary, vehicles.VEHICLE_CATALOGUE_QUARANTINE_SUMMARY_SQL),
+    (passengers.passenger_survival_rates, passengers.PASSENGER_SURVIVAL_RATES_SQL),
     (vehicles.vehicle_catalogue_ingest, vehicles.VEHICLE_CATALOGUE_INGEST_SQL),
     (vehicles.vehicle_line_count, vehicles.VEHICLE_LINE_COUNT_SQL),
     (vehicles.vehicle_lines_containing, vehicles.VEHICLE_LINES_CONTAINING_SQL),
