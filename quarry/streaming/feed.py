@@ -283,30 +283,73 @@ def feed_late_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------- heavy hitters
 
-def word_totals(stream: DataFrame, out_dir: str, checkpoint: str,
-                trigger: dict | None = None):
-    """Running count per word (update mode); the state holds one row per distinct word."""
-    # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
-    # that evaluates the array expression a second and third time.
-    counts = (stream.select(F.explode_outer(_lower_words()).alias("word"))
-                    .filter(F.col("word").isNotNull())
-                    .groupBy("word").count())
-    return _start(counts.writeStream.outputMode("update")
-                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint, trigger)
+# Counters kept by the frequent-words summary: a word's estimate is below its
+# true count by at most N / (SUMMARY_COUNTERS + 1) for N words seen so far.
+SUMMARY_COUNTERS = 1999
+
+
+def merge_summary(summary: DataFrame, counts: DataFrame, k: int = SUMMARY_COUNTERS) -> DataFrame:
+    """Merge exact (word, count) rows into a frequent-words summary of at most k words.
+
+    Counts of the same word add up; if more than k words remain, the (k+1)-th
+    largest count is subtracted from every word and words left at zero or
+    below are dropped.  This keeps the summary mergeable (Misra-Gries): every
+    estimate is at most the true count and at least the true count minus
+    N / (k + 1).  Both steps are distributed; only k + 1 counts reach one
+    task, to find the cut.
+    """
+    merged = summary.unionByName(counts).groupBy("word").agg(F.sum("count").alias("count"))
+    cut = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.min("count").alias("cut")).first()
+    if cut["n"] <= k:
+        return merged
+    return (merged.withColumn("count", F.col("count") - F.lit(cut["cut"]))
+                  .filter(F.col("count") > 0))
+
+
+def frequent_words(stream: DataFrame, out_dir: str, checkpoint: str,
+                   trigger: dict | None = None, k: int = SUMMARY_COUNTERS):
+    """Maintain the frequent-words summary over the stream, one version per batch.
+
+    Each batch counts its own words exactly (a distributed grouped count),
+    merges them into the summary left by the previous batch and writes the
+    result under its batch id, so a replayed batch rewrites the same version
+    from the same input.  The summary never holds more than k words,
+    however large the vocabulary grows.
+    """
+    spark = stream.sparkSession
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0
+        # filter that evaluates the array expression a second and third time.
+        counts = (batch.select(F.explode_outer(_lower_words()).alias("word"))
+                       .filter(F.col("word").isNotNull())
+                       .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+        previous = read_batches(spark, out_dir, "word string, count long").filter(
+            F.col("batch_id") < batch_id)
+        last = previous.agg(F.max("batch_id")).first()[0]
+        summary = (previous.filter(F.col("batch_id") == last).select("word", "count")
+                   if last is not None else spark.createDataFrame([], "word string, count long"))
+        (merge_summary(summary, counts, k)
+         .write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}")))
 
-def feed_heavy_words_from(spark: SparkSession, source: str, work: str, k: int = 20,
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def feed_heavy_words_from(spark: SparkSession, source: str, work: str, top: int = 20,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     out = os.path.join(work, "batches")
-    run_available(word_totals(feed_stream(spark, source, max_files_per_trigger), out,
-                              os.path.join(work, "checkpoint")))
-    totals = latest_rows(read_batches(spark, out, "word string, count long"), ["word"])
-    return (totals.orderBy(F.col("count").desc(), F.col("word")).limit(k)
-                  .select("word", F.col("count").alias("est_count")))
+    run_available(frequent_words(feed_stream(spark, source, max_files_per_trigger), out,
+                                 os.path.join(work, "checkpoint")))
+    batches = read_batches(spark, out, "word string, count long")
+    last = batches.agg(F.max("batch_id")).first()[0]
+    summary = batches.filter(F.col("batch_id") == F.lit(last)) if last is not None else batches
+    return (summary.orderBy(F.col("count").desc(), F.col("word")).limit(top)
+                   .select("word", F.col("count").alias("est_count")))
 
 
 def feed_heavy_words_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 20 most frequent words of the feed with their counts."""
+    """The 20 most frequent words of the feed, estimated from a bounded summary."""
     return feed_heavy_words_from(spark, table_stream_path(base_dir, "feed_lines"),
                                  work_path(spark, "feed_heavy_words_approx"))
 

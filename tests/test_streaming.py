@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,3 +73,51 @@ def test_empty_feed_gives_empty_results(spark, job):
     landing = tempfile.mkdtemp(prefix="feed-landing-")
     work = tempfile.mkdtemp(prefix="feed-work-")
     assert run(spark, landing, work).count() == 0
+
+
+def test_frequent_words_summary_bound(spark):
+    import random
+    rng = random.Random(4)
+    words = [f"w{min(int(rng.paretovariate(1.2)), 300)}" for _ in range(20000)]
+    summary = spark.createDataFrame([], "word string, count long")
+    true, n, k = {}, 0, 9
+    for start in range(0, len(words), 2500):
+        chunk = words[start:start + 2500]
+        counts = spark.createDataFrame(
+            list(Counter(chunk).items()), "word string, count long")
+        # Materialise each version so the plan stays one merge deep.
+        summary = spark.createDataFrame(feed.merge_summary(summary, counts, k).collect(),
+                                        "word string, count long")
+        for w in chunk:
+            true[w] = true.get(w, 0) + 1
+        n += len(chunk)
+        est = {r["word"]: r["count"] for r in summary.collect()}
+        assert len(est) <= k
+        for w, c in true.items():
+            assert est.get(w, 0) <= c <= est.get(w, 0) + n / (k + 1)
+
+
+def test_heavy_words_survive_restart(spark, small_dir):
+    landing = tempfile.mkdtemp(prefix="feed-landing-")
+    work = tempfile.mkdtemp(prefix="feed-work-")
+    chunks = _landing(small_dir, 4)
+    _write(landing, chunks[:2], 0)
+    feed.feed_heavy_words_from(spark, landing, work, max_files_per_trigger=1)
+    _write(landing, chunks[2:], 2)
+    got = {r["word"]: r["est_count"] for r in
+           feed.feed_heavy_words_from(spark, landing, work, max_files_per_trigger=1).collect()}
+    lines = spark.read.parquet(os.path.join(small_dir, "feed_lines.parquet"))
+    from pyspark.sql import functions as F
+    words = (lines.select(F.explode(F.split(F.lower("value"), r"\s+", -1)).alias("w"))
+             .filter("w <> ''").groupBy("w").count().collect())
+    n = sum(r["count"] for r in words)
+    true = {r["w"]: r["count"] for r in words}
+    assert 0 < len(got) <= 20
+    for w, c in got.items():
+        assert c <= true[w] <= c + 0.001 * n
+
+
+def test_heavy_words_of_an_empty_feed(spark):
+    landing = tempfile.mkdtemp(prefix="feed-landing-")
+    work = tempfile.mkdtemp(prefix="feed-work-")
+    assert feed.feed_heavy_words_from(spark, landing, work).count() == 0
