@@ -326,7 +326,7 @@ def segments(feats: DataFrame, k: int = 4, seed: int = 2019) -> DataFrame:
     """
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features",
+    kmeans = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, featuresCol="features",
                     predictionCol="cluster")
     with fitting_cache(feats.select("custid", *SEGMENT_FEATURES)) as data:
         model = Pipeline(stages=[assembler, scaler, kmeans]).fit(data)

@@ -256,7 +256,7 @@ def segment_vehicles(raw: DataFrame, k: int = 3, seed: int = 1) -> DataFrame:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["body", "doors", "hp", "mpg"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, maxIter=200, tol=0.0, predictionCol="cluster")])
+        KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, predictionCol="cluster")])
     with fitting_cache(df) as data:
         model = pipeline.fit(data)
     scored = model.transform(df)
