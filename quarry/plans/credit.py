@@ -12,7 +12,6 @@ map-side, so a customer with very many lines is not a hot task.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
@@ -290,15 +289,13 @@ def default_models(feats: DataFrame, seed: int = 2019, folds: int = 5,
                             numFolds=folds, foldCol="fold", parallelism=parallelism)
         return cv.fit(train).bestModel
 
-    fits = {"decision_tree": lambda: tuned(tree, tree_grid),
-            "random_forest": lambda: tuned(forest, forest_grid),
-            "boosted_trees": lambda: GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1,
-                                                   seed=seed).fit(train)}
     try:
-        # The three searches are independent: their jobs share the cluster at once.
-        with ThreadPoolExecutor(max_workers=len(fits)) as pool:
-            futures = {name: pool.submit(fit) for name, fit in fits.items()}
-            results = [(name, futures[name].result()) for name in fits]
+        # Cross-validation already fits ``parallelism`` grid points at once, which
+        # keeps the cluster busy, so the three searches run one after another.
+        results = [("decision_tree", tuned(tree, tree_grid)),
+                   ("random_forest", tuned(forest, forest_grid)),
+                   ("boosted_trees", GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1,
+                                                   seed=seed).fit(train))]
         test_rows = test.count()
         rows = []
         for name, model in results:
