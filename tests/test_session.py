@@ -31,3 +31,12 @@ def test_table_shape(spark):
     df = spark.createDataFrame([(1, "a"), (2, None)], "x int, y string")
     row = table_shape(df).first()
     assert (row["rows"], row["columns"]) == (2, 2)
+
+
+def test_command_line_runs_a_job(spark, small_dir):
+    import os
+    import tempfile
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
+    assert main(["run", "vehicle_line_count", small_dir, out]) == 0
+    row = spark.read.parquet(out).first()
+    assert row["lines"] == row["header_lines"] + row["blank_lines"] + row["data_lines"]
