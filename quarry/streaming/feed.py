@@ -111,19 +111,21 @@ def batch_word_counts(stream: DataFrame, out_dir: str, checkpoint: str,
                       trigger: dict | None = None):
     """Words (single-space pieces, '' included) counted per 3-second batch.
 
-    A stateful windowed count in update mode; the watermark on arrival time
-    drops a window's state once the stream has moved past it.
+    Each micro-batch counts its own lines by (batch start, word) with a
+    distributed grouped count and writes the partial counts under its batch
+    id; a batch window split across two micro-batches is summed when the
+    result is read.  No streaming state is kept, so nothing has to be
+    expired, and a replayed micro-batch rewrites the same partials.
     """
-    # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
-    # that evaluates the array expression a second and third time.
-    words = (stream.withWatermark("arrived_at", ARRIVAL_WATERMARK)
-                   .select(F.window("arrived_at", BATCH).alias("w"),
-                           F.explode_outer(space_words("value")).alias("word"))
-                   .filter(F.col("word").isNotNull()))
-    counts = (words.groupBy("w", "word").count()
-                   .select(F.col("w.start").alias("batch_start"), "word", "count"))
-    return _start(counts.writeStream.outputMode("update")
-                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint, trigger)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0
+        # filter that evaluates the array expression a second and third time.
+        (batch.select(batch_start().alias("batch_start"),
+                      F.explode_outer(space_words("value")).alias("word"))
+              .filter(F.col("word").isNotNull())
+              .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
+              .write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}")))
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def feed_batch_word_count_from(spark: SparkSession, source: str, work: str,
@@ -132,7 +134,7 @@ def feed_batch_word_count_from(spark: SparkSession, source: str, work: str,
     run_available(batch_word_counts(feed_stream(spark, source, max_files_per_trigger), out,
                                     os.path.join(work, "checkpoint")))
     batches = read_batches(spark, out, "batch_start timestamp, word string, count long")
-    return latest_rows(batches, ["batch_start", "word"]).select("batch_start", "word", "count")
+    return summed(batches, ["batch_start", "word"], "count")
 
 
 def feed_batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
