@@ -229,3 +229,22 @@ def test_count_vectors_agree_with_grouped_term_counts(spark, small_dir):
     grouped = {(r["story_id"], r["term"]): r["count"]
                for r in headlines.headline_term_counts(spark, small_dir).collect()}
     assert from_vectors == grouped
+
+
+ODD_ROW_JOBS = [credit.credit_segments, vehicles.vehicle_segments, mileage.fuel_economy_regression,
+                mileage.indexed_regression, campaign.campaign_pca, campaign.campaign_response,
+                messages.spam_classification, flowers.species_classification,
+                passengers.passenger_survival, loans.loan_amount_quantiles_approx,
+                comments.comment_label_scores, ratings.rating_factors, ratings.rating_pair_scores,
+                ratings.rating_item_reach_approx, links.link_target_distance,
+                feed.feed_heavy_words_approx]
+
+
+@pytest.mark.parametrize("job", ODD_ROW_JOBS, ids=lambda j: j.__name__)
+def test_jobs_without_oracle_handle_odd_rows(spark, odd_dir, job):
+    rows = job(spark, odd_dir).collect()
+    assert rows
+    for row in rows:
+        for name, value in row.asDict().items():
+            if isinstance(value, float) and name not in ("prediction",):
+                assert value == value, (name, row)
