@@ -1,0 +1 @@
+"""Column expressions: cleaning, number checks, rounding, lookups and tokenising."""

@@ -1,0 +1 @@
+"""Model helpers: evaluation as aggregates and caching for repeated fits."""

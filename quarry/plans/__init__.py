@@ -1,0 +1 @@
+"""The jobs, one module per data domain; each job takes (spark, base_dir)."""

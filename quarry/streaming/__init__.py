@@ -1,0 +1 @@
+"""Structured Streaming jobs over the line feed and their idempotent sinks."""
