@@ -67,6 +67,7 @@ CASES = [
     (ratings.rating_history_dedupe, ratings.RATING_HISTORY_DEDUPE_SQL),
     (ratings.rating_top_items, ratings.RATING_TOP_ITEMS_SQL),
     (ratings.rating_user_activity, ratings.RATING_USER_ACTIVITY_SQL),
+    (ratings.rating_item_mean_by_activity, ratings.RATING_ITEM_MEAN_BY_ACTIVITY_SQL),
     (links.link_bfs_state, links.LINK_BFS_STATE_SQL),
     (links.link_hop_distance, links.LINK_HOP_DISTANCE_SQL),
     (feed.feed_ingest, feed.FEED_INGEST_SQL),
