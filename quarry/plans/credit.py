@@ -126,21 +126,35 @@ def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_valid(classify_lines(read_table(spark, base_dir, "card_lines")))
 
 
-def ingest_lines(lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the parsed table and the quarantine as Parquet under ``out_dir``."""
-    classified = classify_lines(lines)
-    paths = {"parsed": os.path.join(out_dir, "parsed"),
-             "quarantine": os.path.join(out_dir, "quarantine")}
-    parse_valid(classified).write.mode("errorifexists").parquet(paths["parsed"])
-    quarantine(classified).write.mode("errorifexists").parquet(paths["quarantine"])
-    return paths
+def ingest_lines(lines: DataFrame, out_dir: str) -> str:
+    """Write valid and bad lines in one pass, as one table partitioned by ``status``.
+
+    The ``status=valid`` partition is the parsed table (typed columns) and
+    ``status=bad`` the quarantine (raw value and reason); header, junk and
+    blank lines are not written.  One scan of the lines feeds both.
+    """
+    kept = (classify_lines(lines).filter(F.col("status").isin("valid", "bad"))
+            .select("line_id", "source_file", "value", "status",
+                    split_fields(clean_line()).alias("parts")))
+    parts = F.col("parts")
+    is_valid = F.col("status") == "valid"
+    cols = [F.col("line_id"), F.col("source_file"), F.when(is_valid, field(parts, 1)).alias("custid")]
+    for name in PARSED_COLUMNS[3:]:
+        pos = FIELD_POSITIONS[name]
+        expr = field(parts, pos) if name == "sex" else field(parts, pos).cast("double")
+        cols.append(F.when(is_valid, expr).alias(name))
+    cols += [F.when(~is_valid, F.col("value")).alias("value"),
+             F.when(~is_valid, bad_line_reason(parts)).alias("reason"), F.col("status")]
+    path = os.path.join(out_dir, "lines")
+    kept.select(*cols).write.mode("errorifexists").partitionBy("status").parquet(path)
+    return path
 
 
 def credit_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse ``card_lines``, writing parsed rows and quarantined lines; return the parsed table."""
-    paths = ingest_lines(read_table(spark, base_dir, "card_lines"),
-                         work_path(spark, "credit_line_ingest"))
-    return spark.read.parquet(paths["parsed"])
+    path = ingest_lines(read_table(spark, base_dir, "card_lines"),
+                        work_path(spark, "credit_line_ingest"))
+    return spark.read.parquet(path).filter(F.col("status") == "valid").select(*PARSED_COLUMNS)
 
 
 def credit_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:

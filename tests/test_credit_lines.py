@@ -93,3 +93,17 @@ def test_every_bad_line_is_quarantined_once(spark, lines_df):
     assert not (set(bad) & valid)
     assert bad == {4: "non-numeric field", 5: "non-numeric field", 6: "expected 25 fields, got 24",
                    7: "empty CUSTID", 8: "unknown SEX code"}
+
+
+def test_one_pass_ingest_writes_parsed_and_quarantine(spark, lines_df):
+    import tempfile
+
+    from pyspark.sql import functions as F
+    path = credit.ingest_lines(lines_df, tempfile.mkdtemp(prefix="ingest-"))
+    written = spark.read.parquet(path)
+    parsed = written.filter(F.col("status") == "valid").select(*credit.PARSED_COLUMNS)
+    bad = written.filter(F.col("status") == "bad").select("line_id", "source_file", "value", "reason")
+    classified = credit.classify_lines(lines_df)
+    assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, credit.parse_valid(classified).collect()))
+    assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, credit.quarantine(classified).collect()))
+    assert written.select("status").distinct().count() == 2
