@@ -67,3 +67,9 @@ def test_line_validity_filter_does_not_split_lines(spark, small_dir):
     text = plan(parsed)
     filter_lines = [line for line in text.splitlines() if "Filter" in line]
     assert filter_lines and not any("split(" in line for line in filter_lines)
+
+
+def test_parsed_lines_read_only_the_valid_partition(spark, small_dir):
+    text = plan(credit.credit_line_ingest(spark, small_dir))
+    partition_filters = [line for line in text.splitlines() if "PartitionFilters:" in line]
+    assert partition_filters and all("valid" in line for line in partition_filters)
