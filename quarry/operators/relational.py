@@ -71,6 +71,15 @@ def attach_group_count(df: DataFrame, key: str, aggs: Sequence[Column]) -> DataF
     return df.join(per_key, on=key, how="left")
 
 
+def limit_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` they are the first in that order.
+
+    Without an order Spark may return any ``n`` rows.  With one, Spark keeps
+    the best ``n`` per partition and merges them, so no full sort happens.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def top_values(df: DataFrame, col: str, k: int = 20, out: str = "count") -> DataFrame:
     """The ``k`` most frequent values, ties broken by value (NULL last)."""
     counts = group_count(df, [col], out)

@@ -168,3 +168,10 @@ def test_replace_literal_and_concat_text(spark):
                      cleaning.concat_text("t", "n").alias("c")).collect()
     assert rows[0]["r"] == "a\t1\t2" and rows[0]["c"] == "x3"
     assert rows[1]["r"] is None and rows[1]["c"] is None
+
+
+def test_limit_rows_with_and_without_order(spark):
+    df = spark.range(0, 1000).repartition(7)
+    assert [r["id"] for r in relational.limit_rows(df, 5, ["id"]).collect()] == [0, 1, 2, 3, 4]
+    assert relational.limit_rows(df, 5).count() == 5
+    assert relational.limit_rows(df, 5000, ["id"]).count() == 1000
