@@ -6,12 +6,6 @@ JVM next to the scan with no Python worker involved.
 
 from __future__ import annotations
 
-import glob
-import os
-import zipfile
-from functools import lru_cache
-
-import pyspark
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,19 +15,25 @@ from quarry.functions.cleaning import col_
 NON_WORD = r"[^A-Za-z0-9_]"
 
 
-@lru_cache(maxsize=None)
+# Spark's built-in English stop words, which ``StopWordsRemover`` drops by default.
+_STOP_WORDS = """
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she
+her hers herself it its itself they them their theirs themselves what which who whom this that
+these those am is are was were be been being have has had having do does did doing a an the and
+but if or because as until while of at by for with about against between into through during
+before after above below to from up down in out on off over under again further then once here
+there when where why how all any both each few more most other some such no nor not only own
+same so than too very s t can will just don should now i'll you'll he'll she'll we'll they'll
+i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're they're i've we've you've
+they've isn't aren't wasn't weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't
+shan't shouldn't mustn't can't couldn't cannot could here's how's let's ought that's there's
+what's when's where's who's why's would
+"""
+
+
 def english_stop_words() -> tuple[str, ...]:
-    """Spark's built-in English stop-word list (181 words), as ``StopWordsRemover`` uses it.
-
-    Read from the MLlib jar so that no JVM is needed (SQL text is built from it).
-    """
-    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
-    for jar in jars:
-        with zipfile.ZipFile(jar) as z:
-            return tuple(z.read("org/apache/spark/ml/feature/stopwords/english.txt")
-                         .decode("utf-8").split())
-    from pyspark.ml.feature import StopWordsRemover
-    return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+    """Spark's English stop words, without asking a running session for them."""
+    return tuple(_STOP_WORDS.split())
 
 
 def stop_words_sql_list() -> str:

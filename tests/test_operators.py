@@ -138,7 +138,8 @@ def test_headline_terms_drop_digits_and_stop_words(spark):
     terms = [r[0] for r in df.select(headline_terms("title")).collect()]
     assert terms[0] == ["caf", "prices", "up_"]
     assert terms[1] is None
-    assert len(english_stop_words()) == 181
+    from pyspark.ml.feature import StopWordsRemover
+    assert list(english_stop_words()) == StopWordsRemover.loadDefaultStopWords("english")
 
 
 def test_distinct_count_with_null(spark):
