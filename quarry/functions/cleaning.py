@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 # Surrounding white space, as Python's str.strip() removes it.
 _EDGE_SPACE = r"^\s+|\s+$"
 # A plain whole number: ASCII digits only.
-WHOLE_NUMBER = r"^[0-9]+$"
+WHOLE_NUMBER = r"^[0-9]+\z"
 # A decimal number with an optional sign and fraction.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -52,22 +52,22 @@ def is_decimal_number(c: str | Column) -> Column:
 
 
 def lenient_int(c: str | Column) -> Column:
-    """The value of an all-digit field, else 0."""
-    return F.when(is_whole_number(c), col_(c).cast("long")).otherwise(F.lit(0))
+    """The value of an all-digit field that fits 64 bits, else 0."""
+    return F.when(is_whole_number(c), F.coalesce(col_(c).try_cast("long"), F.lit(0))).otherwise(F.lit(0))
 
 
 def whole_or_null(c: str | Column, type_: str = "int") -> Column:
-    """The value of an all-digit field, else NULL."""
-    return F.when(is_whole_number(c), col_(c).cast(type_))
+    """The value of an all-digit field that fits the type, else NULL."""
+    return F.when(is_whole_number(c), col_(c).try_cast(type_))
 
 
 def impute_sentinel(c: str | Column, sentinel: str, default: float) -> Column:
-    """Replace a sentinel text with a default number; read other text as a number.
+    """Replace a sentinel text with a default number; read other text, stripped, as a number.
 
     Text that is not a number becomes NULL instead of failing the job.
     """
     text = strip(col_(c))
-    return (F.when(text == F.lit(sentinel), F.lit(float(default)))
+    return (F.when(col_(c) == F.lit(sentinel), F.lit(float(default)))
             .when(is_decimal_number(text), text.cast("double")))
 
 

@@ -2,10 +2,9 @@
 
 Each round joins the current frontier (the nodes found in the previous
 round) to the edges, removes nodes already visited with an anti-join and
-appends the rest at the next distance.  The loop stops when a round adds no
-node.  The visited table is written to the shared checkpoint folder once per
-round (reliable ``checkpoint``), so every plan stays one round deep and a
-lost executor only recomputes one round.
+writes the rest, and only them, under the next distance in the shared folder.
+The loop stops when a round adds no node.  Every plan stays one round deep
+and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_dir
+from quarry.session import work_path
 
 
 def bfs_distances(edges: DataFrame, start: int, src: str = "src", dst: str = "dst",
@@ -24,23 +23,26 @@ def bfs_distances(edges: DataFrame, start: int, src: str = "src", dst: str = "ds
     a path, so cycles do not change the result.
     """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
+    folder = work_path(spark, "bfs")
+
+    def nodes(path: str = folder) -> DataFrame:
+        return (spark.read.schema("node long, distance int").option("basePath", folder).parquet(path))
+
     # Edges are hash-partitioned by source node once and cached, so each round's
     # join only moves the frontier (or broadcasts it when it is small).
     links = edges.select(F.col(src).alias("node"), F.col(dst).alias("next")).repartition("node").cache()
-    visited = spark.createDataFrame([(int(start), 0)], "node long, distance int")
-    depth = 0
+    depth, found = 0, f"{folder}/distance=0"
+    spark.createDataFrame([(int(start),)], "node long").write.parquet(found)
     try:
         while max_rounds is None or depth < max_rounds:
-            frontier = visited.filter(F.col("distance") == depth)
+            frontier = nodes(found).select("node")
             depth += 1
             reached = (frontier.join(links, "node").select(F.col("next").alias("node"))
-                       .distinct()
-                       .join(visited.select("node"), "node", "left_anti")
-                       .withColumn("distance", F.lit(depth)))
-            visited = visited.unionByName(reached).checkpoint(eager=True)
-            if visited.filter(F.col("distance") == depth).isEmpty():
+                       .distinct().join(nodes().select("node"), "node", "left_anti"))
+            found = f"{folder}/distance={depth}"
+            reached.write.parquet(found)
+            if nodes(found).isEmpty():
                 break
     finally:
         links.unpersist()
-    return visited
+    return nodes()

@@ -60,15 +60,27 @@ def distinct_count_with_null(df: DataFrame, col: str) -> Column:
             + F.max(F.col(col).isNull().cast("int")).cast("long"))
 
 
+def join_per_key(df: DataFrame, per_key: DataFrame, key: str, how: str = "inner",
+                 salts: int = 16) -> DataFrame:
+    """Join one row per ``key`` onto ``df``, whose rows may crowd on a few keys.
+
+    An aggregate keeps the partitioning of its key, which stops adaptive execution from
+    splitting a hot one.  So each key's rows are dealt over ``salts`` parts by a hash of their
+    other columns, and the small side is repeated once per part.
+    """
+    salt = F.pmod(F.xxhash64(*[c for c in df.columns if c != key]), F.lit(salts)).cast("int")
+    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return df.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def attach_group_count(df: DataFrame, key: str, aggs: Sequence[Column]) -> DataFrame:
     """Left-join per-key aggregates onto each row; a NULL key gets NULLs.
 
-    The aggregate side is reduced map-side before its shuffle; the join then
-    shuffles both sides by key (or broadcasts the aggregate when adaptive
-    execution measures it as small).
+    The aggregate side is reduced map-side before its shuffle, and the join spreads the rows
+    of a hot key over several tasks.
     """
     per_key = df.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-    return df.join(per_key, on=key, how="left")
+    return join_per_key(df, per_key, key, "left")
 
 
 def limit_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:

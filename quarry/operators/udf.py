@@ -1,8 +1,9 @@
 """Applying a caller's Python function to rows, in Arrow batches.
 
 For logic that built-in expressions cannot state.  Rows travel to Python in
-Arrow record batches (``mapInPandas``), never one at a time, and the work
-stays partitioned: each task transforms its own batches.
+Arrow record batches (``mapInPandas``) and the work stays partitioned: each task
+transforms its own batches.  ``map_rows`` hands a function whole batches;
+``flat_map_rows`` calls it once per row, for logic that has no vectorised form.
 """
 
 from __future__ import annotations

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_tokens
 from quarry.models.training import cached_for_fitting
+from quarry.operators.relational import join_per_key
 from quarry.session import work_path
+from quarry.sources.files import read_quoted_csv
 from quarry.sources.tables import read_table
 
 LABELS = ["toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate"]
@@ -51,12 +53,21 @@ def comment_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         "comment_id", "comment_text", "set", *LABELS)
 
 
+def exported_comments(spark: SparkSession, path: str) -> DataFrame:
+    """Comments of a CSV export whose quoted texts may span lines, by header name.
+
+    Every text is kept character for character; a missing one becomes ''.
+    """
+    rows = read_quoted_csv(spark, path, blank_text=["comment_text"])
+    return rows.select("comment_id", "comment_text", *[F.col(c).try_cast("int").alias(c) for c in LABELS])
+
+
 def term_weights(comments: DataFrame) -> DataFrame:
     """TF-IDF weight of every (comment, term); document frequencies from train only.
 
     Per-comment counts and per-term train document frequencies are two
-    grouped counts; they meet in a join on the term, which adaptive
-    execution splits for very common terms.  N, the number of train
+    grouped counts; they meet in a join on the term that spreads very
+    common terms over several tasks.  N, the number of train
     comments, is a single scalar.
     """
     # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
@@ -69,7 +80,7 @@ def term_weights(comments: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("df")))
     n_train = comments.filter(F.col("set") == "train").count()
     idf = F.log(F.lit(float(n_train + 1)) / (F.coalesce(F.col("df"), F.lit(0)) + F.lit(1.0)))
-    return (counts.join(doc_freq, "term", "left")
+    return (join_per_key(counts, doc_freq, "term", "left")
                   .select("comment_id", "term", "count",
                           (F.col("count") * idf).alias("weight")))
 
@@ -117,9 +128,11 @@ def label_scores(comments: DataFrame, labels=LABELS, reg: float = LABEL_PENALTY)
                                          for label in labels])
 
 
-def comment_label_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability of each of the six labels for every unlabelled comment."""
-    return label_scores(ingested(spark, base_dir))
+def comment_label_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the probability of each of the six labels for every unlabelled comment."""
+    path = os.path.join(out_dir or work_path(spark, "comment_label_scores"), "scores")
+    label_scores(ingested(spark, base_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --------------------------------------------------------- SQL oracles

@@ -172,20 +172,21 @@ def credit_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def features_from_parsed(parsed: DataFrame, decode: bool = True) -> DataFrame:
     """Per-customer features from the latest valid line of each CUSTID."""
-    latest = latest_per_key(parsed, ["custid"], ["line_id"])
     sex = (F.when(F.col("sex") == "M", F.lit(1.0)).when(F.col("sex") == "F", F.lit(2.0))
            .otherwise(F.col("sex").cast("double")))
     bills = [f"bill_amt{i}" for i in range(1, 7)]
     pays = [f"pay_amt{i}" for i in range(1, 7)]
     delays = [f"pay_{i}" for i in range(1, 7)]
-    feats = latest.select(
-        "custid", "limit_bal", sex.alias("sex"), "education", "marriage",
+    # Derived first: the latest line is then picked among far narrower rows.
+    derived = parsed.select(
+        "custid", "line_id", "limit_bal", sex.alias("sex"), "education", "marriage",
         round_to_multiple("age", 10).cast("long").alias("age"),
         row_mean_abs(delays).cast("long").alias("avg_pay_dur"),
         row_mean(bills, 3).alias("avg_bil_amt"),
         row_mean(pays, 3).alias("avg_pay_amt"),
         "defaulted")
-    feats = feats.withColumn("per_paid", ratio_bucket("avg_pay_amt", "avg_bil_amt").cast("long"))
+    feats = latest_per_key(derived, ["custid"], ["line_id"])
+    feats = feats.drop("line_id").withColumn("per_paid", ratio_bucket("avg_pay_amt", "avg_bil_amt").cast("long"))
     if not decode:
         return feats
     named = feats.select(
@@ -203,9 +204,11 @@ def features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features_from_parsed(parsed_lines(spark, base_dir))
 
 
-def credit_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-customer credit features with decoded sex, education and marriage names."""
-    return features(spark, base_dir)
+def credit_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write per-customer credit features with decoded sex, education and marriage names."""
+    path = os.path.join(out_dir or work_path(spark, "credit_features"), "features")
+    features(spark, base_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --------------------------------------------------------------- reports

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, Tokenizer
@@ -12,6 +15,7 @@ from quarry.functions.cleaning import strip
 from quarry.models.evaluation import confusion_counts
 from quarry.models.training import fitting_cache
 from quarry.operators.split import split_frames
+from quarry.operators.udf import flat_map_rows
 from quarry.sources.tables import read_table
 
 HASH_BUCKETS = 262144
@@ -50,6 +54,35 @@ def spam_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     return spam_confusion(label_messages(read_table(spark, base_dir, "sms_messages")))
 
 
+_CONTACT = re.compile(r'[hH][tT][tT][pP][sS]?://[^ \t\r\n"]*|[0-9]{5,}')
+
+
+def contact_points(text: str) -> list[tuple[str, str]]:
+    """Web addresses and numbers of five or more digits, from left to right."""
+    return [("number" if found[0].isdigit() else "url", found) for found in _CONTACT.findall(text)]
+
+
+def extracted_records(messages: DataFrame,
+                      extractor: Callable[[str], Iterable[tuple[str, str]]]) -> DataFrame:
+    """``msg_id``, ``position``, ``kind`` and ``text`` of what ``extractor`` finds.
+
+    ``extractor`` is any function from a message text to (kind, text) records.
+    """
+    def rows(row: dict) -> Iterable[tuple]:
+        for position, (kind, text) in enumerate(extractor(row["message"]), 1):
+            yield row["msg_id"], position, kind, text
+
+    return flat_map_rows(messages.filter("message IS NOT NULL").select("msg_id", "message"), rows,
+                         "msg_id long, position int, kind string, text string",
+                         ["msg_id", "position", "kind", "text"])
+
+
+def message_contact_points(spark: SparkSession, base_dir: str,
+                           extractor: Callable[[str], Iterable[tuple[str, str]]] = contact_points) -> DataFrame:
+    """Web addresses and phone numbers in text messages, by a function users may replace."""
+    return extracted_records(read_table(spark, base_dir, "sms_messages"), extractor)
+
+
 # --------------------------------------------------------- SQL oracles
 
 SMS_LABELING_SQL = r"""

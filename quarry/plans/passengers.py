@@ -8,7 +8,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.cleaning import decode_codes
+from quarry.functions.cleaning import concat_text, strip, decode_codes
 from quarry.models.evaluation import accuracy_and_f1
 from quarry.models.training import fitting_cache
 from quarry.operators.profile import null_profile
@@ -84,6 +84,24 @@ def survival_report(feats: DataFrame, seed: int = 11, train_share: float = 0.8)
     return accuracy_and_f1(scored.select("split", "label", "prediction"), by=("split",))
 
 
+def passenger_family_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per passenger a family id (surname and family size) and how the relatives fared.
+
+    A passenger's own survival is taken out of the family's, so it never leaks into the row.
+    """
+    size = (F.col("sibsp") + F.col("parch")).cast("long")
+    people = manifest(spark, base_dir).select(
+        "passenger_id", "survived", size.alias("size"),
+        concat_text(strip(F.substring_index("name", ",", 1)), size).alias("family_id"))
+    families = people.filter("size > 0").groupBy("family_id").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("survived").alias("saved"))
+    own = F.when(F.col("size") > 0, F.col("members") - 1).otherwise(0).cast("long")
+    saved = F.when(F.col("size") > 0, F.col("saved") - F.col("survived")).otherwise(0).cast("long")
+    joined = people.join(families, "family_id", "left").select(
+        "passenger_id", "family_id", own.alias("relatives"), saved.alias("relatives_survived"))
+    return joined.withColumn("relatives_rate", F.try_divide("relatives_survived", "relatives"))
+
+
 def passenger_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted F1 and accuracy of the survival model on train and test."""
     return survival_report(passenger_features(spark, base_dir))
@@ -180,3 +198,20 @@ SELECT pclass, sex, count(*) AS passengers, CAST(sum(survived) AS BIGINT) AS sur
        round(sum(survived) / count(*), 3) AS survival_rate
 FROM passenger_manifest GROUP BY pclass, sex
 """
+
+
+PASSENGER_FAMILY_FEATURES_SQL = r"""
+WITH p AS (
+  SELECT passenger_id, survived, sibsp + parch AS size,
+         regexp_replace(string_split(name, ',')[1], '^\s+|\s+$', '', 'g') || CAST(sibsp + parch AS VARCHAR) AS family_id
+  FROM passenger_manifest
+), r AS (
+  SELECT p.*, CASE WHEN size > 0 THEN count(*) OVER w - 1 ELSE 0 END AS relatives,
+         CASE WHEN size > 0 THEN sum(survived) OVER w - survived ELSE 0 END AS relatives_survived
+  FROM p WINDOW w AS (PARTITION BY family_id)
+)
+SELECT passenger_id, family_id, CAST(relatives AS BIGINT) AS relatives,
+       CAST(relatives_survived AS BIGINT) AS relatives_survived,
+       CASE WHEN relatives > 0 THEN relatives_survived / relatives END AS relatives_rate
+FROM r
+"""

@@ -18,8 +18,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.cleaning import (field, is_whole_number, lenient_int, split_fields, strip,
-                                       whole_or_null)
+from quarry.functions.cleaning import (field, is_decimal_number, is_whole_number, lenient_int,
+                                      replace_literal,
+                                      split_fields, strip,
+                                      whole_or_null)
 from quarry.models.training import fitting_cache
 from quarry.operators.relational import rounded_mean_by_key
 from quarry.operators.sets import bag_set_operations
@@ -137,7 +139,7 @@ def hp_mean_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = fields()
     df = data_lines(lines(spark, base_dir)).select(
         F.lower(strip(field(parts, 1))).alias("make"), field(parts, 8).alias("hp"))
-    df = df.filter(is_whole_number("hp")).withColumn("hp", F.col("hp").cast("long"))
+    df = df.select("make", whole_or_null("hp", "long").alias("hp")).filter(F.col("hp").isNotNull())
     return rounded_mean_by_key(df, "make", "hp", value_sum="hp_sum", rows="lines", mean="hp_mean")
 
 
@@ -193,6 +195,48 @@ def vehicle_lines_cleanse(spark: SparkSession, base_dir: str, out_dir: str | Non
     return spark.read.parquet(os.path.join(out_dir, "table"))
 
 
+def vehicle_tsv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every catalogue line with tabs for commas as a text folder; return the lines."""
+    out_dir = out_dir or work_path(spark, "vehicle_tsv_export")
+    table, text = os.path.join(out_dir, "table"), os.path.join(out_dir, "lines")
+    converted = lines(spark, base_dir).select(
+        "line_id", replace_literal("value", [(",", "\t")]).alias("value"))
+    converted.write.mode("errorifexists").parquet(table)
+    write_lines(spark.read.parquet(table), text)
+    return spark.read.parquet(table)
+
+
+def vehicle_mpg_by_doors(spark: SparkSession, base_dir: str, max_rpm: float = 5100) -> DataFrame:
+    """Mean mileage per number of doors among vehicles whose RPM is below ``max_rpm``.
+
+    Fields are found by the names in the header; text that is no number is left out of a mean.
+    """
+    at = {name: i for i, name in enumerate(HEADER.split(","), 1)}
+    number = lambda name: F.when(is_decimal_number(name), F.col(name).try_cast("double"))
+    named = data_lines(lines(spark, base_dir)).select(
+        *[strip(field(fields(), at[name])).alias(name) for name in ("DOORS", "RPM", "MPG-CITY", "MPG-HWY")])
+    return (named.filter(number("RPM") < max_rpm).groupBy(F.col("DOORS").alias("doors"))
+            .agg(F.count(F.lit(1)).alias("vehicles"), F.avg(number("MPG-CITY")).alias("avg_city"),
+                 F.avg(number("MPG-HWY")).alias("avg_hwy")))
+
+
+VEHICLE_TSV_EXPORT_SQL = """
+SELECT line_id, replace(value, ',', chr(9)) AS value FROM vehicle_lines
+"""
+
+VEHICLE_MPG_BY_DOORS_SQL = r"""
+WITH f AS (
+  SELECT list_transform(string_split(value, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
+  FROM vehicle_lines
+  WHERE regexp_replace(value, '^\s+|\s+$', '', 'g')
+        NOT IN ('', 'MAKE,FUELTYPE,ASPIRE,DOORS,BODY,DRIVE,CYLINDERS,HP,RPM,MPG-CITY,MPG-HWY,PRICE')
+)
+SELECT f[4] AS doors, count(*) AS vehicles, avg(TRY_CAST(f[10] AS DOUBLE)) AS avg_city,
+       avg(TRY_CAST(f[11] AS DOUBLE)) AS avg_hwy
+FROM f WHERE TRY_CAST(f[9] AS DOUBLE) < 5100 GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- parse
 
 def parse_catalogue(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

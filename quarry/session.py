@@ -59,7 +59,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared folder."""
-    base = checkpoint_dir(spark).rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "quarry-work", job, uuid.uuid4().hex)
+    return os.path.join(checkpoint_dir(spark), "quarry-work", job, uuid.uuid4().hex)

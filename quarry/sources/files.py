@@ -32,6 +32,41 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: str | None = None,
     return df.na.fill("", list(blank_text)) if blank_text else df
 
 
+# Decimal numbers with an optional sign, point and exponent.
+_DECIMAL = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
+
+
+def column_types(texts: DataFrame) -> DataFrame:
+    """``position``, ``column``, ``type`` and ``missing`` of a table read as text.
+
+    The type is the narrowest of bigint, double and string that holds every value of the
+    whole column; missing values (null or empty) do not count.  One pass finds all columns.
+    """
+    parts = []
+    for i, name in enumerate(texts.columns, 1):
+        value = F.when(F.col(f"`{name}`") != "", F.col(f"`{name}`"))
+        whole = F.when(value.isNotNull(), value.rlike(r"^[+-]?[0-9]+\z")
+                       & value.try_cast("bigint").isNotNull())
+        kind = (F.when(F.count(value) == 0, "string").when(F.min(whole), "bigint")
+                .when(F.min(value.rlike(_DECIMAL)), "double").otherwise("string"))
+        missing = F.count(F.lit(1)) - F.count(value)
+        parts.append(F.struct(F.lit(i).alias("position"), F.lit(name).alias("column"),
+                              kind.alias("type"), missing.alias("missing")))
+    return texts.agg(F.array(*parts).alias("columns")).select(F.inline("columns"))
+
+
+def typed_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Write a CSV export as a Parquet table with the types its content shows.
+
+    Returns the report of ``column_types``.
+    """
+    texts = read_quoted_csv(spark, path)
+    report = column_types(texts).collect()
+    texts.select(*[F.when(F.col(f"`{r.column}`") != "", F.col(f"`{r.column}`")).try_cast(r.type)
+                   .alias(r.column) for r in report]).write.mode("errorifexists").parquet(out_dir)
+    return spark.createDataFrame(report, "position int, column string, type string, missing long")
+
+
 def parse_delimited(lines: DataFrame, columns: Mapping[str, tuple[int, str]], sep: str = ",",
                     value: str = "value") -> DataFrame:
     """Pick fields of delimited lines by 1-based position and cast them.

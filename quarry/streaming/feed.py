@@ -28,8 +28,6 @@ from quarry.streaming.sinks import (batch_folder_writer, latest_rows, read_batch
 FEED_SCHEMA = "line_id long, sent_at timestamp, arrived_at timestamp, value string"
 BATCH = "3 seconds"
 SLIDING_SIZE = "6 seconds"
-# Arrival order is the stream order, so a few seconds bound every window's state.
-ARRIVAL_WATERMARK = "6 seconds"
 HOUR = "1 hour"
 ALLOWED_LATENESS = "1 hour"
 
@@ -147,9 +145,12 @@ def feed_batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_line_counts(stream: DataFrame, out_dir: str, checkpoint: str,
                       trigger: dict | None = None):
-    """Lines per 3-second batch, kept in checkpointed window state (update mode)."""
-    counts = (stream.withWatermark("arrived_at", ARRIVAL_WATERMARK)
-                    .groupBy(F.window("arrived_at", BATCH).alias("w")).count()
+    """Lines per 3-second batch, kept in checkpointed window state (update mode).
+
+    Files may be read in any order, so no watermark closes a window: every line counts
+    whenever it is read.  The state holds one number per non-empty batch.
+    """
+    counts = (stream.groupBy(F.window("arrived_at", BATCH).alias("w")).count()
                     .select(F.col("w.start").alias("batch_start"), F.col("count").alias("lines")))
     return _start(counts.writeStream.outputMode("update")
                   .foreachBatch(batch_folder_writer(out_dir)), checkpoint, trigger)
@@ -184,9 +185,8 @@ def feed_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sliding_counts(stream: DataFrame, out_dir: str, checkpoint: str,
                    trigger: dict | None = None):
-    """Lines per 6-second window sliding by 3 seconds, state bounded by a watermark."""
-    counts = (stream.withWatermark("arrived_at", ARRIVAL_WATERMARK)
-                    .groupBy(F.window("arrived_at", SLIDING_SIZE, BATCH).alias("w")).count()
+    """Lines per 6-second window sliding by 3 seconds, in whatever order they are read."""
+    counts = (stream.groupBy(F.window("arrived_at", SLIDING_SIZE, BATCH).alias("w")).count()
                     .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                             F.col("count").alias("lines")))
     return _start(counts.writeStream.outputMode("update")

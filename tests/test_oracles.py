@@ -14,6 +14,9 @@ from quarry.plans import (campaign, comments, credit, credit_accounts, employees
 from quarry.streaming import feed
 
 CASES = [
+    (vehicles.vehicle_mpg_by_doors, vehicles.VEHICLE_MPG_BY_DOORS_SQL),
+    (vehicles.vehicle_tsv_export, vehicles.VEHICLE_TSV_EXPORT_SQL),
+    (passengers.passenger_family_features, passengers.PASSENGER_FAMILY_FEATURES_SQL),
     (credit.credit_line_ingest, credit.CREDIT_LINE_INGEST_SQL),
     (credit.credit_features, credit.CREDIT_FEATURES_SQL),
     (credit.default_rate_by_sex, credit.DEFAULT_RATE_BY_SEX_SQL),

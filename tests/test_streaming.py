@@ -49,6 +49,20 @@ def test_restart_gives_the_batch_answer(spark, small_dir, job):
     assert_matches_sql(again, small_dir, sql)
 
 
+@pytest.mark.parametrize("job", JOBS[2:4], ids=lambda j: j[0].__name__)
+def test_small_files_out_of_arrival_order_lose_no_line(spark, small_dir, job):
+    run, sql = job
+    landing = tempfile.mkdtemp(prefix="feed-landing-")
+    work = tempfile.mkdtemp(prefix="feed-work-")
+    table = pq.read_table(os.path.join(small_dir, "feed_lines.parquet")).sort_by("line_id")
+    step = -(-table.num_rows // 20)
+    chunks = [table.slice(i * step, step) for i in range(20)]
+    _write(landing, chunks[:9], 0)
+    run(spark, landing, work, max_files_per_trigger=1)
+    _write(landing, chunks[9:], 9)
+    assert_matches_sql(run(spark, landing, work, max_files_per_trigger=1), small_dir, sql)
+
+
 def test_dropped_late_lines_are_counted(spark, small_dir):
     work = tempfile.mkdtemp(prefix="feed-work-")
     landing = tempfile.mkdtemp(prefix="feed-landing-")
