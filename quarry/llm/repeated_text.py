@@ -230,10 +230,15 @@ def repeated_intervals(docs: DataFrame, length: int = 400, keep_first: bool = Tr
         *([F.min(place).alias("first")] if keep_first else [])).filter("n > 1"), "cores")
     shared = stored(runs.join(cores, "core"), "shared-runs")
     copies = shared.filter("same")
-    mixed = shared.filter("NOT same").drop("n", "first")
+    # A text that repeats itself has one row per class here, however many runs it has of it.
+    mixed = stored(shared.filter("NOT same").groupBy("core", "whole", *_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("places")), "mixed-runs")
     classes = stored(mixed.groupBy("core", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(*_KEY, "start", "end")).alias("one")), "classes")
-    of_class = mixed.join(classes.filter("n > 1"), ["core", "whole"])
+        F.sum(F.size("places")).alias("n"),
+        F.min(F.struct(*_KEY, F.col("places")[0]["start"].alias("start"),
+                       F.col("places")[0]["end"].alias("end"))).alias("one")), "classes")
+    of_class = mixed.join(classes.filter("n > 1"), ["core", "whole"]).select(
+        *_KEY, "one", F.inline("places"))
     if keep_first:
         copies = copies.filter(place != F.col("first"))
         of_class = of_class.filter(F.struct(*_KEY, "start", "end") != F.col("one"))
