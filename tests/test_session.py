@@ -9,7 +9,7 @@ from quarry.session import checkpoint_dir, work_path
 
 
 def test_work_paths_are_unique_and_under_the_checkpoint_folder(spark):
-    base = checkpoint_dir(spark).removeprefix("file:")
+    base = checkpoint_dir(spark)  # with its scheme, so that the path stays on its file system
     a, b = work_path(spark, "job"), work_path(spark, "job")
     assert a != b and a.startswith(base.rstrip("/")) and "/quarry-work/job/" in a
 
