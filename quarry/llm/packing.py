@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.token_ids import WordCacheEncoder, id_bytes, tokenizer_file
+from quarry.llm.token_ids import id_bytes, shared_encoder, tokenizer_file
 from quarry.sources.tables import read_table
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
@@ -212,7 +212,7 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, end_id: int,
     ``docs`` are ignored; rows with the same ``doc_id`` are packed as separate documents.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordCacheEncoder(tokenizer_path), id_bytes(end_id)
+        encoder, end = shared_encoder(tokenizer_path), id_bytes(end_id)
         packer = SequencePacker(limits, TaskContext.get().partitionId() << 33)
 
         def pieces():

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import new_folder, open_filesystem, stored
-from quarry.llm.token_ids import WordCacheEncoder, id_bytes, ids_crc32, tokenizer_file
+from quarry.llm.token_ids import id_bytes, ids_crc32, shared_encoder, tokenizer_file
 from quarry.sources.tables import read_table
 
 MAGIC = b"QTOKENS1"
@@ -170,7 +170,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, vocabul
             if not batch.num_rows:
                 continue
             if writer is None:
-                encoder, end = WordCacheEncoder(tokenizer_path), id_bytes(end_id)
+                encoder, end = shared_encoder(tokenizer_path), id_bytes(end_id)
                 path = f"{folder}/{uuid.uuid4().hex}.tokens"
                 fs, inner = open_filesystem(path)
                 fs.create_dir(inner.rpartition("/")[0], recursive=True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from functools import cache
 
 # White space other than the plain space and line end, in any of the definitions
 # that regular expression engines use.  A text that holds one is encoded whole.
@@ -51,7 +52,7 @@ class WordCacheEncoder(dict):
     memory is bounded whatever the vocabulary of the corpus.
     """
 
-    def __init__(self, path: str, max_entries: int = 500_000):
+    def __init__(self, path: str, max_entries: int = 800_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -91,3 +92,9 @@ class WordCacheEncoder(dict):
         if len(self) > self._max_entries:
             self.clear()
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+
+
+@cache
+def shared_encoder(path: str) -> WordCacheEncoder:
+    """One encoder per process, so that a worker's later tasks find the words of its earlier ones."""
+    return WordCacheEncoder(path)
