@@ -3,7 +3,7 @@
 Byte-pair tokenizers split a text into words first and then encode each word by
 itself, and a word never reaches over the border between a visible character and
 a following space or line end.  A corpus repeats its words, so each piece between
-such borders is encoded once per task and looked up afterwards.
+such borders is encoded once per worker process and looked up afterwards.
 """
 
 from __future__ import annotations
@@ -33,6 +33,15 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _lower_latin(text: str) -> str:
+    """Lower-case a text of Latin-1 characters, for which all definitions of case agree."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
+
+
 def id_bytes(*ids: int) -> bytes:
     """Ids as unsigned little-endian 32-bit integers."""
     return b"".join(i.to_bytes(4, "little") for i in ids)
@@ -62,6 +71,7 @@ class WordCacheEncoder(dict):
         letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(256))))
         self._symbols = str.maketrans({c: self._model_symbols(c) for c in letters})
         self._symbols[ord(" ")] = self._model_symbols(" a").removesuffix(self._symbols[ord("a")])
+        self._folds_case = self._symbols[ord("A")] == self._symbols[ord("a")]
 
     def _model_symbols(self, word: str) -> str:
         """The characters by which the tokenizer's model knows a word."""
@@ -89,6 +99,8 @@ class WordCacheEncoder(dict):
             return b""
         if _OTHER_SPACE.search(text):
             return self._encode_whole(text)
+        if self._folds_case:
+            text = _lower_latin(text)
         if len(self) > self._max_entries:
             self.clear()
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
