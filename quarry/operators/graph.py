@@ -1,6 +1,6 @@
-"""Breadth-first search over an edge table, one join per level.
+"""Breadth-first search and influence scores over an edge table.
 
-Each round joins the current frontier (the nodes found in the previous
+The search takes one join per level.  Each round joins the current frontier (the nodes found in the previous
 round) to the edges, removes nodes already visited with an anti-join and
 writes the rest, and only them, under the next distance in the shared folder.
 The loop stops when a round adds no node.  Every plan stays one round deep
@@ -46,3 +46,39 @@ def bfs_distances(edges: DataFrame, start: int, src: str = "src", dst: str = "ds
     finally:
         links.unpersist()
     return nodes()
+
+
+def influence_scores(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
+                     tolerance: float = 1e-5) -> DataFrame:
+    """(node, in_links, score): how much weight reaches a node along directed links.
+
+    A node passes ``damping`` of its score on, in equal parts over its links; the rest, and
+    what nodes without links hold, goes to all nodes alike.  Scores sum to 1.  ``edges`` (src,
+    dst) and ``nodes`` (node) are distinct.  Each round is written to the shared folder, and
+    the last one changes no score by more than ``tolerance`` of itself.
+    """
+    spark, folder = edges.sparkSession, work_path(edges.sparkSession, "influence")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    links = saved(edges.select("src", "dst"), "links")
+    out = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out_links"))
+    into = links.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_links"))
+    graph = saved(nodes.join(out, "node", "left").join(into, "node", "left").fillna(0), "nodes")
+    n = graph.count()
+    if not n:
+        return graph.select("node", "in_links", F.lit(0.0).alias("score"))
+    scores, step, change = graph.withColumn("score", F.lit(1.0 / n)), 0, 1.0
+    while change > tolerance:
+        step += 1
+        passed = (links.join(scores.select(F.col("node").alias("src"),
+                                           (F.col("score") / F.col("out_links")).alias("share")), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow")))
+        flow = saved(scores.join(passed, "node", "left").fillna(0.0, ["inflow"]), f"round-{step}")
+        linked = flow.agg(F.sum("inflow")).first()[0]
+        score = F.lit((1 - damping * linked) / n) + damping * F.col("inflow")
+        change = flow.agg(F.max(F.abs(score - F.col("score")) / score)).first()[0]
+        scores = flow.select("node", "out_links", "in_links", score.alias("score"))
+    return scores.select("node", "in_links", "score")

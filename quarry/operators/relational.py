@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -92,6 +92,25 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) ->
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
+def numbered_rows(df: DataFrame, order_by: Sequence[str], path: str, out: str = "position") -> DataFrame:
+    """``df`` with each row's place, from 0, in the order of the whole table.
+
+    Rows are dealt by ranges of the order and written to ``path``; a range starts where the
+    rows before it end, so no task sorts more than its own range.
+    """
+    spark = df.sparkSession
+    (df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+     .write.mode("errorifexists").parquet(path))
+    ranged = spark.read.parquet(path)
+    starts, total = {}, 0
+    for row in ranged.groupBy("_range").count().orderBy("_range").collect():
+        starts[row["_range"]], total = total, total + row["count"]
+    first = F.get(F.array(*[F.lit(starts.get(i, 0)).cast("long") for i in range(max(starts, default=0) + 1)]),
+                  F.col("_range"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by)) - 1
+    return ranged.withColumn(out, first + within).drop("_range")
+
+
 def top_values(df: DataFrame, col: str, k: int = 20, out: str = "count") -> DataFrame:
     """The ``k`` most frequent values, ties broken by value (NULL last)."""
     counts = group_count(df, [col], out)
@@ -127,7 +146,6 @@ def top_n_rows(df: DataFrame, key: str, weight: str, n: int, buckets: int = 1024
         quotas.append((row["_b"], take))
         left -= take
     quota_df = df.sparkSession.createDataFrame(quotas, "_b long, _q long")
-    from pyspark.sql import Window
     ranked = (ties.join(F.broadcast(quota_df), "_b")
                   .withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key))))
     chosen = ranked.filter(F.col("_r") <= F.col("_q")).drop("_b", "_q", "_r")

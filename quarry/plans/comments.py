@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import whitespace_tokens
 from quarry.models.training import cached_for_fitting
 from quarry.operators.relational import join_per_key
+from quarry.operators.split import key_fraction
 from quarry.session import work_path
 from quarry.sources.files import read_quoted_csv
 from quarry.sources.tables import read_table
@@ -135,6 +137,37 @@ def comment_label_scores(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
+def label_quality(comments: DataFrame, folds: int = 5, seed: int = 11) -> DataFrame:
+    """Per label: train comments, those with value 1, and the AUC of held-out probabilities.
+
+    Each comment is scored by term weights and models learned from the other folds.  The AUC
+    is exact, equal probabilities counting half, and null where a label has a single value.
+    """
+    spark = comments.sparkSession
+    train = comments.filter("set = 'train'").withColumn(
+        "fold", F.floor(key_fraction("comment_id", seed) * folds).cast("int"))
+    path = work_path(spark, "comment_label_quality")
+    filled = [r["fold"] for r in train.select("fold").distinct().collect()]
+    for k in filled if len(filled) > 1 else []:
+        side = F.when(F.col("fold") == k, F.lit("test")).otherwise(F.lit("train"))
+        label_scores(train.withColumn("set", side)).write.parquet(f"{path}/fold={k}")
+    counts = train.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in LABELS]).first()
+    mixed = [c for c in LABELS if 0 < (counts[c] or 0) < counts["n"]] if len(filled) > 1 else []
+    areas = {}
+    if mixed:
+        scores = spark.read.parquet(path).select("comment_id", *[F.col(c).alias(f"{c}_score") for c in mixed])
+        judged = scores.join(train.select("comment_id", *[F.col(c).cast("double") for c in mixed]), "comment_id")
+        areas = {c: BinaryClassificationEvaluator(rawPredictionCol=f"{c}_score", labelCol=c, numBins=0)
+                 .evaluate(judged) for c in mixed}
+    return spark.createDataFrame([(c, counts["n"], counts[c] or 0, areas.get(c)) for c in LABELS],
+                                 "label string, comments bigint, positives bigint, auc double")
+
+
+def comment_label_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each comment label is predicted for comments the models have not seen."""
+    return label_quality(ingested(spark, base_dir))
+
+
 # --------------------------------------------------------- SQL oracles
 
 _CLASSIFIED_CTE = """

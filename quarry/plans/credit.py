@@ -12,6 +12,7 @@ map-side, so a customer with very many lines is not a hot task.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
@@ -19,8 +20,9 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import (decode_codes, field, is_decimal_number, ratio_bucket,
@@ -28,7 +30,7 @@ from quarry.functions.cleaning import (decode_codes, field, is_decimal_number, r
                                        strip)
 from quarry.models.training import cached_for_fitting, fitting_cache
 from quarry.operators.profile import describe_columns, target_correlations
-from quarry.operators.relational import latest_per_key, rate_by_group
+from quarry.operators.relational import latest_per_key, numbered_rows, rate_by_group
 from quarry.operators.split import key_fraction, keyed_split_flag
 from quarry.session import work_path
 from quarry.sources.tables import read_table
@@ -168,18 +170,40 @@ def credit_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                                     F.min("line_id").alias("first_line_id"))
 
 
+def account_changes(parsed: DataFrame) -> DataFrame:
+    """Every field in which a customer's line differs from their line before it."""
+    fields = PARSED_COLUMNS[3:]
+    values = parsed.select("custid", "line_id", F.struct(*[
+        (_sex_number() if c == "sex" else F.col(c)).alias(c) for c in fields]).alias("new"))
+    in_order = Window.partitionBy("custid").orderBy("line_id")
+    pairs = values.select("custid", "line_id", F.lag("line_id").over(in_order).alias("previous_line_id"),
+                          F.lag("new").over(in_order).alias("old"), "new").filter("old != new")
+    compared = F.array(*[F.struct(F.lit(c).alias("field"), F.col("old")[c].alias("old_value"),
+                                  F.col("new")[c].alias("new_value")) for c in fields])
+    return (pairs.select("custid", "line_id", "previous_line_id", F.inline(compared))
+            .filter("old_value != new_value"))
+
+
+def credit_account_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log of the account fields that corrected export lines changed."""
+    return account_changes(parsed_lines(spark, base_dir))
+
+
 # -------------------------------------------------------------- features
 
+def _sex_number():
+    return (F.when(F.col("sex") == "M", F.lit(1.0)).when(F.col("sex") == "F", F.lit(2.0))
+            .otherwise(F.col("sex").cast("double")))
+
+
 def features_from_parsed(parsed: DataFrame, decode: bool = True) -> DataFrame:
     """Per-customer features from the latest valid line of each CUSTID."""
-    sex = (F.when(F.col("sex") == "M", F.lit(1.0)).when(F.col("sex") == "F", F.lit(2.0))
-           .otherwise(F.col("sex").cast("double")))
     bills = [f"bill_amt{i}" for i in range(1, 7)]
     pays = [f"pay_amt{i}" for i in range(1, 7)]
     delays = [f"pay_{i}" for i in range(1, 7)]
     # Derived first: the latest line is then picked among far narrower rows.
     derived = parsed.select(
-        "custid", "line_id", "limit_bal", sex.alias("sex"), "education", "marriage",
+        "custid", "line_id", "limit_bal", _sex_number().alias("sex"), "education", "marriage",
         round_to_multiple("age", 10).cast("long").alias("age"),
         row_mean_abs(delays).cast("long").alias("avg_pay_dur"),
         row_mean(bills, 3).alias("avg_bil_amt"),
@@ -332,6 +356,40 @@ def credit_default_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return default_models(features(spark, base_dir))
 
 
+def default_scores(feats: DataFrame, folds: int = 5, seed: int = 2019) -> DataFrame:
+    """Each customer's probability of default from a model fitted without their fold.
+
+    Folds depend on seed and CUSTID alone.  ``risk_decile`` cuts the customers into ten equal
+    groups by probability, 10 being the riskiest.  Where the other folds are empty, nothing is
+    known and the probability is 0.5.
+    """
+    spark = feats.sparkSession
+    fold = (F.floor(key_fraction("custid", seed) * folds) + 1).cast("int")
+    assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
+    data = assembler.transform(feats.withColumn("fold", fold)).select("custid", "fold", "defaulted", "features")
+    trees = GBTClassifier(labelCol="defaulted", maxIter=20, maxDepth=5, stepSize=0.1, seed=seed)
+    with fitting_cache(data) as cached:
+        sizes = {r["fold"]: r["count"] for r in cached.groupBy("fold").count().collect()}
+        models = {k: trees.fit(cached.filter(F.col("fold") != k)) for k in sizes if len(sizes) > 1}
+    scored = [(models[k].transform(part).withColumn("probability", vector_to_array("probability")[1])
+               if k in models else part.withColumn("probability", F.lit(0.5)))
+              .select("custid", "fold", "defaulted", "probability")
+              for k in range(1, folds + 1) for part in [data.filter(F.col("fold") == k)]]
+    ranked = numbered_rows(reduce(DataFrame.union, scored), ["probability", "custid"],
+                           work_path(spark, "credit_default_scores"))
+    small, larger = divmod(sum(sizes.values()), 10)  # the first groups hold one more
+    place, wide = F.col("position"), larger * (small + 1)
+    decile = F.when(place < wide, F.floor(place / (small + 1))).otherwise(
+        larger + F.floor((place - wide) / max(small, 1)))
+    return ranked.select("custid", "fold", "defaulted", "probability",
+                         (decile + 1).cast("int").alias("risk_decile"))
+
+
+def credit_default_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default risk and risk decile of every customer, by models that never saw them."""
+    return default_scores(features(spark, base_dir))
+
+
 def segments(feats: DataFrame, k: int = 4, seed: int = 2019) -> DataFrame:
     """k-means segments on standardised sex, education, marriage and age.
 
@@ -487,3 +545,16 @@ SELECT CAST(floor(limit_bal / 50000) * 50000 AS BIGINT) AS band_start, count(*)
        sum(defaulted) AS defaults, round(sum(defaulted) * 100.0 / count(*), 0) AS per_default
 FROM named GROUP BY 1 ORDER BY 1
 """
+
+CREDIT_ACCOUNT_CHANGES_SQL = f"""
+WITH parsed AS ({CREDIT_LINE_INGEST_SQL}), fields AS (
+  UNPIVOT (SELECT * EXCLUDE (source_file) REPLACE (
+             CAST(CASE sex WHEN 'M' THEN '1' WHEN 'F' THEN '2' ELSE sex END AS DOUBLE) AS sex) FROM parsed)
+  ON COLUMNS(* EXCLUDE (custid, line_id)) INTO NAME field VALUE new_value
+), compared AS (
+  SELECT custid, line_id, lag(line_id) OVER w AS previous_line_id, field,
+         lag(new_value) OVER w AS old_value, new_value
+  FROM fields WINDOW w AS (PARTITION BY custid, field ORDER BY line_id)
+)
+SELECT * FROM compared WHERE old_value <> new_value
+"""

@@ -8,6 +8,8 @@ and ``StopWordsRemover`` stages (JVM-side, hash-set stop-word lookup).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +18,10 @@ from pyspark.sql import functions as F
 from quarry.functions.cleaning import strip
 from quarry.functions.text import NON_WORD, drop_digits, english_stop_words, stop_words_sql_list
 from quarry.operators.profile import null_profile
-from quarry.operators.relational import distinct_count_with_null, top_n_rows, top_values
+from quarry.operators.relational import (distinct_count_with_null, join_per_key, top_n_rows,
+                                         top_values)
+from quarry.operators.split import keyed_split
+from quarry.session import work_path
 from quarry.sources.tables import read_table
 
 VOCABULARY_SIZE = 262144
@@ -101,6 +106,46 @@ def term_count_vectors(terms: DataFrame, vocabulary_size: int = VOCABULARY_SIZE)
     return model, model.transform(terms)
 
 
+def classify_headlines(stories: DataFrame, seed: int = 7) -> DataFrame:
+    """``split``, ``category`` and naive Bayes ``predicted`` category of every story.
+
+    ``stories`` has ``story_id``, ``category`` and ``terms``.  Stories with equal terms fall on
+    the same side.  Every train term counts, with its logarithmic count per category held in
+    one array, so a story's scores are sums over a single join.  Train stories without a
+    category teach nothing; ties go to the later category in the alphabet.
+    """
+    split = keyed_split(stories, F.concat_ws(" ", "terms"), seed)
+    occurrences = split.select("story_id", "split", "category", F.explode_outer("terms").alias("term")
+                               ).filter("term IS NOT NULL")
+    learned = "split = 'train' AND category IS NOT NULL"
+    counts = occurrences.filter(learned).groupBy("term", "category").agg(F.count(F.lit(1)).alias("n"))
+    sizes = {r.category: r.n for r in split.filter(learned).groupBy("category")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    totals = {r.category: r.n for r in counts.groupBy("category").agg(F.sum("n").alias("n")).collect()}
+    vocabulary = counts.select("term").distinct().count()
+    classes = sorted(sizes)
+    if not classes:
+        return split.select("story_id", "split", "category", F.lit(None).cast("string").alias("predicted"))
+    per_term = counts.groupBy("term").agg(F.array(*[
+        F.log(F.coalesce(F.sum(F.when(F.col("category") == c, F.col("n"))), F.lit(0)) + 1.0)
+        - math.log(max(totals.get(c, 0) + vocabulary, 1)) for c in classes]).alias("weights"))
+    evidence = (join_per_key(occurrences.select("story_id", "term"), per_term, "term")
+                .groupBy("story_id").agg(*[F.sum(F.col("weights")[i]).alias(f"_{i}")
+                                           for i in range(len(classes))]))
+    scores = [F.struct((F.coalesce(F.col(f"_{i}"), F.lit(0.0)) + math.log(sizes[c] + 1)).alias("score"),
+                       F.lit(c).alias("category")) for i, c in enumerate(classes)]
+    return split.join(evidence, "story_id", "left").select(
+        "story_id", "split", "category", F.array_max(F.array(*scores))["category"].alias("predicted"))
+
+
+def headline_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict the category of every story with a title from its terms."""
+    path = work_path(spark, "headline_classification")
+    stories = with_terms(headlines(spark, base_dir).select("story_id", "title", "category"))
+    stories.select("story_id", "category", "terms").write.parquet(path)
+    return classify_headlines(spark.read.parquet(path))
+
+
 def headline_top_words(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent headline terms; ties by term in code-point order."""
     top = top_values(story_terms(spark, base_dir), "term", k, out="occurrences")

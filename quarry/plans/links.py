@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import strip
-from quarry.operators.graph import bfs_distances
+from quarry.operators.graph import bfs_distances, influence_scores
 from quarry.sources.tables import read_table
 
 UNVISITED_DISTANCE = 9999
@@ -80,6 +80,14 @@ def link_target_distance(spark: SparkSession, base_dir: str, start: int = 1,
         F.count(F.lit(1)).alias("reached"))
 
 
+def link_influence(spark: SparkSession, base_dir: str, damping: float = 0.85) -> DataFrame:
+    """Influence of every node: it is high where influential nodes point to it."""
+    raw = adjacency(spark, base_dir)
+    edges = edges_from_lines(raw)
+    nodes = nodes_from_lines(raw).union(edges.select("dst")).distinct()
+    return influence_scores(edges, nodes, damping)
+
+
 # --------------------------------------------------------- SQL oracles
 
 _EDGES_CTE = r"""

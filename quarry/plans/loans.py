@@ -66,13 +66,33 @@ def loan_amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFram
                     F.col("q")[1].alias("p90")))
 
 
+def loan_customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: activity, arrears, pace of borrowing, amounts and the latest loan.
+
+    The gaps between a customer's loans in order of ``days_credit`` add up to the span from
+    the first loan to the last, so their mean needs no sorting of the loans.
+    """
+    df = loans(spark, base_dir, ["customer_id", "loan_type", "status", "days_credit",
+                                 "credit_sum", "overdue_days"]).filter("customer_id IS NOT NULL")
+    n, days = F.count(F.lit(1)), F.col("days_credit")
+    latest = F.max(F.struct("days_credit", "loan_id", "loan_type"))
+    return df.groupBy("customer_id").agg(
+        F.avg((F.col("status") == "Active").cast("int")).alias("active_share"),
+        F.avg((F.col("overdue_days") > 0).cast("int")).alias("overdue_share"),
+        F.when(n > 1, (F.max(days) - F.min(days)) / (n - 1)).alias("mean_gap_days"),
+        F.sum("credit_sum").alias("credit_total"), latest.alias("latest")).select(
+        "customer_id", "active_share", "overdue_share", "mean_gap_days", "credit_total",
+        F.col("latest.days_credit").alias("latest_days"), F.col("latest.loan_type").alias("latest_type"))
+
+
 # --------------------------------------------------------- SQL oracles
 
 _LOANS_CTE = """
 WITH l AS (
   SELECT loan_id, any_value(customer_id) AS customer_id, any_value(loan_type) AS loan_type,
          any_value(status) AS status, any_value(days_credit) AS days_credit,
-         any_value(credit_sum) AS credit_sum
+         any_value(credit_sum) AS credit_sum,
+         any_value(overdue_days) AS overdue_days
   FROM bureau_loans GROUP BY loan_id
 )
 """
@@ -89,3 +109,14 @@ LOAN_HISTORY_FEATURES_SQL = _LOANS_CTE + """, c AS (
 SELECT l.loan_id, l.customer_id, l.loan_type, l.days_credit, c.customer_loans, c.customer_loan_types
 FROM l LEFT JOIN c ON l.customer_id = c.customer_id
 """
+
+LOAN_CUSTOMER_PROFILE_SQL = _LOANS_CTE + """, gaps AS (
+  SELECT *, days_credit - lag(days_credit) OVER (PARTITION BY customer_id ORDER BY days_credit, loan_id) AS gap
+  FROM l WHERE customer_id IS NOT NULL
+)
+SELECT customer_id, avg(CASE WHEN status = 'Active' THEN 1 ELSE 0 END) AS active_share,
+       avg(CASE WHEN overdue_days > 0 THEN 1 ELSE 0 END) AS overdue_share,
+       avg(gap) AS mean_gap_days, sum(credit_sum) AS credit_total,
+       max(days_credit) AS latest_days, arg_max(loan_type, {'d': days_credit, 'l': loan_id}) AS latest_type
+FROM gaps GROUP BY customer_id
+"""

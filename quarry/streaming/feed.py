@@ -276,6 +276,23 @@ def feed_hourly_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                                         work_path(spark, "feed_hourly_word_counts"))
 
 
+def trending_words(counts: DataFrame, top: int = 10) -> DataFrame:
+    """Per hour the ``top`` words that rose most on the hour before, from final hourly counts."""
+    before = counts.select((F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_start"),
+                           "word", F.col("count").alias("previous"))
+    rises = (counts.join(before, ["window_start", "word"], "left")
+             .withColumn("previous", F.coalesce("previous", F.lit(0)))
+             .withColumn("rise", F.col("count") - F.col("previous")).filter("rise > 0"))
+    order = Window.partitionBy("window_start").orderBy(F.col("rise").desc(), "word")
+    return (rises.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .select("window_start", "rank", "word", "count", "previous", "rise"))
+
+
+def feed_trending_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words of each hour that gained most on the hour before."""
+    return trending_words(feed_hourly_word_counts(spark, base_dir))
+
+
 def feed_late_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per send-time hour, the lines the hourly word count dropped as late."""
     work = work_path(spark, "feed_late_line_counts")
@@ -409,3 +426,15 @@ WITH l AS (
 SELECT window_start, count(*) AS dropped FROM l
 WHERE arrived_at >= window_start + INTERVAL 2 HOUR GROUP BY window_start
 """
+
+FEED_TRENDING_WORDS_SQL = f"""
+WITH counts AS ({FEED_HOURLY_WORD_COUNTS_SQL}), rises AS (
+  SELECT c.window_start, c.word, c.count, coalesce(p.count, 0) AS previous,
+         c.count - coalesce(p.count, 0) AS rise
+  FROM counts c LEFT JOIN counts p ON p.word = c.word AND p.window_start = c.window_start - INTERVAL 1 HOUR
+)
+SELECT window_start, CAST(row_number() OVER w AS INTEGER) AS rank, word, count, previous, rise
+FROM rises WHERE rise > 0
+WINDOW w AS (PARTITION BY window_start ORDER BY rise DESC, word)
+QUALIFY row_number() OVER w <= 10
+"""

@@ -71,6 +71,8 @@ CASES = [
     (ratings.rating_top_items, ratings.RATING_TOP_ITEMS_SQL),
     (ratings.rating_user_activity, ratings.RATING_USER_ACTIVITY_SQL),
     (ratings.rating_item_mean_by_activity, ratings.RATING_ITEM_MEAN_BY_ACTIVITY_SQL),
+    (credit.credit_account_changes, credit.CREDIT_ACCOUNT_CHANGES_SQL),
+    (feed.feed_trending_words, feed.FEED_TRENDING_WORDS_SQL),
     (links.link_bfs_state, links.LINK_BFS_STATE_SQL),
     (links.link_hop_distance, links.LINK_HOP_DISTANCE_SQL),
     (feed.feed_ingest, feed.FEED_INGEST_SQL),
@@ -108,3 +110,10 @@ def test_matches_sql_odd_rows(spark, odd_dir, case):
 def test_sorted_reports_keep_order(spark, small_dir, case):
     job, sql = case
     assert_matches_sql(job(spark, small_dir), small_dir, sql, ordered=True)
+
+
+def test_customer_profile_matches_sql(spark, small_dir, odd_dir):
+    """To 12 digits: totals in cents may end in a 5 at the tenth, which sums round either way."""
+    for folder in (small_dir, odd_dir):
+        assert_matches_sql(loans.loan_customer_profile(spark, folder), folder,
+                           loans.LOAN_CUSTOMER_PROFILE_SQL, digits=12)
