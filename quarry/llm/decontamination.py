@@ -164,7 +164,11 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Corpus pipeline stage: documents that hold a benchmark item go, all others stay."""
-    found = contaminated_documents(docs, read_table(spark, base_dir, "benchmark"))
-    return docs.join(stored(found.select("doc_id").distinct(), "contaminated"), "doc_id",
-                     "left_anti").select(docs.columns)
+    """Corpus pipeline stage: documents that hold a benchmark item go, all others stay.
+
+    Rows are told apart by a hash of their text, so missing or repeated ids do no harm.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = contaminated_documents(texts, read_table(spark, base_dir, "benchmark"))
+    hashes = stored(found.select(F.col("doc_id").alias("hash")).distinct(), "contaminated")
+    return docs.join(hashes, F.xxhash64(docs["text"]) == hashes["hash"], "left_anti")

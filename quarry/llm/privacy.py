@@ -22,17 +22,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.spans import Span, in_order, spans_digest, spans_text
+from quarry.llm.spans import Span, in_order, marked_places, spans_digest, spans_text
 from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An address starts with its first digit, so a long run of digits is tried once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
@@ -92,12 +93,12 @@ def value_spans(text: str | None) -> list[Span]:
 
 def _near_terms(text: str, spans: list[Span]) -> list[dict]:
     """The terms around each value, with the hashes of the value and of its context."""
-    out = []
+    out, taken = [], marked_places(text, spans)
     for kind, start, end in spans:
         low, high = max(0, start - _CONTEXT), min(len(text), end + _CONTEXT)
         near = [m for part in ((low, start), (end, high)) for m in _TERM.finditer(text, *part)
                 if (m.start() > low or low == 0) and (m.end() < high or high == len(text))
-                and not any(a < m.end() and m.start() < b for _, a, b in spans)]
+                and 1 not in taken[m.start():m.end()]]
         value = xxhash.xxh64_intdigest(f"{kind}:{text[start:end].lower()}") >> 1
         context = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in near)) >> 1
         out += [{"value": value, "context": context, "term": m[0].lower(),
@@ -106,13 +107,12 @@ def _near_terms(text: str, spans: list[Span]) -> list[dict]:
 
 
 _NEAR = "array<struct<value: long, context: long, term: string, start: long, end: long>>"
-_FOUND = f"doc_id long, text_hash long, base string, near {_NEAR}"
+_FOUND = f"doc_id long, row_hash long, base string, near {_NEAR}"
 
 
-def _text_hash(text: str | None) -> int:
-    """Equals Spark's ``xxhash64`` of the text."""
-    digest = xxhash.xxh64_intdigest(text or "", 42)
-    return digest - 2**64 if digest >= 2**63 else digest
+def _row_hash() -> Column:
+    """Finds a row again, also one without ``doc_id`` or one that shares it with other texts."""
+    return F.xxhash64("doc_id", "text").alias("row_hash")
 
 
 def _scan(docs: DataFrame) -> DataFrame:
@@ -121,15 +121,15 @@ def _scan(docs: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column(2).to_pylist()
             found = [value_spans(t) for t in texts]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([_text_hash(t) for t in texts], pa.int64()),
+                batch.column(0), batch.column(1),
                 pa.array([spans_text(s) for s in found], pa.string()),
                 pa.array([_near_terms(t, s) if s else [] for t, s in zip(texts, found)], near_type)],
-                names=["doc_id", "text_hash", "base", "near"])
+                names=["doc_id", "row_hash", "base", "near"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, _FOUND)
+    return docs.select("doc_id", _row_hash(), "text").mapInArrow(scan, _FOUND)
 
 
 def _slot(term: str) -> int:
@@ -176,16 +176,15 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, max_disclosure: float = 0
 
 
 def personal_data(docs: DataFrame, max_disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``base`` (pattern spans) and ``terms`` (an array of spans
+    """``doc_id``, ``row_hash``, ``base`` (pattern spans) and ``terms`` (an array of spans
     of disclosing terms) of every row.  Null texts are empty; repeated rows get equal spans.
     """
     found = stored(_scan(docs), "personal-data")
-    near = found.select("doc_id", "text_hash", F.explode("near").alias("n")).select(
-        "doc_id", "text_hash", "n.*")
+    near = found.select("row_hash", F.explode("near").alias("n")).select("row_hash", "n.*")
     telling = stored(disclosing_terms(docs, near, max_disclosure, min_contexts), "disclosing")
-    terms = (near.join(telling, ["value", "term"]).groupBy("doc_id", "text_hash")
+    terms = (near.join(telling, ["value", "term"]).groupBy("row_hash")
              .agg(F.collect_set(F.concat_ws(":", F.lit("term"), "start", "end")).alias("terms")))
-    return found.drop("near").join(terms, ["doc_id", "text_hash"], "left")
+    return found.drop("near").join(terms, "row_hash", "left")
 
 
 def _parsed(base: str, terms: list[str] | None) -> list[Span]:
@@ -226,21 +225,23 @@ def sanitise_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
     """Corpus pipeline stage: personal data and disclosing terms give way to their kind.
 
     Every row stays, and texts without personal data stay as they are.  ``n_chars`` follows
-    a changed text.
+    a changed text.  Further columns pass through, whatever their names.
     """
     columns = docs.columns
+    text_at, chars_at = columns.index("text"), columns.index("n_chars")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t if not b else sanitised(t, _parsed(b, x)) for t, b, x in
-                     zip(*(batch.column(c).to_pylist() for c in ("text", "base", "terms")))]
-            chars = [n if not b else len(t) for t, b, n in
-                     zip(texts, *(batch.column(c).to_pylist() for c in ("base", "n_chars")))]
-            new = {"text": pa.array(texts, pa.string()), "n_chars": pa.array(chars, pa.int64())}
-            yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c)) for c in columns],
-                                             names=columns)
-
-    found = stored(personal_data(docs).filter("base != ''").dropDuplicates(["doc_id", "text_hash"]), "to-sanitise")
-    keyed = docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return keyed.join(found, ["doc_id", "text_hash"], "left").select(
-        *docs.columns, "base", "terms").mapInArrow(rewrite, docs.schema)
+            *row, base, terms = batch.columns
+            base = base.to_pylist()
+            texts = [sanitised(t, _parsed(b, x)) if b else t
+                     for t, b, x in zip(row[text_at].to_pylist(), base, terms.to_pylist())]
+            chars = [len(t) if b else n for t, b, n in zip(texts, base, row[chars_at].to_pylist())]
+            row[text_at], row[chars_at] = pa.array(texts, pa.string()), pa.array(chars, pa.int64())
+            yield pa.RecordBatch.from_arrays(row, names=columns)
+
+    found = stored(personal_data(docs).filter("base != ''").select("row_hash", "base", "terms")
+                   .dropDuplicates(["row_hash"]), "to-sanitise")
+    rows = docs.select(F.struct("*").alias("row"), _row_hash()).join(found, "row_hash", "left")
+    numbered = rows.select("row.*", "base", "terms").toDF(*(f"c{i}" for i in range(len(columns) + 2)))
+    return numbered.mapInArrow(rewrite, docs.schema)

@@ -73,7 +73,8 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 def boilerplate_lines(docs: DataFrame, max_documents: int, max_run_chars: int) -> DataFrame:
     """``doc_id``, ``line`` (number among the lines with letters), ``chars`` and ``hash`` of
-    every line to remove.  Repeated rows count as documents of their own."""
+    every line to remove.  Repeated rows count as documents of their own; their lines are
+    returned once."""
     lines = _hashed_lines(docs)
     once = F.array_distinct(F.transform("lines", lambda x: x["hash"]))
     common = stored(lines.select("host", F.explode_outer(once).alias("hash"))
@@ -82,7 +83,7 @@ def boilerplate_lines(docs: DataFrame, max_documents: int, max_run_chars: int) -
                     .select("host", "hash"), "common-lines")
     each = (lines.select("doc_id", "host", F.posexplode_outer("lines").alias("line", "x"))
             .select("doc_id", "host", "line", "x.hash", "x.chars"))
-    frequent = each.join(common, ["host", "hash"], "left_semi")
+    frequent = each.join(common, ["host", "hash"], "left_semi").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("line")
     run = Window.partitionBy("doc_id", "run")
     return (frequent.withColumn("run", F.col("line") - F.row_number().over(in_order))
@@ -96,8 +97,11 @@ def judge_documents(docs: DataFrame, max_documents: int = 10, max_run_chars: int
 
     Rows without ``doc_id`` are judged by the base rules alone.  Empty tables give none.
     """
-    removed = (boilerplate_lines(docs, max_documents, max_run_chars)
-               .groupBy("doc_id").agg(F.sum("chars").alias("removed_chars")))
+    return _judged(docs, boilerplate_lines(docs, max_documents, max_run_chars), max_removed)
+
+
+def _judged(docs: DataFrame, boilerplate: DataFrame, max_removed: float) -> DataFrame:
+    removed = boilerplate.groupBy("doc_id").agg(F.sum("chars").alias("removed_chars"))
     sizes = document_measures(docs).join(removed, "doc_id", "left").withColumn(
         "removed_chars", F.coalesce("removed_chars", F.lit(0)))
     depleted = F.col("removed_chars") > max_removed * (F.col("word_chars") + F.col("n_words"))
@@ -116,24 +120,30 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str,
                         max_removed: float = 0.5) -> DataFrame:
     """Corpus pipeline stage: rejected documents go, boilerplate lines leave the others.
 
-    ``n_chars`` follows the text.  Rows that share a ``doc_id`` go or stay together.
+    ``n_chars`` follows the text.  Rows are told apart by a hash of id, host and text, so one
+    without ``doc_id`` is judged like any other, and further columns pass through.
     """
-    gone = stored(judge_documents(docs, max_documents, max_run_chars, max_removed)
+    row_hash = F.xxhash64("doc_id", "source", "text")
+    texts = docs.select(row_hash.alias("doc_id"), "source", "text")
+    boilerplate = stored(boilerplate_lines(texts, max_documents, max_run_chars), "boilerplate")
+    gone = stored(_judged(texts, boilerplate, max_removed)
                   .filter("NOT kept").select("doc_id").distinct(), "rejected")
-    lines = stored(boilerplate_lines(docs, max_documents, max_run_chars)
-                   .groupBy("doc_id").agg(F.collect_set("line").alias("drop_lines")), "drop-lines")
+    lines = stored(boilerplate.groupBy("doc_id").agg(F.collect_set("line").alias("drop_lines")),
+                   "drop-lines")
     has_letters = lambda x: x.rlike(r"\p{L}")
     numbered = F.aggregate(
-        F.split("text", "\n", -1),
+        F.split("row.text", "\n", -1),
         F.struct(F.lit(0).alias("line"), F.array().cast("array<string>").alias("kept")),
         lambda s, x: F.struct(
             (s["line"] + has_letters(x).cast("int")).alias("line"),
             F.when(has_letters(x) & F.array_contains("drop_lines", s["line"]), s["kept"])
             .otherwise(F.concat(s["kept"], F.array(x))).alias("kept")))
-    text = F.when(F.col("drop_lines").isNull(), F.col("text")).otherwise(
+    kept = (docs.select(row_hash.alias("doc_id"), F.struct("*").alias("row"))
+            .join(gone, "doc_id", "left_anti").join(lines, "doc_id", "left"))
+    text = F.when(F.col("drop_lines").isNull(), F.col("row.text")).otherwise(
         F.array_join(numbered["kept"], "\n"))
-    cleaned = (docs.filter("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti")
-               .join(lines, "doc_id", "left").withColumn("text", text))
-    return cleaned.withColumn("n_chars", F.when(
-        F.col("drop_lines").isNull(), F.col("n_chars")).otherwise(
-        F.char_length("text").cast("long"))).select(docs.columns)
+    cleaned = kept.select("drop_lines", "row", text.alias("new_text"))
+    chars = F.when(F.col("drop_lines").isNull(), F.col("row.n_chars")).otherwise(
+        F.char_length("new_text").cast("long"))
+    new = {"text": F.col("new_text"), "n_chars": chars}
+    return cleaned.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

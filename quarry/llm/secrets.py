@@ -16,7 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm.spans import Span, in_order, spans_digest, spans_text
+from quarry.llm.spans import Span, in_order, marked_places, spans_digest, spans_text
 from quarry.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "novel")
@@ -78,7 +78,7 @@ def _pattern_spans(text: str, hinted: bool) -> list[Span]:
 
 
 def _novel_spans(text: str, known: list[Span], threshold: float) -> list[Span]:
-    found = []
+    found, taken = [], marked_places(text, known)
     for word in _TELLING.finditer(text):
         for m in _CANDIDATE.finditer(text, word.end(), word.end() + _REACH + 4096):
             start, end = m.span()
@@ -86,12 +86,12 @@ def _novel_spans(text: str, known: list[Span], threshold: float) -> list[Span]:
                 break
             mixed = (bool(re.search("[0-9]", m[0])) + bool(re.search("[a-z]", m[0]))
                      + bool(re.search("[A-Z]", m[0])))
-            taken = any(a < end and start < b for _, a, b in known + found)
-            if mixed < 2 or taken:
+            if mixed < 2 or 1 in taken[start:end]:
                 continue
             around = text[max(0, start - _AROUND):start] + text[end:end + _AROUND]
             if novelty(m[0], around) >= threshold:
                 found.append(("novel", start, end))
+                taken[start:end] = b"\x01" * (end - start)
     return found
 
 
