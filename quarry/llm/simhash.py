@@ -217,8 +217,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     Of rows that repeat a ``doc_id`` one stays; rows without ``doc_id`` all stay.
     """
-    groups = near_duplicate_groups(docs)
-    copies = stored(groups.filter("component_id < doc_id").select("doc_id").distinct(), "copies")
-    kept = docs.join(copies, "doc_id", "left_anti")
-    return (kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-            .unionByName(kept.filter("doc_id IS NULL")))
+    ids = stored(near_duplicate_groups(docs).filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n_rows"))
+        .filter("component_id < doc_id OR n_rows > 1"), "copies")
+    # Only rows with a repeated id are shuffled with their texts.
+    repeated = ids.filter("component_id = doc_id").select("doc_id")
+    return (docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+            .union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns)
+                   .dropDuplicates(["doc_id"])))
