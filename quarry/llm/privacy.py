@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,8 @@ _TERM = re.compile(r"[^\W\d_]{3,}")
 _CONTEXT = 60
 # Bits of the filter that picks possible terms from the corpus before they are counted.
 _FILTER_BITS = 1 << 23
+# Different terms a task counts before it hands its counts on.
+_HELD_TERMS = 200_000
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -140,7 +143,8 @@ def _term_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """In how many rows of ``docs`` each of ``terms`` occurs.
 
     A bit map of fixed size picks the words that can be among the terms, so the corpus is
-    counted in one pass whose shuffle holds little besides the terms themselves.
+    counted in one pass whose shuffle holds little besides the terms themselves.  Tasks add
+    up their own counts first, so a common word costs a few rows per task.
     """
     slots = F.pmod(F.crc32(F.encode("term", "UTF-8")), F.lit(_FILTER_BITS)).cast("int")
     marked = np.zeros(_FILTER_BITS, bool)
@@ -149,14 +153,24 @@ def _term_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(np.frombuffer(packed.value, np.uint8)).tobytes()
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()),
+                                               pa.array(list(counts.values()), pa.int64())],
+                                              names=["term", "n"])
+
         for batch in batches:
             for text in batch.column(0):
                 words = set(_TERM.findall((text.as_py() or "").lower()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([w for w in words if wanted[_slot(w)]], pa.string())], names=["term"])
+                counts.update(w for w in words if wanted[_slot(w)])
+                if len(counts) > _HELD_TERMS:
+                    yield counted()
+                    counts.clear()
+        yield counted()
 
-    words = docs.select("text").mapInArrow(pick, "term string")
-    return words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    words = docs.select("text").mapInArrow(pick, "term string, n long")
+    return words.groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
 def disclosing_terms(docs: DataFrame, near: DataFrame, max_disclosure: float = 0.8,
@@ -180,11 +194,17 @@ def personal_data(docs: DataFrame, max_disclosure: float = 0.8, min_contexts: in
     of disclosing terms) of every row.  Null texts are empty; repeated rows get equal spans.
     """
     found = stored(_scan(docs), "personal-data")
+    terms = _telling_spans(docs, found, max_disclosure, min_contexts)
+    return found.drop("near").join(terms, "row_hash", "left")
+
+
+def _telling_spans(docs: DataFrame, found: DataFrame, max_disclosure: float,
+                   min_contexts: int) -> DataFrame:
+    """``row_hash`` and ``terms`` of the rows in which disclosing terms stand by a value."""
     near = found.select("row_hash", F.explode("near").alias("n")).select("row_hash", "n.*")
     telling = stored(disclosing_terms(docs, near, max_disclosure, min_contexts), "disclosing")
-    terms = (near.join(telling, ["value", "term"]).groupBy("row_hash")
-             .agg(F.collect_set(F.concat_ws(":", F.lit("term"), "start", "end")).alias("terms")))
-    return found.drop("near").join(terms, "row_hash", "left")
+    return stored(near.join(telling, ["value", "term"]).groupBy("row_hash").agg(
+        F.collect_set(F.concat_ws(":", F.lit("term"), "start", "end")).alias("terms")), "telling-spans")
 
 
 def _parsed(base: str, terms: list[str] | None) -> list[Span]:
@@ -221,27 +241,32 @@ def sanitised(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def sanitise_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+def sanitise_documents(spark: SparkSession, docs: DataFrame, base_dir: str,
+                       max_disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
     """Corpus pipeline stage: personal data and disclosing terms give way to their kind.
 
     Every row stays, and texts without personal data stay as they are.  ``n_chars`` follows
-    a changed text.  Further columns pass through, whatever their names.
+    a changed text.  Further columns pass through, whatever their names.  Values are found
+    again in the pass that replaces them, so only disclosing terms are joined to the texts.
     """
     columns = docs.columns
     text_at, chars_at = columns.index("text"), columns.index("n_chars")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *row, base, terms = batch.columns
-            base = base.to_pylist()
-            texts = [sanitised(t, _parsed(b, x)) if b else t
-                     for t, b, x in zip(row[text_at].to_pylist(), base, terms.to_pylist())]
-            chars = [len(t) if b else n for t, b, n in zip(texts, base, row[chars_at].to_pylist())]
+            *row, terms = batch.columns
+            texts, chars = row[text_at].to_pylist(), row[chars_at].to_pylist()
+            for i, near in enumerate(terms.to_pylist()):
+                spans = value_spans(texts[i])
+                if spans:
+                    spans = in_order(spans + _parsed("", near), KINDS)
+                    texts[i] = sanitised(texts[i], spans)
+                    chars[i] = len(texts[i])
             row[text_at], row[chars_at] = pa.array(texts, pa.string()), pa.array(chars, pa.int64())
             yield pa.RecordBatch.from_arrays(row, names=columns)
 
-    found = stored(personal_data(docs).filter("base != ''").select("row_hash", "base", "terms")
-                   .dropDuplicates(["row_hash"]), "to-sanitise")
-    rows = docs.select(F.struct("*").alias("row"), _row_hash()).join(found, "row_hash", "left")
-    numbered = rows.select("row.*", "base", "terms").toDF(*(f"c{i}" for i in range(len(columns) + 2)))
+    found = stored(_scan(docs).filter("base != ''"), "personal-data")
+    terms = _telling_spans(docs, found, max_disclosure, min_contexts)
+    rows = docs.select(F.struct("*").alias("row"), _row_hash()).join(terms, "row_hash", "left")
+    numbered = rows.select("row.*", "terms").toDF(*(f"c{i}" for i in range(len(columns) + 1)))
     return numbered.mapInArrow(rewrite, docs.schema)
