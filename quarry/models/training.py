@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame
 
 # Rows per partition for cached training data: enough that per-task
@@ -42,3 +43,9 @@ def fitting_cache(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -
         yield cached
     finally:
         cached.unpersist()
+
+
+def require_settled(model: KMeansModel) -> None:
+    """Fail if k-means ran out of iterations before its assignments stopped changing."""
+    if model.summary.numIter >= model.getMaxIter():
+        raise RuntimeError(f"k-means did not settle within {model.getMaxIter()} iterations")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quarry.functions.cleaning import (decode_codes, field, is_decimal_number, ratio_bucket,
                                        round_to_multiple, row_mean, row_mean_abs, split_fields,
                                        strip)
-from quarry.models.training import cached_for_fitting, fitting_cache
+from quarry.models.training import cached_for_fitting, fitting_cache, require_settled
 from quarry.operators.profile import describe_columns, target_correlations
 from quarry.operators.relational import latest_per_key, numbered_rows, rate_by_group
 from quarry.operators.split import key_fraction, keyed_split_flag
@@ -402,6 +402,7 @@ def segments(feats: DataFrame, k: int = 4, seed: int = 2019) -> DataFrame:
                     predictionCol="cluster")
     with fitting_cache(feats.select("custid", *SEGMENT_FEATURES)) as data:
         model = Pipeline(stages=[assembler, scaler, kmeans]).fit(data)
+        require_settled(model.stages[-1])
     return model.transform(feats).select("custid", F.col("cluster").cast("int"))
 
 

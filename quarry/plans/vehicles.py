@@ -22,7 +22,7 @@ from quarry.functions.cleaning import (field, is_decimal_number, is_whole_number
                                       replace_literal,
                                       split_fields, strip,
                                       whole_or_null)
-from quarry.models.training import fitting_cache
+from quarry.models.training import fitting_cache, require_settled
 from quarry.operators.relational import rounded_mean_by_key
 from quarry.operators.sets import bag_set_operations
 from quarry.session import work_path
@@ -303,6 +303,7 @@ def segment_vehicles(raw: DataFrame, k: int = 3, seed: int = 1) -> DataFrame:
         KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, predictionCol="cluster")])
     with fitting_cache(df) as data:
         model = pipeline.fit(data)
+        require_settled(model.stages[-1])
     scored = model.transform(df)
     z = vector_to_array("features")
     return scored.select("line_id", F.col("cluster").cast("int"),

@@ -248,3 +248,13 @@ def test_jobs_without_oracle_handle_odd_rows(spark, odd_dir, job):
         for name, value in row.asDict().items():
             if isinstance(value, float) and name not in ("prediction",):
                 assert value == value, (name, row)
+
+
+def test_unsettled_clusters_fail(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    from quarry.models.training import require_settled
+    points = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(200))
+    require_settled(KMeans(k=3, seed=1, maxIter=1000, tol=0.0).fit(points))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        require_settled(KMeans(k=3, seed=1, maxIter=1, tol=0.0).fit(points))
