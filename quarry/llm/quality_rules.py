@@ -3,17 +3,18 @@
 Two kinds of rule decide.  The base rules judge a document by itself: its number of words
 and the share of words in repeated three-word windows.  The line rule looks across the
 documents of a host (``source``): lines are normalised and hashed, and a line found in more
-than ``max_documents`` documents of the host is boilerplate and removed.  A run of such
-lines longer than ``max_run_chars`` is a copied passage, not a footer or menu; it is left
-for the duplicate stages, so copies of a good page do not reject each other.  A document
-that loses more than ``max_removed`` of its characters this way is depleted and rejected.
+than ``max_documents`` different documents of the host is boilerplate and removed, be it a
+footer or part of a long licence.  Equal and nearly equal texts count as one document, so
+copies of a good page do not reject each other.  A document that loses more than
+``max_removed`` of its characters this way is depleted and rejected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.near_equal import repeated_texts, text_hash
 from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
@@ -59,7 +60,7 @@ def base_failed(n_words: str, n_repeat_words: str) -> Column:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``host``, ``text`` and the hash and length of each line with letters.
+    """``doc_id``, ``host``, ``text_hash`` and the hash and length of each line with letters.
 
     Case, digits, punctuation and spacing do not tell lines apart.
     """
@@ -68,36 +69,39 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         F.char_length(x).alias("chars")))
     hashed = F.transform(F.filter(letters, lambda x: x["letters"] != ""), lambda x: F.struct(
         F.xxhash64(x["letters"]).alias("hash"), x["chars"].alias("chars")))
-    return docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), hashed.alias("lines"))
+    return docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), text_hash(),
+                       hashed.alias("lines"))
 
 
-def boilerplate_lines(docs: DataFrame, max_documents: int, max_run_chars: int) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, max_documents: int) -> DataFrame:
     """``doc_id``, ``line`` (number among the lines with letters), ``chars`` and ``hash`` of
-    every line to remove.  Repeated rows count as documents of their own; their lines are
-    returned once."""
+    every line to remove.  The lines of repeated rows are returned once."""
     lines = _hashed_lines(docs)
     once = F.array_distinct(F.transform("lines", lambda x: x["hash"]))
     common = stored(lines.select("host", F.explode_outer(once).alias("hash"))
                     .groupBy("host", "hash").count()
                     .filter((F.col("count") > max_documents) & F.col("hash").isNotNull())
                     .select("host", "hash"), "common-lines")
-    each = (lines.select("doc_id", "host", F.posexplode_outer("lines").alias("line", "x"))
-            .select("doc_id", "host", "line", "x.hash", "x.chars"))
-    frequent = each.join(common, ["host", "hash"], "left_semi").distinct()
-    in_order = Window.partitionBy("doc_id").orderBy("line")
-    run = Window.partitionBy("doc_id", "run")
-    return (frequent.withColumn("run", F.col("line") - F.row_number().over(in_order))
-            .withColumn("run_chars", F.sum("chars").over(run))
-            .filter(F.col("run_chars") <= max_run_chars).select("doc_id", "line", "chars", "hash"))
-
-
-def judge_documents(docs: DataFrame, max_documents: int = 10, max_run_chars: int = 300,
-                    max_removed: float = 0.5) -> DataFrame:
+    each = (lines.select("doc_id", "host", "text_hash", F.posexplode_outer("lines").alias("line", "x"))
+            .select("doc_id", "host", "text_hash", "line", "x.hash", "x.chars"))
+    frequent = stored(each.join(common, ["host", "hash"], "left_semi"), "frequent-lines")
+    # Only lines in many rows can be in many different texts, so the others are not counted again.
+    texts = frequent.select("host", "hash", "text_hash").distinct().join(
+        repeated_texts(docs), "text_hash", "left")
+    boilerplate = stored(
+        texts.groupBy("host", "hash")
+        .agg(F.count_distinct(F.coalesce("first_hash", "text_hash")).alias("n_texts"))
+        .filter(F.col("n_texts") > max_documents).select("host", "hash"), "boilerplate-lines")
+    return (frequent.join(boilerplate, ["host", "hash"], "left_semi")
+            .select("doc_id", "line", "chars", "hash").distinct())
+
+
+def judge_documents(docs: DataFrame, max_documents: int = 10, max_removed: float = 0.5) -> DataFrame:
     """The measures of every row, ``removed_chars`` and the verdict ``kept``.
 
     Rows without ``doc_id`` are judged by the base rules alone.  Empty tables give none.
     """
-    return _judged(docs, boilerplate_lines(docs, max_documents, max_run_chars), max_removed)
+    return _judged(docs, boilerplate_lines(docs, max_documents), max_removed)
 
 
 def _judged(docs: DataFrame, boilerplate: DataFrame, max_removed: float) -> DataFrame:
@@ -116,8 +120,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str,
-                        max_documents: int = 10, max_run_chars: int = 300,
-                        max_removed: float = 0.5) -> DataFrame:
+                        max_documents: int = 10, max_removed: float = 0.5) -> DataFrame:
     """Corpus pipeline stage: rejected documents go, boilerplate lines leave the others.
 
     ``n_chars`` follows the text.  Rows are told apart by a hash of id, host and text, so one
@@ -125,7 +128,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str,
     """
     row_hash = F.xxhash64("doc_id", "source", "text")
     texts = docs.select(row_hash.alias("doc_id"), "source", "text")
-    boilerplate = stored(boilerplate_lines(texts, max_documents, max_run_chars), "boilerplate")
+    boilerplate = stored(boilerplate_lines(texts, max_documents), "boilerplate")
     gone = stored(_judged(texts, boilerplate, max_removed)
                   .filter("NOT kept").select("doc_id").distinct(), "rejected")
     lines = stored(boilerplate.groupBy("doc_id").agg(F.collect_set("line").alias("drop_lines")),

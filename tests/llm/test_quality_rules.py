@@ -61,6 +61,19 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert text[25].text == texts[25]
 
 
+def test_long_shared_passages_go_and_edited_copies_stay(spark):
+    letters = "abcdefghijklmnopqrst"
+    licence = _prose("licence")
+    texts = [_prose(c) + "\n" + _prose(c + "k") + "\n" + licence for c in letters] + [licence]
+    words = _prose("copied").split(" ")
+    texts += [" ".join([*words[:3 * i], f"edited{c}", *words[3 * i + 1:]]) for i, c in enumerate(letters)]
+    docs = spark.createDataFrame([(i, t, "en", "host", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    out = {r.doc_id: r.text for r in quality_rules.keep_good_documents(spark, docs, "").collect()}
+    want = dict(enumerate(texts))
+    want.pop(20)
+    assert out == want | {i: _prose(c) + "\n" + _prose(c + "k") for i, c in enumerate(letters)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality_rules.judge_documents(docs).count() == 0
