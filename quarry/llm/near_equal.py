@@ -4,6 +4,7 @@ The hashed word pairs of a text fall into 32 ranges, and the smallest hash of ea
 kept.  Texts that keep the same hashes in four neighbouring ranges are near-equal.  An edit
 changes few of the kept hashes, so one of the eight parts that a text is compared by nearly
 always survives it, while texts that merely share a passage seldom agree in a whole part.
+Texts of few words must keep the same hashes in all ranges.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ def _sketches(docs: DataFrame) -> DataFrame:
         "words", lambda w, i: F.xxhash64(w, F.get("words", i + 1)))).alias("pairs"))
     least = pairs.select("text_hash", F.filter("pairs", lambda x, i: ~F.shiftright(x, 59).eqNullSafe(
         F.shiftright(F.get("pairs", i - 1), 59))).alias("least"))
-    return least.select("text_hash", F.array_compact(F.array(*map(_part, range(-4, 4)))).alias("parts"))
+    parts = F.array_compact(F.array(*map(_part, range(-4, 4))))
+    return least.select("text_hash", F.when(F.size("least") < 16, F.array(F.xxhash64("least")))
+                        .otherwise(parts).alias("parts"))
 
 
 def repeated_texts(docs: DataFrame) -> DataFrame:
@@ -44,3 +47,15 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
                    .filter("n > 1").drop("n"), "first-texts")
     return stored(parts.join(first, "part").filter("first_hash < text_hash").groupBy("text_hash")
                   .agg(F.min("first_hash").alias("first_hash")), "repeated-texts")
+
+
+def text_weights(docs: DataFrame) -> DataFrame:
+    """``text_hash`` and ``weight`` of the texts that have equal or near-equal ones: the rows of
+    such a group weigh 1 together.  Any other row weighs 1 by itself."""
+    rows = docs.groupBy(text_hash()).agg(F.count(F.lit(1)).alias("n"))
+    grouped = stored(rows.join(repeated_texts(docs), "text_hash", "left").select(
+        "text_hash", "n", F.coalesce("first_hash", "text_hash").alias("first_hash")), "text-groups")
+    sizes = stored(grouped.groupBy("first_hash").agg(F.sum("n").alias("size")).filter("size > 1"),
+                   "group-sizes")
+    return stored(grouped.join(sizes, "first_hash").select(
+        "text_hash", (1 / F.col("size")).alias("weight")), "text-weights")

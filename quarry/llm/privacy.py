@@ -3,21 +3,23 @@
 Patterns find the data itself: email and network addresses, payment cards and phone numbers.
 Taking only these out can leave a text in which a rare word still points to the person.  How
 much a term reveals is estimated from the corpus: the pointwise mutual information of a
-protected value and a term near it, as a share of the value's own information,
+protected value and a term in the same text, as a share of the value's own information,
 
     log(p(value, term) / (p(value) p(term)))  /  -log p(value)
 
 It is 1 for a term that occurs nowhere without the value, and falls to 0 for a term that is
-as common elsewhere.  Terms that reach ``max_disclosure`` are marked next to the value and
-generalised by the sanitiser.  Counts are over different contexts, so copies of a document
-are no evidence, and a term needs ``min_contexts`` of them with the same value.
+as common elsewhere.  Terms that reach ``max_disclosure`` are marked wherever they stand in a
+text with the value, and generalised by the sanitiser.  All counts are over different texts:
+equal and nearly equal ones weigh as one, so copies are no evidence and hide none.  A term
+needs ``min_texts`` of them with the same value, as every word that occurs in a single text
+would otherwise disclose the values there.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.near_equal import text_hash, text_weights
 from quarry.llm.spans import Span, in_order, marked_places, spans_digest, spans_text
 from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
@@ -39,9 +42,7 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
-# Terms within so many characters of a value count as its context.
-_CONTEXT = 60
-# Bits of the filter that picks possible terms from the corpus before they are counted.
+# Bits of the filters that pick possible texts and terms from the corpus before they are counted.
 _FILTER_BITS = 1 << 23
 # Different terms a task counts before it hands its counts on.
 _HELD_TERMS = 200_000
@@ -94,138 +95,146 @@ def value_spans(text: str | None) -> list[Span]:
     return in_order(found, KINDS)
 
 
-def _near_terms(text: str, spans: list[Span]) -> list[dict]:
-    """The terms around each value, with the hashes of the value and of its context."""
-    out, taken = [], marked_places(text, spans)
-    for kind, start, end in spans:
-        low, high = max(0, start - _CONTEXT), min(len(text), end + _CONTEXT)
-        near = [m for part in ((low, start), (end, high)) for m in _TERM.finditer(text, *part)
-                if (m.start() > low or low == 0) and (m.end() < high or high == len(text))
-                and 1 not in taken[m.start():m.end()]]
-        value = xxhash.xxh64_intdigest(f"{kind}:{text[start:end].lower()}") >> 1
-        context = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in near)) >> 1
-        out += [{"value": value, "context": context, "term": m[0].lower(),
-                 "start": m.start(), "end": m.end()} for m in near]
-    return out
+def _near_terms(text: str, spans: list[Span]) -> list[tuple[str, int, int]]:
+    """The terms beside the values of a text, in lower case, with their places."""
+    taken = marked_places(text, spans)
+    return [(m[0].lower(), *m.span()) for m in _TERM.finditer(text) if 1 not in taken[m.start():m.end()]]
 
 
-_NEAR = "array<struct<value: long, context: long, term: string, start: long, end: long>>"
-_FOUND = f"doc_id long, row_hash long, base string, near {_NEAR}"
+def _values(text: str | None) -> list[int]:
+    """A hash of each different value in a text."""
+    return list({xxhash.xxh64_intdigest(f"{kind}:{text[start:end].lower()}") >> 1
+                 for kind, start, end in value_spans(text)})
 
 
-def _row_hash() -> Column:
-    """Finds a row again, also one without ``doc_id`` or one that shares it with other texts."""
-    return F.xxhash64("doc_id", "text").alias("row_hash")
+def _text_values(docs: DataFrame) -> DataFrame:
+    """``text_hash`` and ``value`` of every row and value."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_values(t.as_py()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))],
+                                             names=["text_hash", "found"])
 
+    return docs.select(text_hash(), "text").mapInArrow(
+        scan, "text_hash long, found array<long>").select("text_hash", F.explode("found").alias("value"))
 
-def _scan(docs: DataFrame) -> DataFrame:
-    near_type = pa.list_(pa.struct([("value", pa.int64()), ("context", pa.int64()),
-                                    ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(2).to_pylist()
-            found = [value_spans(t) for t in texts]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1),
-                pa.array([spans_text(s) for s in found], pa.string()),
-                pa.array([_near_terms(t, s) if s else [] for t, s in zip(texts, found)], near_type)],
-                names=["doc_id", "row_hash", "base", "near"])
+def _filter(keys: DataFrame, slot: Column):
+    """A broadcast bit map of fixed size with the slots of ``keys`` set."""
+    marked = np.zeros(_FILTER_BITS, bool)
+    slots = keys.select(F.pmod(slot, F.lit(_FILTER_BITS)).cast("int").alias("slot")).distinct()
+    marked[slots.toPandas()["slot"].to_numpy(int)] = True
+    return keys.sparkSession.sparkContext.broadcast(np.packbits(marked).tobytes())
+
 
-    return docs.select("doc_id", _row_hash(), "text").mapInArrow(scan, _FOUND)
+def _unpacked(packed) -> bytes:
+    return np.unpackbits(np.frombuffer(packed.value, np.uint8)).tobytes()
 
 
-def _slot(term: str) -> int:
-    return zlib.crc32(term.encode()) % _FILTER_BITS
+def _text_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``text_hash`` and ``term`` of the different terms in ``texts``, and in some others."""
+    packed = _filter(texts, F.col("text_hash"))
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = _unpacked(packed)
+        for batch in batches:
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if wanted[key % _FILTER_BITS] and (text := text.as_py()):
+                    terms = list({t for t, *_ in _near_terms(text, value_spans(text))})
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([key] * len(terms), pa.int64()), pa.array(terms, pa.string())],
+                        names=["text_hash", "term"])
 
-def _term_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many rows of ``docs`` each of ``terms`` occurs.
+    return docs.select(text_hash(), "text").mapInArrow(scan, "text_hash long, term string").distinct()
+
+
+def _term_frequencies(docs: DataFrame, weights: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many different texts of ``docs`` each of ``terms`` occurs.
 
     A bit map of fixed size picks the words that can be among the terms, so the corpus is
     counted in one pass whose shuffle holds little besides the terms themselves.  Tasks add
     up their own counts first, so a common word costs a few rows per task.
     """
-    slots = F.pmod(F.crc32(F.encode("term", "UTF-8")), F.lit(_FILTER_BITS)).cast("int")
-    marked = np.zeros(_FILTER_BITS, bool)
-    marked[terms.select(slots.alias("slot")).distinct().toPandas()["slot"].to_numpy(int)] = True
-    packed = docs.sparkSession.sparkContext.broadcast(np.packbits(marked).tobytes())
+    packed = _filter(terms, F.crc32(F.encode("term", "UTF-8")))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(np.frombuffer(packed.value, np.uint8)).tobytes()
-        counts: Counter[str] = Counter()
+        wanted = _unpacked(packed)
+        counts: defaultdict[str, float] = defaultdict(float)
 
         def counted() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()),
-                                               pa.array(list(counts.values()), pa.int64())],
+                                               pa.array(list(counts.values()), pa.float64())],
                                               names=["term", "n"])
 
         for batch in batches:
-            for text in batch.column(0):
-                words = set(_TERM.findall((text.as_py() or "").lower()))
-                counts.update(w for w in words if wanted[_slot(w)])
+            for text, weight in zip(batch.column(0), batch.column(1).to_pylist()):
+                for word in set(_TERM.findall((text.as_py() or "").lower())):
+                    if wanted[zlib.crc32(word.encode()) % _FILTER_BITS]:
+                        counts[word] += weight
                 if len(counts) > _HELD_TERMS:
                     yield counted()
                     counts.clear()
         yield counted()
 
-    words = docs.select("text").mapInArrow(pick, "term string, n long")
-    return words.groupBy("term").agg(F.sum("n").alias("n_term"))
-
-
-def disclosing_terms(docs: DataFrame, near: DataFrame, max_disclosure: float = 0.8,
-                     min_contexts: int = 3) -> DataFrame:
-    """``value``, ``term`` and ``disclosure`` of the pairs at or above the threshold."""
-    pairs = stored(near.groupBy("value", "term").agg(F.count_distinct("context").alias("n_both"))
-                   .filter(F.col("n_both") >= min_contexts), "value-terms")
-    total = docs.count()
-    values = near.groupBy("value").agg(F.count_distinct("context").alias("n_value"))
-    counted = (pairs.join(stored(_term_frequencies(docs, pairs.select("term")), "terms"), "term")
-               .join(stored(values, "values"), "value"))
-    information = F.log(F.lit(float(total)) / F.col("n_value"))
-    mutual = F.log(F.col("n_both") * float(total)
-                   / (F.col("n_value") * F.greatest("n_term", "n_both")))
-    return (counted.withColumn("disclosure", mutual / information)
-            .filter(F.col("disclosure") >= max_disclosure).select("value", "term", "disclosure"))
-
-
-def personal_data(docs: DataFrame, max_disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
-    """``doc_id``, ``row_hash``, ``base`` (pattern spans) and ``terms`` (an array of spans
-    of disclosing terms) of every row.  Null texts are empty; repeated rows get equal spans.
-    """
-    found = stored(_scan(docs), "personal-data")
-    terms = _telling_spans(docs, found, max_disclosure, min_contexts)
-    return found.drop("near").join(terms, "row_hash", "left")
-
-
-def _telling_spans(docs: DataFrame, found: DataFrame, max_disclosure: float,
-                   min_contexts: int) -> DataFrame:
-    """``row_hash`` and ``terms`` of the rows in which disclosing terms stand by a value."""
-    near = found.select("row_hash", F.explode("near").alias("n")).select("row_hash", "n.*")
-    telling = stored(disclosing_terms(docs, near, max_disclosure, min_contexts), "disclosing")
-    return stored(near.join(telling, ["value", "term"]).groupBy("row_hash").agg(
-        F.collect_set(F.concat_ws(":", F.lit("term"), "start", "end")).alias("terms")), "telling-spans")
-
-
-def _parsed(base: str, terms: list[str] | None) -> list[Span]:
-    parts = [x.split(":") for x in [*base.split(","), *(terms or [])] if x]
-    return in_order([(kind, int(start), int(end)) for kind, start, end in parts], KINDS)
+    words = (docs.select(text_hash(), "text").join(weights, "text_hash", "left")
+             .select("text", F.coalesce("weight", F.lit(1.0)).alias("weight"))
+             .mapInArrow(pick, "term string, n double"))
+    return words.groupBy("term").agg(F.round(F.sum("n"), 6).alias("n_term"))
+
+
+def disclosing_terms(docs: DataFrame, max_disclosure: float = 0.8, min_texts: int = 2) -> DataFrame:
+    """``text_hash`` and the disclosing ``terms`` of every text that has any."""
+    weights = text_weights(docs)
+    weight = F.coalesce("weight", F.lit(1.0))
+    total = (docs.select(text_hash()).join(weights, "text_hash", "left")
+             .agg(F.round(F.sum(weight), 6)).first()[0] or 0.0)
+    # Equal texts add up here, so that each text and value is one row below.
+    held = stored(_text_values(docs).join(weights, "text_hash", "left")
+                  .groupBy("text_hash", "value").agg(F.sum(weight).alias("weight")), "text-values")
+    values = stored(held.groupBy("value").agg(F.round(F.sum("weight"), 6).alias("n_value"))
+                    .filter(F.col("n_value") >= min_texts), "values")
+    held = stored(held.join(values, "value"), "repeated-values")
+    terms = stored(_text_terms(docs, held), "text-terms")
+    counts = stored(_term_frequencies(docs, weights, terms).filter(F.col("n_term") >= min_texts), "terms")
+    # A term in more texts than this falls short even if it is in all texts with the value.
+    most = total * F.pow(F.col("n_value") / total, F.lit(max_disclosure)) * 1.001
+    counted = stored(terms.join(counts, "term"), "counted-terms")
+    both = held.join(counted, "text_hash").filter(F.col("n_term") <= most)
+    information = F.log(F.lit(total) / F.col("n_value"))
+    mutual = F.log(F.col("n_both") * total / (F.col("n_value") * F.greatest("n_term", "n_both")))
+    telling = stored(both.groupBy("value", "term", "n_value", "n_term")
+                     .agg(F.round(F.sum("weight"), 6).alias("n_both"))
+                     .filter((F.col("n_both") >= min_texts) & (mutual >= max_disclosure * information)
+                             & (information > 0)).select("value", "term"), "disclosing")
+    return stored(both.join(telling, ["value", "term"]).groupBy("text_hash")
+                  .agg(F.collect_set("term").alias("terms")), "disclosing-terms")
+
+
+def _all_spans(text: str | None, terms: list[str] | None) -> list[Span]:
+    """Values and every occurrence of the given terms, in order."""
+    spans = value_spans(text)
+    if terms:
+        telling = set(terms)
+        spans = in_order(spans + [("term", start, end) for term, start, end in _near_terms(text, spans)
+                                  if term in telling], KINDS)
+    return spans
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document, with counts and a digest of the pattern spans."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base = [_parsed(b, None) for b in batch.column(1).to_pylist()]
-            spans = [_parsed(b, t) for b, t in zip(*(batch.column(i).to_pylist() for i in (1, 2)))]
+            spans = [_all_spans(x, t) for x, t in zip(*(batch.column(i).to_pylist() for i in (1, 2)))]
+            base = [[s for s in x if s[0] != "term"] for x in spans]
             counts = [pa.array([sum(s[0] == k for s in x) for x in spans], pa.int64()) for k in KINDS]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *counts, pa.array([spans_digest(b) for b in base], pa.string()),
                  pa.array([spans_text(s) for s in spans], pa.string())],
                 names=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
-    found = personal_data(read_table(spark, base_dir, "documents"))
-    return found.select("doc_id", "base", "terms").mapInArrow(
+    docs = read_table(spark, base_dir, "documents")
+    found = docs.select("doc_id", "text", text_hash()).join(disclosing_terms(docs), "text_hash", "left")
+    return found.select("doc_id", "text", "terms").mapInArrow(
         digest, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, n_term long, "
                 "base_sha256 string, spans string").select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "n_term")
@@ -242,7 +251,7 @@ def sanitised(text: str, spans: list[Span]) -> str:
 
 
 def sanitise_documents(spark: SparkSession, docs: DataFrame, base_dir: str,
-                       max_disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
+                       max_disclosure: float = 0.8, min_texts: int = 2) -> DataFrame:
     """Corpus pipeline stage: personal data and disclosing terms give way to their kind.
 
     Every row stays, and texts without personal data stay as they are.  ``n_chars`` follows
@@ -256,17 +265,15 @@ def sanitise_documents(spark: SparkSession, docs: DataFrame, base_dir: str,
         for batch in batches:
             *row, terms = batch.columns
             texts, chars = row[text_at].to_pylist(), row[chars_at].to_pylist()
-            for i, near in enumerate(terms.to_pylist()):
-                spans = value_spans(texts[i])
+            for i, telling in enumerate(terms.to_pylist()):
+                spans = _all_spans(texts[i], telling)
                 if spans:
-                    spans = in_order(spans + _parsed("", near), KINDS)
                     texts[i] = sanitised(texts[i], spans)
                     chars[i] = len(texts[i])
             row[text_at], row[chars_at] = pa.array(texts, pa.string()), pa.array(chars, pa.int64())
             yield pa.RecordBatch.from_arrays(row, names=columns)
 
-    found = stored(_scan(docs).filter("base != ''"), "personal-data")
-    terms = _telling_spans(docs, found, max_disclosure, min_contexts)
-    rows = docs.select(F.struct("*").alias("row"), _row_hash()).join(terms, "row_hash", "left")
+    terms = disclosing_terms(docs, max_disclosure, min_texts)
+    rows = docs.select(F.struct("*").alias("row"), text_hash()).join(terms, "text_hash", "left")
     numbered = rows.select("row.*", "terms").toDF(*(f"c{i}" for i in range(len(columns) + 1)))
     return numbered.mapInArrow(rewrite, docs.schema)

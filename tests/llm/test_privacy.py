@@ -52,6 +52,30 @@ def test_disclosing_terms_and_stage(spark):
     assert privacy.sanitise_documents(spark, docs.limit(0), "").count() == 0
 
 
+def _sanitised(spark, texts):
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    return {r.doc_id: r.text for r in privacy.sanitise_documents(spark, docs, "").collect()}
+
+
+def _filler(i):
+    return " ".join(f"{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}{'abcdefghij'[k % 10]}{'uvwxyz'[k // 10]}"
+                    for k in range(40))
+
+
+def test_terms_far_from_the_value_are_marked_everywhere(spark):
+    texts = [f"Zyxomat {_filler(i)} ann@example.com {_filler(i + 50)} zyxomat" for i in range(2)]
+    got = _sanitised(spark, texts + [_filler(i) for i in range(10, 50)])
+    assert [got[i] for i in range(2)] == [
+        f"[term] {_filler(i)} [email] {_filler(i + 50)} [term]" for i in range(2)]
+
+
+def test_copies_do_not_hide_disclosing_terms(spark):
+    texts = [f"zyxomat {_filler(i)} ann@example.com" for i in range(3)]
+    got = _sanitised(spark, texts + [texts[0]] * 60 + [_filler(i) for i in range(10, 50)])
+    assert all(got[i].startswith("[term] ") and got[i].endswith(" [email]") for i in range(63))
+
+
 def test_digest_covers_pattern_spans():
     text = "a@b.cd"
     assert privacy.spans_digest(privacy.value_spans(text)) == hashlib.sha256(b"email:0:6").hexdigest()
