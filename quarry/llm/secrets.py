@@ -3,14 +3,16 @@
 The patterns catch assignments to telling names, access keys and long hexadecimal strings.
 Beyond them, a string near a telling word is weighed by its novelty: the bytes it adds to a
 zstandard frame that is primed with the text around it and with common identifiers.  Names,
-paths and words repeat what the dictionary holds and add little; random material adds about
-one byte per character and is reported.
+paths and words repeat what the dictionary holds and add little; what adds nearly as much as
+random text of the same length and alphabet is reported.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -53,8 +55,24 @@ value variable vector version view void width window write www xml yaml your-key
 """
 
 
+_ALPHABETS = ("0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz",
+              "0123456789abcdefghijklmnopqrstuvwxyz")
+
+
+def _added(packer: zstandard.ZstdCompressor, raw: bytes) -> int:
+    return len(packer.compress(raw)) - len(packer.compress(b""))
+
+
+@lru_cache(maxsize=4096)
+def _random_size(length: int, alphabet: str) -> int:
+    """Bytes that random text takes: one per character if short, fewer once it is entropy-coded."""
+    raw = "".join(random.Random(length).choices(alphabet, k=length)).encode()
+    return min(length, _added(zstandard.ZstdCompressor(level=19), raw))
+
+
 def novelty(candidate: str, around: str) -> float:
-    """Bytes the candidate adds per byte of its own, given the dictionaries.
+    """Bytes the candidate adds, given the dictionaries, as a share of what random text of its
+    length and alphabet takes.
 
     Case is folded, so that the words of a mixed-case name match wherever they stand.
     """
@@ -65,7 +83,9 @@ def novelty(candidate: str, around: str) -> float:
         min_match=3, strategy=zstandard.STRATEGY_BTULTRA2, search_log=9, window_log=17, chain_log=16,
         hash_log=16, write_content_size=False, write_checksum=False, write_dict_id=False)
     packer = zstandard.ZstdCompressor(dict_data=primer, compression_params=settings)
-    return (len(packer.compress(raw)) - len(packer.compress(b""))) / len(raw)
+    used = set(candidate.lower()) - set("+/_=-")
+    alphabet = next(a for a in _ALPHABETS if used <= set(a))
+    return _added(packer, raw) / _random_size(len(raw), alphabet)
 
 
 def _pattern_spans(text: str, hinted: bool) -> list[Span]:
