@@ -33,6 +33,8 @@ _TELLING = re.compile(r"pass(?:word|wd|phrase)|secret|token|api[_ -]?key|credent
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # How far after a telling word a candidate may start, and how much text primes the frame.
 _REACH, _AROUND = 48, 400
+# Telling words inside a measured string longer than this are chance and not followed up.
+_LONG = 4096
 # Names that occur in code and configuration files everywhere.
 IDENTIFIERS = """
 abstract access account action address admin application array async await base64 boolean buffer
@@ -98,18 +100,18 @@ def _pattern_spans(text: str, hinted: bool) -> list[Span]:
 
 
 def _novel_spans(text: str, known: list[Span], threshold: float) -> list[Span]:
-    found, taken = [], marked_places(text, known)
+    found, taken, done = [], marked_places(text, known), 0
     for word in _TELLING.finditer(text):
-        for m in _CANDIDATE.finditer(text, word.end(), word.end() + _REACH + 4096):
-            start, end = m.span()
-            if start > word.end() + _REACH:
-                break
-            mixed = (bool(re.search("[0-9]", m[0])) + bool(re.search("[a-z]", m[0]))
-                     + bool(re.search("[A-Z]", m[0])))
-            if mixed < 2 or 1 in taken[start:end]:
+        if word.end() < done:
+            continue
+        for near in _CANDIDATE.finditer(text, word.end(), word.end() + _REACH + 16):
+            start, end = _CANDIDATE.match(text, near.start()).span()
+            if 1 in taken[start:end]:
                 continue
+            if end - start > _LONG:
+                done = end
             around = text[max(0, start - _AROUND):start] + text[end:end + _AROUND]
-            if novelty(m[0], around) >= threshold:
+            if novelty(text[start:end], around) >= threshold:
                 found.append(("novel", start, end))
                 taken[start:end] = b"\x01" * (end - start)
     return found
