@@ -74,7 +74,7 @@ def influence_scores(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     while change > tolerance:
         step += 1
         passed = (links.join(scores.select(F.col("node").alias("src"),
-                                           (F.col("score") / F.col("out_links")).alias("share")), "src")
+                                           F.try_divide("score", "out_links").alias("share")), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow")))
         flow = saved(scores.join(passed, "node", "left").fillna(0.0, ["inflow"]), f"round-{step}")
         linked = flow.agg(F.sum("inflow")).first()[0]
