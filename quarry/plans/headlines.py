@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.cleaning import strip
 from quarry.functions.text import NON_WORD, drop_digits, english_stop_words, stop_words_sql_list
 from quarry.operators.profile import null_profile
-from quarry.operators.relational import (distinct_count_with_null, join_per_key, top_n_rows,
+from quarry.operators.relational import (distinct_count_with_null, join_per_key,
                                          top_values)
 from quarry.operators.split import keyed_split
 from quarry.session import work_path
@@ -74,24 +74,9 @@ def headline_category_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_indexer().fit(stories).transform(stories)
 
 
-def headline_term_counts(spark: SparkSession, base_dir: str,
-                         vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
-    """Occurrences of each vocabulary term in each headline.
-
-    Counts are a grouped count over exploded terms.  The vocabulary is every
-    term unless more than ``vocabulary_size`` exist; then only the most
-    frequent ones are kept, and that capped vocabulary (a proven size bound)
-    is what the semi-join broadcasts.  Choosing that vocabulary never
-    funnels the terms through one task (see ``top_n_rows``).
-    """
-    terms = story_terms(spark, base_dir)
-    counts = terms.groupBy("story_id", "term").agg(F.count(F.lit(1)).alias("count"))
-    totals = terms.groupBy("term").agg(F.count(F.lit(1)).alias("total"))
-    vocabulary = top_n_rows(totals, "term", "total", vocabulary_size)
-    if vocabulary is totals:
-        return counts
-    return counts.join(F.broadcast(vocabulary.select("term")), "term", "left_semi").select(
-        "story_id", "term", "count")
+def headline_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of each term in each headline; every term counts, however rare."""
+    return story_terms(spark, base_dir).groupBy("story_id", "term").agg(F.count(F.lit(1)).alias("count"))
 
 
 def term_count_vectors(terms: DataFrame, vocabulary_size: int = VOCABULARY_SIZE):

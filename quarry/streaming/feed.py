@@ -16,20 +16,28 @@ through the file source until the input available at start is exhausted.
 from __future__ import annotations
 
 import os
+from collections import Counter
+from collections.abc import Iterator
+from datetime import timedelta
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.text import space_words
 from quarry.session import work_path
-from quarry.streaming.sinks import (batch_folder_writer, latest_rows, read_batches, run_available,
-                                    summed)
+from quarry.streaming.sinks import (batch_folder_writer, latest_rows, read_batches, require_all_rows,
+                                    run_available, summed)
 
 FEED_SCHEMA = "line_id long, sent_at timestamp, arrived_at timestamp, value string"
 BATCH = "3 seconds"
 SLIDING_SIZE = "6 seconds"
 HOUR = "1 hour"
 ALLOWED_LATENESS = "1 hour"
+# How far the files of a feed may be out of arrival order; totals and windows stay open as long.
+DISORDER = timedelta(hours=12)
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -143,36 +151,64 @@ def feed_batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- running count
 
-def batch_line_counts(stream: DataFrame, out_dir: str, checkpoint: str,
-                      trigger: dict | None = None):
-    """Lines per 3-second batch, kept in checkpointed window state (update mode).
+def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines per batch start within each Arrow batch, so that few rows reach the keyed state."""
+    for batch in batches:
+        counted = pa.table([batch.column(0)], names=["start"]).group_by("start").aggregate([([], "count_all")])
+        yield from pa.table([counted["start"], counted["count_all"]], names=["start", "lines"]).to_batches()
 
-    Files may be read in any order, so no watermark closes a window: every line counts
-    whenever it is read.  The state holds one number per non-empty batch.
-    """
-    counts = (stream.groupBy(F.window("arrived_at", BATCH).alias("w")).count()
-                    .select(F.col("w.start").alias("batch_start"), F.col("count").alias("lines")))
-    return _start(counts.writeStream.outputMode("update")
-                  .foreachBatch(batch_folder_writer(out_dir)), checkpoint, trigger)
+
+_TOTALS = "total long, border long, starts array<long>, lines array<long>"
 
 
-def running_totals(per_batch: DataFrame) -> DataFrame:
-    """Running total of lines over batches in time order.
+def carry_total(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add counts to the totals so far and return the rows that they change.
 
-    The cumulative sum runs over one row per non-empty 3-second batch, whose
-    number grows with the time span covered, not with the number of lines.
+    The state holds the count of each open batch and the total of all before ``border``.  A batch
+    settles once the feed is ``DISORDER`` past it, so the state does not grow with the feed.
     """
-    w = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_batch.select("batch_start", "lines", F.sum("lines").over(w).alias("running_total"))
+    new = pd.concat(parts).groupby("start")["lines"].sum()
+    total, border, starts, lines = state.get if state.exists else (0, -2**63, [], [])
+    if state.exists and new.index.min() < border:
+        raise ValueError(f"the feed holds a line that is more than {DISORDER} out of arrival order")
+    counts = Counter(dict(zip(starts, lines)))
+    counts.update({int(start): int(n) for start, n in new.items()})
+    border, rows, settled = max(border, max(counts) - int(DISORDER.total_seconds())), [], total
+    for start in sorted(counts):
+        total += counts[start]
+        if start >= new.index.min():
+            rows.append((start, counts[start], total))
+        if start < border:
+            settled = total
+    left = [start for start in sorted(counts) if start >= border]
+    state.update((settled, border, left, [counts[start] for start in left]))
+    yield pd.DataFrame(rows, columns=["start", "lines", "running_total"])
+
+
+def running_line_counts(stream: DataFrame, out_dir: str, checkpoint: str,
+                        trigger: dict | None = None):
+    """Lines per 3-second batch and their running total, carried in checkpointed state.
+
+    Files may be read out of arrival order by up to ``DISORDER``: a line that belongs to an
+    earlier batch changes that batch's row and all later totals, which are written again.
+    """
+    starts = stream.select(F.unix_seconds(batch_start()).alias("start"))
+    totals = (starts.mapInArrow(partial_counts, "start long, lines long")
+              .withColumn("feed", F.lit(0)).groupBy("feed")
+              .applyInPandasWithState(carry_total, "start long, lines long, running_total long", _TOTALS,
+                                      "update", GroupStateTimeout.NoTimeout))
+    rows = totals.select(F.timestamp_seconds("start").alias("batch_start"), "lines", "running_total")
+    return _start(rows.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out_dir)),
+                  checkpoint, trigger)
 
 
 def feed_running_count_from(spark: SparkSession, source: str, work: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     out = os.path.join(work, "batches")
-    run_available(batch_line_counts(feed_stream(spark, source, max_files_per_trigger), out,
-                                    os.path.join(work, "checkpoint")))
-    batches = read_batches(spark, out, "batch_start timestamp, lines long")
-    return running_totals(latest_rows(batches, ["batch_start"]))
+    run_available(running_line_counts(feed_stream(spark, source, max_files_per_trigger), out,
+                                      os.path.join(work, "checkpoint")))
+    batches = read_batches(spark, out, "batch_start timestamp, lines long, running_total long")
+    return latest_rows(batches, ["batch_start"]).select("batch_start", "lines", "running_total")
 
 
 def feed_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,8 +221,12 @@ def feed_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sliding_counts(stream: DataFrame, out_dir: str, checkpoint: str,
                    trigger: dict | None = None):
-    """Lines per 6-second window sliding by 3 seconds, in whatever order they are read."""
-    counts = (stream.groupBy(F.window("arrived_at", SLIDING_SIZE, BATCH).alias("w")).count()
+    """Lines per 6-second window sliding by 3 seconds.
+
+    A watermark on arrival time drops windows from the state once the feed is ``DISORDER``
+    past them, which is how far files may be read out of arrival order.
+    """
+    counts = (stream.withWatermark("arrived_at", f"{int(DISORDER.total_seconds())} seconds").groupBy(F.window("arrived_at", SLIDING_SIZE, BATCH).alias("w")).count()
                     .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                             F.col("count").alias("lines")))
     return _start(counts.writeStream.outputMode("update")
@@ -196,8 +236,8 @@ def sliding_counts(stream: DataFrame, out_dir: str, checkpoint: str,
 def feed_sliding_count_from(spark: SparkSession, source: str, work: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     out = os.path.join(work, "batches")
-    run_available(sliding_counts(feed_stream(spark, source, max_files_per_trigger), out,
-                                 os.path.join(work, "checkpoint")))
+    require_all_rows(run_available(sliding_counts(feed_stream(spark, source, max_files_per_trigger), out,
+                                                  os.path.join(work, "checkpoint"))))
     batches = read_batches(spark, out, "window_start timestamp, window_end timestamp, lines long")
     return latest_rows(batches, ["window_start"]).select("window_start", "window_end", "lines")
 

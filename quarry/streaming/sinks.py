@@ -52,6 +52,13 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def require_all_rows(query: StreamingQuery) -> None:
+    """Fail if a finished query left out rows that came too late for its watermark."""
+    dropped = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came after their window had left the state")
+
+
 def summed(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For per-batch partial counts: the total per key over all batches."""
     return batches.groupBy(*keys).agg(F.sum(value).alias(value))

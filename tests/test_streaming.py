@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -21,8 +24,11 @@ def _landing(source_dir: str, parts: int):
 
 
 def _write(folder: str, chunks, start: int):
+    """Files land one second apart, as their order on arrival is that of their times."""
     for i, chunk in enumerate(chunks, start):
-        pq.write_table(chunk, os.path.join(folder, f"part-{i:05d}.parquet"))
+        path = os.path.join(folder, f"part-{i:05d}.parquet")
+        pq.write_table(chunk, path)
+        os.utime(path, (1_700_000_000 + i,) * 2)
 
 
 JOBS = [
@@ -63,6 +69,63 @@ def test_small_files_out_of_arrival_order_lose_no_line(spark, small_dir, job):
     assert_matches_sql(run(spark, landing, work, max_files_per_trigger=1), small_dir, sql)
 
 
+def _made_feed(folder: str, name: str, hours: list[int]):
+    """A file with two made-up lines for each hour, one second apart."""
+    at = [dt.datetime(2026, 3, 1) + dt.timedelta(hours=h, seconds=s) for h in hours for s in (0, 1)]
+    times = pa.array(at, pa.timestamp("us", "UTC"))
+    pq.write_table(pa.table({"line_id": range(len(at)), "sent_at": times, "arrived_at": times,
+                             "value": ["a b"] * len(at)}), os.path.join(folder, f"{name}.parquet"))
+
+
+def test_running_total_comes_from_the_checkpoint_alone(spark, tmp_path):
+    landing, work = tmp_path / "landing", str(tmp_path / "checkpoint")
+    landing.mkdir()
+    totals = []
+    for i, hours in enumerate([range(0, 40), range(39, 60), range(60, 80)]):
+        _made_feed(str(landing), f"part-{i}", list(hours))
+        out = str(tmp_path / f"out-{i}")  # earlier results are out of reach
+        feed.run_available(feed.running_line_counts(feed.feed_stream(spark, str(landing)), out, work))
+        rows = feed.latest_rows(feed.read_batches(
+            spark, out, "batch_start timestamp, lines long, running_total long"), ["batch_start"])
+        totals.append([(r.lines, r.running_total) for r in rows.orderBy("batch_start").collect()])
+    assert totals[0][-1] == (2, 80)
+    assert totals[1][:2] == [(4, 82), (2, 84)]  # the batch at hour 39 got two more lines
+    assert totals[2][-1] == (2, 2 * 81)
+
+
+def test_state_keeps_open_batches_only_and_refuses_settled_ones():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, hour = State(), 3600
+    part = lambda *hours: iter([pd.DataFrame({"start": [h * hour for h in hours], "lines": 1})])
+    for h in range(100):
+        (rows,) = feed.carry_total((0,), part(h), state)
+        assert rows.running_total.tolist() == [h + 1]
+        assert len(state.get[2]) <= 13
+    (rows,) = feed.carry_total((0,), part(95), state)
+    assert rows.running_total.tolist() == [97, 98, 99, 100, 101]
+    with pytest.raises(ValueError, match="out of arrival order"):
+        next(feed.carry_total((0,), part(80), state))
+
+
+def test_old_windows_leave_the_state_and_lost_lines_are_reported(spark, tmp_path):
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    landing.mkdir()
+    for i in range(4):
+        _made_feed(str(landing), f"part-{i}", list(range(30 * i, 30 * i + 30)))
+    query = feed.run_available(feed.sliding_counts(feed.feed_stream(spark, str(landing), 1), f"{work}/batches",
+                                                   f"{work}/checkpoint"))
+    kept = query.lastProgress.stateOperators[0].numRowsTotal
+    assert 0 < kept <= 2 * 13  # of 240 windows
+    _made_feed(str(landing), "part-9", [1])
+    with pytest.raises(RuntimeError, match="left the state"):
+        feed.feed_sliding_count_from(spark, str(landing), work)
+
+
 def test_dropped_late_lines_are_counted(spark, small_dir):
     work = tempfile.mkdtemp(prefix="feed-work-")
     landing = tempfile.mkdtemp(prefix="feed-landing-")
