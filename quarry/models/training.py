@@ -6,39 +6,47 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame
 
-# Rows per partition for cached training data: enough that per-task
-# overhead does not dominate the many small passes an iterative fit makes.
-ROWS_PER_PARTITION = 250_000
+# Bytes per partition of cached training data: enough that per-task overhead does not
+# dominate the many small passes an iterative fit makes.
+PARTITION_BYTES = 16 << 20
 
 
-def cached_for_fitting(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache ``df`` with a partition count sized to its row count.
+def _cached_bytes(cached: DataFrame) -> int:
+    """Size in memory of a cached and counted table."""
+    plan = cached.select("*")._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes())
 
-    Tree, forest and logistic fits scan their input once per level or
-    iteration; on small inputs most of each scan is task start-up.  The
-    count is taken once and the partitions are merged without a shuffle
-    (``coalesce``); large inputs keep their partitioning.
+
+def cached_for_fitting(df: DataFrame, partition_bytes: int = PARTITION_BYTES) -> DataFrame:
+    """Cache ``df`` with a partition count sized to its bytes.
+
+    Tree, forest and logistic fits scan their input once per level or iteration; on small
+    inputs most of each scan is task start-up.  Small partitions are merged without a shuffle
+    (``coalesce``) once their size is known; large inputs keep their partitioning.
     """
-    rows = df.count()
-    wanted = max(1, math.ceil(rows / rows_per_partition))
-    if wanted < df.rdd.getNumPartitions():
-        df = df.coalesce(wanted)
     cached = df.cache()
     cached.count()
-    return cached
+    wanted = max(1, math.ceil(_cached_bytes(cached) / partition_bytes))
+    if wanted >= cached.rdd.getNumPartitions():
+        return cached
+    merged = cached.coalesce(wanted).cache()
+    merged.count()
+    cached.unpersist()
+    return merged
 
 
 @contextmanager
-def fitting_cache(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> Iterator[DataFrame]:
+def fitting_cache(df: DataFrame, partition_bytes: int = PARTITION_BYTES) -> Iterator[DataFrame]:
     """``cached_for_fitting`` for the duration of a ``with`` block, released afterwards.
 
     Scoring after the block reads the source again, so no cache outlives the
     fit it was made for.
     """
-    cached = cached_for_fitting(df, rows_per_partition)
+    cached = cached_for_fitting(df, partition_bytes)
     try:
         yield cached
     finally:
@@ -49,3 +57,9 @@ def require_settled(model: KMeansModel) -> None:
     """Fail if k-means ran out of iterations before its assignments stopped changing."""
     if model.summary.numIter >= model.getMaxIter():
         raise RuntimeError(f"k-means did not settle within {model.getMaxIter()} iterations")
+
+
+def require_converged(model: LogisticRegressionModel) -> None:
+    """Fail if a logistic fit ran out of iterations before its loss stopped falling."""
+    if model.summary.totalIterations >= model.getMaxIter():
+        raise RuntimeError(f"the logistic fit did not converge within {model.getMaxIter()} iterations")

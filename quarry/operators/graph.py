@@ -15,8 +15,21 @@ from pyspark.sql import functions as F
 from quarry.session import work_path
 
 
+def links_in_parts(edges: DataFrame, hub_links: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The links (node, part, next), and the number of ``parts`` of nodes with over ``hub_links``.
+
+    All other nodes have part 0 only.  Links are partitioned by node and part, so those of a
+    hub spread over many tasks.
+    """
+    counts = edges.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > hub_links)
+    counts.select("node", F.ceil(F.col("n") / hub_links).cast("int").alias("parts")).write.parquet(f"{folder}-hubs")
+    hubs = edges.sparkSession.read.schema("node long, parts int").parquet(f"{folder}-hubs")
+    part = F.pmod(F.xxhash64("next"), F.coalesce("parts", F.lit(1))).cast("int")
+    return edges.join(hubs, "node", "left").select("node", part.alias("part"), "next").repartition("node", "part"), hubs
+
+
 def bfs_distances(edges: DataFrame, start: int, src: str = "src", dst: str = "dst",
-                  max_rounds: int | None = None) -> DataFrame:
+                  max_rounds: int | None = None, hub_links: int = 100_000) -> DataFrame:
     """(node, distance) for every node reachable from ``start`` (start at 0).
 
     ``edges`` holds distinct directed edges.  Distances are the fewest edges on
@@ -28,16 +41,18 @@ def bfs_distances(edges: DataFrame, start: int, src: str = "src", dst: str = "ds
     def nodes(path: str = folder) -> DataFrame:
         return (spark.read.schema("node long, distance int").option("basePath", folder).parquet(path))
 
-    # Edges are hash-partitioned by source node once and cached, so each round's
-    # join only moves the frontier (or broadcasts it when it is small).
-    links = edges.select(F.col(src).alias("node"), F.col(dst).alias("next")).repartition("node").cache()
+    # Edges are partitioned once and cached, so each round's join only moves the frontier
+    # (or broadcasts it when it is small).
+    links, hubs = links_in_parts(edges.select(F.col(src).alias("node"), F.col(dst).alias("next")), hub_links, folder)
+    links = links.cache()
     depth, found = 0, f"{folder}/distance=0"
     spark.createDataFrame([(int(start),)], "node long").write.parquet(found)
     try:
         while max_rounds is None or depth < max_rounds:
-            frontier = nodes(found).select("node")
+            parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+            frontier = nodes(found).select("node").join(hubs, "node", "left").select("node", parts)
             depth += 1
-            reached = (frontier.join(links, "node").select(F.col("next").alias("node"))
+            reached = (frontier.join(links, ["node", "part"]).select(F.col("next").alias("node"))
                        .distinct().join(nodes().select("node"), "node", "left_anti"))
             found = f"{folder}/distance={depth}"
             reached.write.parquet(found)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_tokens
-from quarry.models.training import cached_for_fitting
+from quarry.models.training import cached_for_fitting, require_converged
 from quarry.operators.relational import join_per_key
 from quarry.operators.split import key_fraction
 from quarry.session import work_path
@@ -24,6 +24,8 @@ from quarry.sources.tables import read_table
 LABELS = ["toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate"]
 HASH_BUCKETS = 262144
 LABEL_PENALTY = 0.001
+# More than the fits need; reaching them is an error.
+FIT_ITERATIONS = 1000
 
 
 def classify_comments(raw: DataFrame) -> DataFrame:
@@ -115,8 +117,10 @@ def label_scores(comments: DataFrame, labels=LABELS, reg: float = LABEL_PENALTY)
     def fit(label: str):
         lr = LogisticRegression(labelCol=label, regParam=reg, elasticNetParam=0.0,
                                 probabilityCol=f"{label}_prob", rawPredictionCol=f"{label}_raw",
-                                predictionCol=f"{label}_pred", maxIter=100)
-        return lr.fit(train)
+                                predictionCol=f"{label}_pred", maxIter=FIT_ITERATIONS)
+        model = lr.fit(train)
+        require_converged(model)
+        return model
 
     try:
         with ThreadPoolExecutor(max_workers=len(labels)) as pool:

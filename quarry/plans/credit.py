@@ -12,8 +12,10 @@ map-side, so a customer with very many lines is not a hot task.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        RandomForestClassifier)
@@ -32,9 +34,11 @@ from quarry.models.training import cached_for_fitting, fitting_cache, require_se
 from quarry.operators.profile import describe_columns, target_correlations
 from quarry.operators.relational import latest_per_key, numbered_rows, rate_by_group
 from quarry.operators.split import key_fraction, keyed_split_flag
+from quarry.operators.udf import map_rows
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
+Scorer = Callable[[pd.DataFrame], pd.Series]
 NUMERIC_FIELDS = (["limit_bal"] + ["education", "marriage", "age"]
                   + [f"pay_{i}" for i in range(1, 7)]
                   + [f"bill_amt{i}" for i in range(1, 7)]
@@ -191,6 +195,32 @@ def credit_account_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- features
 
+def payment_delay(customers: pd.DataFrame) -> pd.Series:
+    """Mean months of payment delay, early payments counting as none, rounded half to even."""
+    return customers[[f"pay_{i}" for i in range(1, 7)]].clip(lower=0).mean(axis=1, skipna=False).round()
+
+
+def score_customers(parsed: DataFrame, scorer: Scorer = payment_delay) -> DataFrame:
+    """``custid`` and the ``score`` that an analyst's function gives its latest valid line.
+
+    ``scorer`` takes a batch of customers with the columns of the parsed lines and returns one
+    number or null for each, in the same order; any other number of results is an error.
+    """
+    def score(batch: pd.DataFrame) -> pd.DataFrame:
+        found = scorer(batch)
+        if len(found) != len(batch):
+            raise ValueError(f"the scorer returned {len(found)} results for {len(batch)} customers")
+        return pd.DataFrame({"custid": batch["custid"].to_numpy(), "score": pd.Series(list(found), dtype="float64")})
+
+    latest = latest_per_key(parsed, ["custid"], ["line_id"], PARSED_COLUMNS)
+    return map_rows(latest.select(*PARSED_COLUMNS), score, "custid string, score double")
+
+
+def credit_custom_score(spark: SparkSession, base_dir: str, scorer: Scorer = payment_delay) -> DataFrame:
+    """Every credit customer scored by a function that the caller may replace."""
+    return score_customers(parsed_lines(spark, base_dir), scorer)
+
+
 def _sex_number():
     return (F.when(F.col("sex") == "M", F.lit(1.0)).when(F.col("sex") == "F", F.lit(2.0))
             .otherwise(F.col("sex").cast("double")))

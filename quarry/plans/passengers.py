@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import concat_text, strip, decode_codes
 from quarry.models.evaluation import accuracy_and_f1
-from quarry.models.training import fitting_cache
+from quarry.models.training import fitting_cache, require_converged
 from quarry.operators.profile import null_profile
 from quarry.operators.relational import group_count
 from quarry.operators.split import split_frames
@@ -76,9 +76,10 @@ def survival_report(feats: DataFrame, seed: int = 11, train_share: float = 0.8)
     train, test = split_frames(df, "passenger_id", seed, train_share)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=SURVIVAL_FEATURES, outputCol="features"),
-        LogisticRegression(regParam=0.0, fitIntercept=True, maxIter=100)])
+        LogisticRegression(regParam=0.0, fitIntercept=True, maxIter=1000)])
     with fitting_cache(train) as data:
         model = pipeline.fit(data)
+        require_converged(model.stages[-1])
     scored = (model.transform(train).withColumn("split", F.lit("train"))
               .unionByName(model.transform(test).withColumn("split", F.lit("test"))))
     return accuracy_and_f1(scored.select("split", "label", "prediction"), by=("split",))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("source_file"))
 
 
+def numbered_lines(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Every line of text files as a table: ``source_file``, ``line_number`` (from 1) and ``value``.
+
+    Only a line feed ends a line.  Large files are read in pieces by many tasks.  The lines are
+    first written to ``out_dir`` with their piece and their order in it; a piece then starts at
+    the number that follows the lines of the pieces before it.  ``source_file`` is the file's
+    path, or the value of a partition column of that name.
+    """
+    lines = spark.read.option("lineSep", "\n").option("inferSchema", False).text(path)
+    name = "source_file" if "source_file" in lines.columns else "_metadata.file_path"
+    (lines.select(F.col(name).cast("string").alias("source_file"), "value", F.col("_metadata.file_path").alias("file"),
+                  F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("row"))
+     .write.mode("errorifexists").parquet(out_dir))
+    stored = spark.read.parquet(out_dir)
+    pieces = stored.groupBy("file", "piece").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.select("file", "piece", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return stored.join(starts, ["file", "piece"]).select(
+        "source_file", (F.col("row") + F.col("shift") + 1).alias("line_number"), "value")
+
+
 def read_quoted_csv(spark: SparkSession, path: str, schema: str | None = None,
                     blank_text: Sequence[str] = ()) -> DataFrame:
     """CSV with a header whose quoted fields may span lines; NULL text becomes ''.

@@ -258,3 +258,24 @@ def test_unsettled_clusters_fail(spark):
     require_settled(KMeans(k=3, seed=1, maxIter=1000, tol=0.0).fit(points))
     with pytest.raises(RuntimeError, match="did not settle"):
         require_settled(KMeans(k=3, seed=1, maxIter=1, tol=0.0).fit(points))
+
+
+def test_unfinished_logistic_fits_fail(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from quarry.models.training import require_converged
+    points = VectorAssembler(inputCols=["id"], outputCol="features").transform(
+        spark.range(200).withColumn("label", (F.col("id") * 7 % 10 < F.col("id") / 20).cast("double")))
+    require_converged(LogisticRegression(maxIter=1000).fit(points))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        require_converged(LogisticRegression(maxIter=1).fit(points))
+
+
+def test_training_data_is_cached_in_partitions_sized_by_bytes(spark):
+    from quarry.models.training import fitting_cache
+    df = spark.range(0, 40_000, 1, 40).select(F.sha2(F.col("id").cast("string"), 512).alias("text"))  # about 5 MB
+    for size, partitions in ((64 << 20, 1), (1 << 20, range(4, 8)), (1, 40)):
+        with fitting_cache(df, size) as cached:
+            n = cached.rdd.getNumPartitions()
+            assert n == partitions or n in (partitions if isinstance(partitions, range) else ())
+            assert cached.count() == 40_000

@@ -176,3 +176,14 @@ def test_limit_rows_with_and_without_order(spark):
     assert [r["id"] for r in relational.limit_rows(df, 5, ["id"]).collect()] == [0, 1, 2, 3, 4]
     assert relational.limit_rows(df, 5).count() == 5
     assert relational.limit_rows(df, 5000, ["id"]).count() == 1000
+
+
+def test_links_of_a_hub_spread_over_tasks(spark, tmp_path):
+    """A made-up graph: node 0 links to 20,000 others, the last of which starts a chain."""
+    edges = spark.range(1, 20_001).selectExpr("0L AS src", "id AS dst").union(
+        spark.createDataFrame([(20_000, 20_001), (20_001, 20_002), (20_002, 0)], "src long, dst long"))
+    links, _ = graph.links_in_parts(edges.toDF("node", "next"), 500, str(tmp_path / "links"))
+    sizes = [r["count"] for r in links.groupBy("node", "part").count().collect()]
+    assert sum(sizes) == 20_003 and max(sizes) < 700
+    got = {r.node: r.distance for r in graph.bfs_distances(edges, 0, hub_links=500).collect()}
+    assert got == {0: 0, **dict.fromkeys(range(1, 20_001), 1), 20_001: 2, 20_002: 3}

@@ -25,7 +25,7 @@ def _exact_influence(nodes, edges, damping=0.85):
 
 
 @pytest.mark.parametrize("edges", [
-    [(1, 2), (2, 3), (3, 1), (4, 1), (4, 4), (5, 4), (1, 6)], [(i, i + 1) for i in range(1, 30)], []])
+    [(1, 2), (2, 1), (1, 100)], [(1, 2), (2, 3), (3, 1), (4, 1), (4, 4), (5, 4), (1, 6)], [(i, i + 1) for i in range(1, 30)], []])
 def test_influence_solves_the_equations(spark, edges):
     nodes = sorted({v for e in edges for v in e} | {100})
     got = influence_scores(spark.createDataFrame(edges, "src long, dst long"),
@@ -93,3 +93,17 @@ def test_label_quality_tells_a_learnable_label_from_noise(spark):
     assert 0.2 < got["severe_toxic"].auc < 0.8
     assert got["obscene"].auc is None and got["threat"].auc is None
     assert got["threat"].positives == got["threat"].comments == 120
+
+
+def test_customers_are_scored_by_any_function(spark, small_dir):
+    parsed = credit.parsed_lines(spark, small_dir)
+    latest = {}
+    for r in parsed.collect():
+        if r.custid not in latest or r.line_id > latest[r.custid].line_id:
+            latest[r.custid] = r
+    score = lambda *f: {r.custid: r.score for r in credit.score_customers(parsed, *f).collect()}
+    assert score() == {k: float(round(sum(max(r[f"pay_{i}"], 0) for i in range(1, 7)) / 6)) for k, r in latest.items()}
+    assert score(lambda rows: rows["limit_bal"]) == {k: r.limit_bal for k, r in latest.items()}
+    assert set(score(lambda rows: [None] * len(rows)).values()) == {None}
+    with pytest.raises(Exception, match="results for"):
+        score(lambda rows: rows["limit_bal"][1:])

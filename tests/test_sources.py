@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.udf import flat_map_rows, map_rows
 from quarry.plans import vehicles
-from quarry.sources.files import parse_delimited, read_lines, read_quoted_csv, write_lines
+from quarry.sources.files import numbered_lines, parse_delimited, read_lines, read_quoted_csv, write_lines
 from quarry.sources.tables import read_table
 
 
@@ -73,3 +73,22 @@ def test_csv_round_trip_with_header_and_inferred_types(spark, small_dir):
     assert dict(typed.dtypes)["age"] == "int" and dict(typed.dtypes)["balance"] == "double"
     assert sorted(map(tuple, typed.select(*contacts.columns).collect())) == \
         sorted(map(tuple, contacts.collect()))
+
+
+def test_lines_are_numbered_however_files_are_read(spark, tmp_path):
+    """Made-up lines with carriage returns, blanks and very different lengths."""
+    texts = {name: [f"{name} {i}" + "x" * (i * 37 % 900) + "\r" * (i % 3 == 0) if i % 7 else "" for i in range(n)]
+             for name, n in (("a", 3000), ("b", 1), ("c", 40))}
+    for name, lines in texts.items():
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / f"{name}.txt").write_bytes("".join(f"{x}\n" for x in lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("20k", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = numbered_lines(spark, str(tmp_path / "in"), str(tmp_path / f"out-{size}")).collect()
+            for name, lines in texts.items():
+                found = sorted((r.line_number, r.value) for r in got if r.source_file.endswith(f"{name}.txt"))
+                assert found == list(enumerate(lines, 1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
