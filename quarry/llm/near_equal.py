@@ -5,6 +5,10 @@ kept.  Texts that keep the same hashes in four neighbouring ranges are near-equa
 changes few of the kept hashes, so one of the eight parts that a text is compared by nearly
 always survives it, while texts that merely share a passage seldom agree in a whole part.
 Texts of few words must keep the same hashes in all ranges.
+
+Pages made from one template can share most of their words and still be different texts.  What
+tells them from edited copies is a line of their own: one of whose word pairs none of the
+others has any.  An edited line keeps most of its pairs.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.attach import attach_to_few
 from quarry.llm.storage import stored
 
 
@@ -37,6 +42,27 @@ def _sketches(docs: DataFrame) -> DataFrame:
                         .otherwise(parts).alias("parts"))
 
 
+def _line_pairs(text: str = "text") -> Column:
+    """For each line of at least four words the smallest four hashes of its word pairs."""
+    lines = F.transform(F.split(text, "\n", -1), lambda x: F.filter(F.split(x, r"\s+", -1), lambda w: w != ""))
+    hashes = lambda words: F.transform(F.slice(words, 1, F.size(words) - 1), lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+    return F.transform(F.filter(lines, lambda words: F.size(words) > 3),
+                       lambda words: F.slice(F.sort_array(hashes(words)), 1, 4))
+
+
+def _texts_with_own_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``text_hash`` of texts with a line that shares no word pair with the rest of their group."""
+    members = repeated.union(repeated.select("first_hash", "first_hash")).distinct()
+    groups = stored(members.groupBy("text_hash").agg(F.min("first_hash").alias("first_hash")), "text-members")
+    texts = attach_to_few(docs.select(text_hash(), "text"), "text_hash", groups).filter("first_hash IS NOT NULL")
+    pairs = stored(texts.select("text_hash", "first_hash", F.posexplode(_line_pairs()).alias("line", "pairs"))
+                   .select("text_hash", "first_hash", "line", F.explode("pairs").alias("pair")).distinct(), "line-pairs")
+    shared = stored(pairs.groupBy("first_hash", "pair").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
+                    .filter("a < b").select("first_hash", "pair", F.lit(1).alias("shared")), "shared-pairs")
+    return (pairs.join(shared, ["first_hash", "pair"], "left").groupBy("text_hash", "line")
+            .agg(F.max("shared").alias("shared")).filter("shared IS NULL").select("text_hash").distinct())
+
+
 def repeated_texts(docs: DataFrame) -> DataFrame:
     """``text_hash`` of the texts that are near-equal to one with a smaller hash, and the
     smallest such hash as ``first_hash``.  All other texts stand for themselves."""
@@ -45,8 +71,9 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
     first = stored(parts.groupBy("part").agg(F.min("text_hash").alias("first_hash"),
                                              F.count(F.lit(1)).alias("n"))
                    .filter("n > 1").drop("n"), "first-texts")
-    return stored(parts.join(first, "part").filter("first_hash < text_hash").groupBy("text_hash")
-                  .agg(F.min("first_hash").alias("first_hash")), "repeated-texts")
+    alike = stored(parts.join(first, "part").filter("first_hash < text_hash").groupBy("text_hash")
+                   .agg(F.min("first_hash").alias("first_hash")), "alike-texts")
+    return stored(alike.join(_texts_with_own_lines(docs, alike), "text_hash", "left_anti"), "repeated-texts")
 
 
 def text_weights(docs: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.attach import attach_to_few
 from quarry.llm.near_equal import text_hash, text_weights
 from quarry.llm.spans import Span, in_order, marked_places, spans_digest, spans_text
 from quarry.llm.storage import stored
@@ -176,7 +177,7 @@ def _term_frequencies(docs: DataFrame, weights: DataFrame, terms: DataFrame) ->
                     counts.clear()
         yield counted()
 
-    words = (docs.select(text_hash(), "text").join(weights, "text_hash", "left")
+    words = (attach_to_few(docs.select(text_hash(), "text"), "text_hash", weights)
              .select("text", F.coalesce("weight", F.lit(1.0)).alias("weight"))
              .mapInArrow(pick, "term string, n double"))
     return words.groupBy("term").agg(F.round(F.sum("n"), 6).alias("n_term"))
@@ -233,7 +234,7 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
                 names=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
     docs = read_table(spark, base_dir, "documents")
-    found = docs.select("doc_id", "text", text_hash()).join(disclosing_terms(docs), "text_hash", "left")
+    found = attach_to_few(docs.select("doc_id", "text", text_hash()), "text_hash", disclosing_terms(docs))
     return found.select("doc_id", "text", "terms").mapInArrow(
         digest, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, n_term long, "
                 "base_sha256 string, spans string").select(
@@ -274,6 +275,6 @@ def sanitise_documents(spark: SparkSession, docs: DataFrame, base_dir: str,
             yield pa.RecordBatch.from_arrays(row, names=columns)
 
     terms = disclosing_terms(docs, max_disclosure, min_texts)
-    rows = docs.select(F.struct("*").alias("row"), text_hash()).join(terms, "text_hash", "left")
+    rows = attach_to_few(docs.select(F.struct("*").alias("row"), text_hash()), "text_hash", terms)
     numbered = rows.select("row.*", "terms").toDF(*(f"c{i}" for i in range(len(columns) + 1)))
     return numbered.mapInArrow(rewrite, docs.schema)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.attach import attach_to_few
 from quarry.llm.near_equal import repeated_texts, text_hash
 from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
@@ -22,8 +23,8 @@ _SPACE = r"\x20\x09-\x0D"
 _SPACES = " \t\n\x0b\x0c\r"
 
 
-def document_measures(docs: DataFrame) -> DataFrame:
-    """Per row: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
+def document_measures(docs: DataFrame, *keys: str) -> DataFrame:
+    """Per row, after its ``doc_id`` and ``keys``: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words`` and ``base_failed``.  Null texts have no words.
 
     Words in repeated windows are found by sorting the hashed windows of a document, so the
@@ -32,14 +33,14 @@ def document_measures(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     line_with_word = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(f"[^{_SPACE}]"))
     split = docs.select(
-        "doc_id", F.split(F.btrim(text, F.lit(_SPACES)), f"[{_SPACE}]+", -1).alias("words"),
+        "doc_id", *keys, F.split(F.btrim(text, F.lit(_SPACES)), f"[{_SPACE}]+", -1).alias("words"),
         line_with_word.alias("lines"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"))
     n_words = F.when(F.col("words")[0] == "", 0).otherwise(F.size("words")).cast("long")
     windows = F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.struct(
         F.xxhash64(*(F.get("words", i + k) for k in range(3))).alias("hash"), i.alias("at")))
     counted = split.select(
-        "doc_id", "n_symbols", n_words.alias("n_words"),
+        "doc_id", *keys, "n_symbols", n_words.alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size("words") > 3, F.sort_array(windows)).alias("windows"))
@@ -49,7 +50,7 @@ def document_measures(docs: DataFrame) -> DataFrame:
     covered = F.flatten(F.transform(found_twice, lambda w: F.array(*(w["at"] + k for k in range(3)))))
     repeats = F.coalesce(F.size(F.array_distinct(covered)), F.lit(0))
     measured = counted.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "doc_id", *keys, "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.when(F.col("windows").isNull(), 0).otherwise(repeats).cast("long").alias("n_repeat_words"))
     return measured.withColumn("base_failed", base_failed("n_words", "n_repeat_words"))
 
@@ -96,20 +97,35 @@ def boilerplate_lines(docs: DataFrame, max_documents: int) -> DataFrame:
             .select("doc_id", "line", "chars", "hash").distinct())
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Rows told apart by id, host and text, so that neither missing nor repeated ids do harm."""
+    return docs.select("doc_id", F.xxhash64("doc_id", "source", "text").alias("row_hash"), "source", "text")
+
+
 def judge_documents(docs: DataFrame, max_documents: int = 10, max_removed: float = 0.5) -> DataFrame:
     """The measures of every row, ``removed_chars`` and the verdict ``kept``.
 
-    Rows without ``doc_id`` are judged by the base rules alone.  Empty tables give none.
+    Null texts are empty.  Rows that share a ``doc_id`` or have none are judged each by itself,
+    equal rows alike.  Empty tables give none.
     """
-    return _judged(docs, boilerplate_lines(docs, max_documents), max_removed)
+    rows = _keyed(docs)
+    return _judged(rows, _boilerplate(rows, max_documents), max_removed)
+
+
+def _boilerplate(rows: DataFrame, max_documents: int) -> DataFrame:
+    """Per row that loses lines: their numbers and how many characters they hold."""
+    found = boilerplate_lines(rows.select(F.col("row_hash").alias("doc_id"), "source", "text"), max_documents)
+    return stored(found.groupBy(F.col("doc_id").alias("row_hash")).agg(
+        F.collect_set("line").alias("drop_lines"), F.sum("chars").alias("removed_chars")), "boilerplate")
 
 
-def _judged(docs: DataFrame, boilerplate: DataFrame, max_removed: float) -> DataFrame:
-    removed = boilerplate.groupBy("doc_id").agg(F.sum("chars").alias("removed_chars"))
-    sizes = document_measures(docs).join(removed, "doc_id", "left").withColumn(
+def _judged(rows: DataFrame, boilerplate: DataFrame, max_removed: float) -> DataFrame:
+    sizes = document_measures(rows, "row_hash").join(boilerplate.drop("drop_lines"), "row_hash", "left").withColumn(
         "removed_chars", F.coalesce("removed_chars", F.lit(0)))
     depleted = F.col("removed_chars") > max_removed * (F.col("word_chars") + F.col("n_words"))
-    return sizes.withColumn("kept", ~F.col("base_failed") & ~depleted)
+    # One expression over both: a filter on half of it would be pushed down to the raw texts
+    # and split them anew for every word.
+    return sizes.withColumn("kept", ~F.greatest("base_failed", depleted))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,13 +142,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str,
     ``n_chars`` follows the text.  Rows are told apart by a hash of id, host and text, so one
     without ``doc_id`` is judged like any other, and further columns pass through.
     """
-    row_hash = F.xxhash64("doc_id", "source", "text")
-    texts = docs.select(row_hash.alias("doc_id"), "source", "text")
-    boilerplate = stored(boilerplate_lines(texts, max_documents), "boilerplate")
-    gone = stored(_judged(texts, boilerplate, max_removed)
-                  .filter("NOT kept").select("doc_id").distinct(), "rejected")
-    lines = stored(boilerplate.groupBy("doc_id").agg(F.collect_set("line").alias("drop_lines")),
-                   "drop-lines")
+    rows = _keyed(docs)
+    boilerplate = _boilerplate(rows, max_documents)
+    gone = stored(_judged(rows, boilerplate, max_removed).filter("NOT kept")
+                  .select("row_hash", F.lit(True).alias("gone")).distinct(), "rejected")
+    changes = stored(boilerplate.select("row_hash", "drop_lines").join(gone, "row_hash", "full"), "changes")
     has_letters = lambda x: x.rlike(r"\p{L}")
     numbered = F.aggregate(
         F.split("row.text", "\n", -1),
@@ -141,8 +155,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str,
             (s["line"] + has_letters(x).cast("int")).alias("line"),
             F.when(has_letters(x) & F.array_contains("drop_lines", s["line"]), s["kept"])
             .otherwise(F.concat(s["kept"], F.array(x))).alias("kept")))
-    kept = (docs.select(row_hash.alias("doc_id"), F.struct("*").alias("row"))
-            .join(gone, "doc_id", "left_anti").join(lines, "doc_id", "left"))
+    whole = docs.select(F.xxhash64("doc_id", "source", "text").alias("row_hash"), F.struct("*").alias("row"))
+    kept = attach_to_few(whole, "row_hash", changes).filter("gone IS NULL")
     text = F.when(F.col("drop_lines").isNull(), F.col("row.text")).otherwise(
         F.array_join(numbered["kept"], "\n"))
     cleaned = kept.select("drop_lines", "row", text.alias("new_text"))

@@ -4,7 +4,8 @@ The patterns catch assignments to telling names, access keys and long hexadecima
 Beyond them, a string near a telling word is weighed by its novelty: the bytes it adds to a
 zstandard frame that is primed with the text around it and with common identifiers.  Names,
 paths and words repeat what the dictionary holds and add little; what adds nearly as much as
-random text of the same length and alphabet is reported.
+random text of the same length and alphabet is reported, unless its letters follow each other
+as they do in words.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +30,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 
-_TELLING = re.compile(r"pass(?:word|wd|phrase)|secret|token|api[_ -]?key|credential|private[_ -]?key"
-                      r"|auth|signature|bearer", re.ASCII | re.IGNORECASE)
+# Whole words or parts of a name like apiKey, not the beginnings of words like "author".
+_TELLING = re.compile(r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+                      r"(?i:pass(?:word|wd|phrase)|secret|token|api[_ -]?key|credential|private[_ -]?key"
+                      r"|auth(?:entication|orization)?|signature|bearer)s?(?![a-z]|(?<=[A-Z])[A-Z])", re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # How far after a telling word a candidate may start, and how much text primes the frame.
 _REACH, _AROUND = 48, 400
@@ -56,6 +60,18 @@ value variable vector version view void width window write www xml yaml your-key
 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ
 """
 
+# Ordinary words of some languages, for how letters follow each other where a text is short.
+ORDINARY_WORDS = """
+the people thought about their children when they were coming through another house with nothing
+between before because something important information government international understanding
+gesellschaft versicherung schiff fahrt kapitaen witwe recht schutz arbeit zeitung wissenschaft
+freundschaft entwicklung geschwindigkeit zwischen verschiedene menschen strassen bahnhof regierung
+les hommes pensaient que leurs enfants seraient toujours heureux dans cette maison constitution
+gouvernement developpement connaissance quelque chose nouvelle entreprise comprehensible
+los hombres pensaban que sus hijos estarian siempre felices en aquella casa desarrollo gobierno
+conocimiento informacion empresa nueva ciudad universidad trabajo
+"""
+
 
 _ALPHABETS = ("0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz",
               "0123456789abcdefghijklmnopqrstuvwxyz")
@@ -90,6 +106,27 @@ def novelty(candidate: str, around: str) -> float:
     return _added(packer, raw) / _random_size(len(raw), alphabet)
 
 
+def _letter_pairs(text: str) -> np.ndarray:
+    """Neighbouring ASCII letters of a text as numbers, whatever their case."""
+    letters = np.frombuffer(text.lower().encode("ascii", "replace"), np.uint8).astype(np.int64) - ord("a")
+    inside = (letters >= 0) & (letters < 26)
+    return (26 * letters[:-1] + letters[1:])[inside[:-1] & inside[1:]]
+
+
+def reads_like_words(candidate: str, text: str) -> bool:
+    """Whether letters follow each other as in the text and in common names rather than at random.
+
+    True for long words, compounds and titles joined by hyphens.  A string in which fewer than
+    half of the neighbours are both letters cannot be told from random ones this way.
+    """
+    pairs = _letter_pairs(candidate)
+    if 2 * len(pairs) < len(candidate):
+        return False
+    usual = np.bincount(_letter_pairs(f"{IDENTIFIERS} {ORDINARY_WORDS} {text.replace(candidate, ' ')}"), minlength=26 * 26) + 0.3
+    table = usual.reshape(26, 26)
+    return float(np.log2(26 * table / table.sum(axis=1, keepdims=True)).ravel()[pairs].mean()) > 0
+
+
 def _pattern_spans(text: str, hinted: bool) -> list[Span]:
     found = []
     if hinted:
@@ -111,7 +148,7 @@ def _novel_spans(text: str, known: list[Span], threshold: float) -> list[Span]:
             if end - start > _LONG:
                 done = end
             around = text[max(0, start - _AROUND):start] + text[end:end + _AROUND]
-            if novelty(text[start:end], around) >= threshold:
+            if novelty(text[start:end], around) >= threshold and not reads_like_words(text[start:end], text):
                 found.append(("novel", start, end))
                 taken[start:end] = b"\x01" * (end - start)
     return found

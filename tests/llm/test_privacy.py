@@ -79,3 +79,13 @@ def test_copies_do_not_hide_disclosing_terms(spark):
 def test_digest_covers_pattern_spans():
     text = "a@b.cd"
     assert privacy.spans_digest(privacy.value_spans(text)) == hashlib.sha256(b"email:0:6").hexdigest()
+
+
+def test_names_on_pages_of_one_template_are_found(spark):
+    """40 made-up pages that share 200 words; 5 of them name one person beside the address."""
+    template = "\n".join(_filler(90 + i) for i in range(5))
+    own = lambda i: " ".join(_filler(i).split()[:12])
+    texts = [f"{template}\n{own(i)}\n" + ("zyxomat ann@example.com" if i < 5 else "nobody") for i in range(40)]
+    got = _sanitised(spark, texts)
+    assert all(got[i].endswith("\n[term] [email]") for i in range(5))
+    assert all(got[i] == texts[i] for i in range(5, 40))

@@ -78,3 +78,25 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality_rules.judge_documents(docs).count() == 0
     assert quality_rules.keep_good_documents(spark, docs, "").count() == 0
+
+
+def test_pages_of_one_template_are_rejected_whatever_little_they_add(spark):
+    """40 pages of 200 shared and 10 to 50 own words, beside 40 copies of a page with one edit each."""
+    shared, good = (list(_prose(c).replace("\n", " ").split()) * 3 for c in ("shared", "good"))
+    lines = lambda words: "\n".join(" ".join(words[i:i + 20]) for i in range(0, len(words), 20))
+    number = lambda i: "abcdefghijklmnopqrst"[i % 20] + "uv"[i // 20]
+    shared, good = ([f"{w}{'abc'[i // 80]}" for i, w in enumerate(x[:200])] for x in (shared, good))
+    texts = [lines(shared) + "\n" + " ".join(f"own{number(i)}{'abcdefghij' [k % 10]}{'klmno'[k // 10]}"
+                                            for k in range(10 + i)) for i in range(40)]
+    texts += [lines([*good[:5 * i], "edit" + number(i), *good[5 * i + 1:]]) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "en", "host", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    kept = {r.doc_id for r in quality_rules.judge_documents(docs).filter("kept").collect()}
+    assert kept == set(range(40, 80))
+
+
+def test_rows_that_share_an_id_are_judged_each_by_itself(spark):
+    footer = "\n".join(["read all about it in our weekly letter"] * 30)
+    rows = [(i, f"{footer}\n{_prose(c)[:60]}", "en", "host", 9) for i, c in enumerate("abcdefghijklmno")]
+    rows += [(0, _prose("fine"), "en", "host", 9)]
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, SCHEMA)).filter("kept").collect()
+    assert [(r.doc_id, r.removed_chars) for r in found] == [(0, 0)]
