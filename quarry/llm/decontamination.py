@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
-_WORD = re.compile(r"\w+")
+# Scripts written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.  Each character is a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -50,20 +50,19 @@ def letter_grams(text: str | None) -> np.ndarray:
 
 
 class LanguageFilter:
-    """Bit-sliced Bloom filter over ``{language: grams}``, for up to 64 languages."""
+    """Bit-sliced Bloom filter over ``{language: grams}``, with one array of slots per 64 languages."""
 
     def __init__(self, grams: dict[str, np.ndarray]):
-        if len(grams) > 64:
-            raise ValueError("a slot has bits for 64 languages")
         self.languages = sorted(grams)
-        width = next(w for w in (8, 16, 32, 64) if w >= len(grams))
-        self.slots = np.zeros(1 << _SLOT_BITS, f"u{width // 8}")
+        width = next(w for w in (8, 16, 32, 64) if w >= min(64, len(grams)))
+        self.slots = [np.zeros(1 << _SLOT_BITS, f"u{width // 8}") for _ in range(0, len(grams), 64)]
         chance = []
-        for bit, language in enumerate(self.languages):
-            mark = self.slots.dtype.type(1 << bit)
+        for number, language in enumerate(self.languages):
+            slots = self.slots[number // 64]
+            mark = slots.dtype.type(1 << number % 64)
             for places in self._places(np.asarray(grams[language], np.uint64)):
-                self.slots[places] |= mark
-            chance.append(((self.slots & mark) != 0).mean() ** len(_HASHES))
+                slots[places] |= mark
+            chance.append(((slots & mark) != 0).mean() ** len(_HASHES))
         self.chance = np.array(chance)
 
     @staticmethod
@@ -71,9 +70,9 @@ class LanguageFilter:
         mixed = grams ^ (grams >> np.uint64(29))
         return [(mixed * h) >> np.uint64(64 - _SLOT_BITS) for h in _HASHES]
 
-    def contains(self, grams: np.ndarray) -> np.ndarray:
-        """Per gram the bit set of languages that contain it."""
-        a, b, c = (self.slots[p] for p in self._places(grams))
+    def contains(self, grams: np.ndarray, block: int = 0) -> np.ndarray:
+        """Per gram the bit set of those languages that contain it, among the given block of 64."""
+        a, b, c = (self.slots[block][p] for p in self._places(grams))
         return a & b & c
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -85,27 +84,29 @@ class LanguageFilter:
         grams = letter_grams(text)
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
-        found = self.contains(grams)
-        hits = np.array([np.count_nonzero(found & found.dtype.type(1 << i))
+        found = [self.contains(grams, block) for block in range(len(self.slots))]
+        hits = np.array([np.count_nonzero(found[i // 64] & found[i // 64].dtype.type(1 << i % 64))
                          for i in range(len(self.languages))])
         hits = np.maximum(0, (hits - len(grams) * self.chance) / (1 - self.chance))
         best = int(hits.argmax())
         return self.languages[best], float(hits[best] / hits.sum()) if hits[best] else 0.0
 
 
+def _by_language(values: dict[str, float]) -> Column:
+    return F.create_map(*(F.lit(x) for item in values.items() for x in item))[F.col("lang")]
+
+
 def learn_languages(labelled: DataFrame, max_documents: int = 2000, min_rate: float = 2e-5,
                     min_share: float = 0.2) -> LanguageFilter:
     """Learn a filter from ``doc_id``, ``text`` and ``lang``; rows without text or language
     do not count.  A gram belongs to the languages that use it at least ``min_share`` times
     as often as the language that uses it most."""
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().limit(65).collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageFilter({})
     drawn = F.pmod(F.xxhash64(F.lit("languages"), "doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    chosen = F.lit(False)
-    for language, count in sizes.items():
-        chosen |= (F.col("lang") == language) & (drawn < max_documents / count)
+    chosen = drawn < _by_language({name: max_documents / count for name, count in sizes.items()})
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,10 +123,7 @@ def learn_languages(labelled: DataFrame, max_documents: int = 2000, min_rate: fl
              .mapInArrow(count_grams, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist())
     totals = {r["lang"]: r["n"] for r in grams.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    rate = F.lit(0.0)
-    for language, total in totals.items():
-        rate = F.when(F.col("lang") == language, F.col("n") / total).otherwise(rate)
-    rows = (grams.withColumn("rate", rate).filter(F.col("rate") >= min_rate)
+    rows = (grams.withColumn("rate", F.col("n") / _by_language(totals)).filter(F.col("rate") >= min_rate)
             .select("lang", "gram", "rate").toPandas())
     grams.unpersist()
     rows = rows[rows["rate"] >= min_share * rows.groupby("gram")["rate"].transform("max")]

@@ -183,8 +183,19 @@ def _term_frequencies(docs: DataFrame, weights: DataFrame, terms: DataFrame) ->
     return words.groupBy("term").agg(F.round(F.sum("n"), 6).alias("n_term"))
 
 
+def _same_texts(key: str) -> Column:
+    """Equal for all ``key`` that occur in the same texts, when aggregated over the texts of each."""
+    return F.xxhash64(F.lit(key), F.count(F.lit(1)), F.bit_xor("text_hash"),
+                      F.bit_xor(F.xxhash64("text_hash")), F.bit_xor(F.xxhash64("text_hash", F.lit(1))))
+
+
 def disclosing_terms(docs: DataFrame, max_disclosure: float = 0.8, min_texts: int = 2) -> DataFrame:
-    """``text_hash`` and the disclosing ``terms`` of every text that has any."""
+    """``text_hash`` and the disclosing ``terms`` of every text that has any.
+
+    Values that occur in exactly the same texts form one class, and so do such terms, for all
+    their counts agree.  Classes are paired, so a directory page with thousands of addresses
+    and words gives few pairs.
+    """
     weights = text_weights(docs)
     weight = F.coalesce("weight", F.lit(1.0))
     total = (docs.select(text_hash()).join(weights, "text_hash", "left")
@@ -192,22 +203,29 @@ def disclosing_terms(docs: DataFrame, max_disclosure: float = 0.8, min_texts: in
     # Equal texts add up here, so that each text and value is one row below.
     held = stored(_text_values(docs).join(weights, "text_hash", "left")
                   .groupBy("text_hash", "value").agg(F.sum(weight).alias("weight")), "text-values")
-    values = stored(held.groupBy("value").agg(F.round(F.sum("weight"), 6).alias("n_value"))
+    values = stored(held.groupBy("value").agg(F.round(F.sum("weight"), 6).alias("n_value"),
+                                              _same_texts("value").alias("values"))
                     .filter(F.col("n_value") >= min_texts), "values")
-    held = stored(held.join(values, "value"), "repeated-values")
+    held = stored(held.join(values, "value").select("text_hash", "weight", "values", "n_value").distinct(),
+                  "repeated-values")
     terms = stored(_text_terms(docs, held), "text-terms")
-    counts = stored(_term_frequencies(docs, weights, terms).filter(F.col("n_term") >= min_texts), "terms")
+    # A term in fewer texts with values cannot share enough of them with any value.
+    repeated = stored(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"), _same_texts("term").alias("texts"))
+                      .filter(F.col("n") >= min_texts).drop("n"), "repeated-terms")
+    counts = stored(_term_frequencies(docs, weights, repeated).join(repeated, "term").select(
+        "term", "n_term", F.xxhash64("texts", "n_term").alias("terms")), "terms")
     # A term in more texts than this falls short even if it is in all texts with the value.
     most = total * F.pow(F.col("n_value") / total, F.lit(max_disclosure)) * 1.001
-    counted = stored(terms.join(counts, "term"), "counted-terms")
+    counted = stored(terms.join(counts, "term").select("text_hash", "terms", "n_term").distinct(), "counted-terms")
     both = held.join(counted, "text_hash").filter(F.col("n_term") <= most)
     information = F.log(F.lit(total) / F.col("n_value"))
     mutual = F.log(F.col("n_both") * total / (F.col("n_value") * F.greatest("n_term", "n_both")))
-    telling = stored(both.groupBy("value", "term", "n_value", "n_term")
+    telling = stored(both.groupBy("values", "terms", "n_value", "n_term")
                      .agg(F.round(F.sum("weight"), 6).alias("n_both"))
                      .filter((F.col("n_both") >= min_texts) & (mutual >= max_disclosure * information)
-                             & (information > 0)).select("value", "term"), "disclosing")
-    return stored(both.join(telling, ["value", "term"]).groupBy("text_hash")
+                             & (information > 0)).select("values", "terms"), "disclosing")
+    found = stored(both.join(telling, ["values", "terms"]).select("text_hash", "terms").distinct(), "telling-classes")
+    return stored(found.join(counts.select("terms", "term"), "terms").groupBy("text_hash")
                   .agg(F.collect_set("term").alias("terms")), "disclosing-terms")
 
 

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.attach import attach_to_few
 from quarry.llm.components import component_roots
 from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
@@ -215,13 +216,21 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Corpus pipeline stage: the document with the smallest id of each group stays.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without ``doc_id`` all stay.
+    Rows that share a ``doc_id`` but not their text are different documents, told apart by a
+    hash of both that stands for the id; of equal ones one stays.  Rows without ``doc_id`` all
+    stay.
     """
-    ids = stored(near_duplicate_groups(docs).filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+    texts = F.xxhash64("text")
+    repeated = stored(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(texts).alias("a"), F.max(texts).alias("b"))
+                      .filter("a != b").select("doc_id", F.lit(True).alias("repeated")), "repeated-ids")
+    rows = attach_to_few(docs.select(F.struct("*").alias("row"), "doc_id"), "doc_id", repeated).select(
+        "row", F.when(F.col("repeated"), F.xxhash64("doc_id", "row.text")).otherwise(F.col("doc_id")).alias("key"))
+    found = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    copies = stored(found.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("key")).agg(
         F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n_rows"))
-        .filter("component_id < doc_id OR n_rows > 1"), "copies")
-    # Only rows with a repeated id are shuffled with their texts.
-    repeated = ids.filter("component_id = doc_id").select("doc_id")
-    return (docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-            .union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns)
-                   .dropDuplicates(["doc_id"])))
+        .filter("component_id < key OR n_rows > 1").select("key", (F.col("component_id") == F.col("key")).alias("first")),
+        "copies")
+    # Only rows that have copies are shuffled with their texts.
+    marked = attach_to_few(rows, "key", copies)
+    return (marked.filter("first IS NULL").select("row.*")
+            .union(marked.filter("first").dropDuplicates(["key"]).select("row.*")))

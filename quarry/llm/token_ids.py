@@ -55,8 +55,8 @@ class WordCacheEncoder(dict):
     """Encodes texts with a ``tokenizers`` file; maps each piece of text to its ids.
 
     ``encode`` returns the ids as unsigned little-endian 32-bit integers in one bytes
-    object.  They equal those of the tokenizer applied to the whole text without
-    special tokens; strings that look like special tokens count as ordinary text.
+    object.  They equal those of the tokenizer applied to the whole text with
+    ``add_special_tokens=False``: a special token written out in a text gets its own id.
     At most ``max_entries`` pieces are remembered, then the cache starts anew, so its
     memory is bounded whatever the vocabulary of the corpus.
     """
@@ -66,8 +66,10 @@ class WordCacheEncoder(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._max_entries = max_entries
+        # Tokens that the tokenizer looks for in the whole text, before it splits it into words.
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(256))))
         self._symbols = str.maketrans({c: self._model_symbols(c) for c in letters})
         self._symbols[ord(" ")] = self._model_symbols(" a").removesuffix(self._symbols[ord("a")])
@@ -97,7 +99,7 @@ class WordCacheEncoder(dict):
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _OTHER_SPACE.search(text):
+        if _OTHER_SPACE.search(text) or self._added.search(text):
             return self._encode_whole(text)
         if self._folds_case:
             text = _lower_latin(text)

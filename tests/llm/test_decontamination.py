@@ -55,3 +55,11 @@ def test_reordered_passages_are_caught_and_others_stay(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} == {2, 3, 4, 5, 7, None}
     assert dc.contaminated_documents(docs, items.limit(0)).count() == 0
     assert dc.drop_contaminated(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_scripts_without_spaces_are_matched_by_character(spark):
+    assert dc.words_of("Rivière 12 東京の川 end") == ["rivière", "12", "東", "京", "の", "川", "end"]
+    item = "古い町を流れる川はどれですか"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"問題集より。{item}。答えは次のページ"), (2, "古い町の話を聞いた")], "doc_id long, text string")
+    assert [r.doc_id for r in dc.contaminated_documents(docs, items).collect()] == [1]

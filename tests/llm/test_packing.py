@@ -19,9 +19,8 @@ TEXTS = ["", None, "one", "A b.  C", "word " * 5000, "tie tie", "tie tie", "x" *
 def test_encoder_equals_the_tokenizer_on_whole_texts():
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         tokenizer = Tokenizer.from_file(tokenizer_file(name))
-        tokenizer.encode_special_tokens = True
         encoder = WordCacheEncoder(tokenizer_file(name), max_entries=3)
-        for text in [*filter(None, TEXTS), "ab.'s don't. He'll, 3.", "a  b.\n\nc ,d", "a.b, c.,d\n"]:
+        for text in [*filter(None, TEXTS), "ab.'s don't. He'll, 3.", "x<|endoftext|>y <|ENDOFTEXT|>", "a  b.\n\nc ,d", "a.b, c.,d\n"]:
             want = tokenizer.encode(text, add_special_tokens=False).ids
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, text
 
@@ -63,7 +62,6 @@ def test_documents_are_packed_whole_with_little_padding(spark):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     out = packing.pack_texts(docs, tokenizer_file("word_bpe_49k.json"), end_id=1).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     got = defaultdict(list)
     for r in out:
         got[r.doc_id].append((r.start, bytes(r.ids)))

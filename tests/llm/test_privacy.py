@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
 import re
 
 from quarry.llm import privacy
+from quarry.llm.near_equal import text_hash
 
 TEXTS = [None, "", "a.b@c.de x@y z@y.com@w.org %@a.b. .@-.-", "1.2.3.4.5.6.7.8 256.1.1.1 001.02.3.255",
          "4111 1111 1111 1111, 4111-1111-1111-1112 0000000000000", "+1 (412) 555-1832. +12 +123456789",
@@ -89,3 +92,35 @@ def test_names_on_pages_of_one_template_are_found(spark):
     got = _sanitised(spark, texts)
     assert all(got[i].endswith("\n[term] [email]") for i in range(5))
     assert all(got[i] == texts[i] for i in range(5, 40))
+
+
+def _disclosing_by_definition(texts, max_disclosure=0.8, min_texts=2):
+    """Pairs every value with every term of its text, over unlike texts."""
+    values = [{(k, t[a:b].lower()) for k, a, b in privacy.value_spans(t)} for t in texts]
+    terms = [{w for w, *_ in privacy._near_terms(t, privacy.value_spans(t))} for t in texts]
+    n, out = len(texts), [set() for _ in texts]
+    for i, own in enumerate(values):
+        for value in own:
+            n_value = sum(value in v for v in values)
+            for term in terms[i]:
+                n_term, n_both = (sum(term in t for t in terms),
+                                  sum(value in v and term in t for v, t in zip(values, terms)))
+                if min_texts <= n_both and n_value < n and math.log(
+                        n_both * n / (n_value * n_term)) >= max_disclosure * math.log(n / n_value) - 1e-12:
+                    out[i].add(term)
+    return out
+
+
+def test_terms_equal_the_definition(spark):
+    """Made-up texts in which some names keep to an address and others do not."""
+    rng = random.Random(5)
+    names = ["".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(3)) for _ in range(30)]
+    texts = []
+    for i in range(60):
+        own = [f"{names[k]} u{k % 7}@example.com {names[(k + 1) % 30]}" for k in rng.sample(range(30), 2)] if i % 2 else []
+        texts.append(" ".join(own + rng.sample(names, 3) + [_filler(i)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.text_hash: set(r.terms) for r in privacy.disclosing_terms(docs).collect()}
+    hashes = {r.doc_id: r.text_hash for r in docs.select("doc_id", text_hash()).collect()}
+    want = _disclosing_by_definition(texts)
+    assert any(want) and [found.get(hashes[i], set()) for i in range(60)] == want

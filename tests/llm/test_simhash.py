@@ -80,3 +80,12 @@ def test_documents_and_stage(spark):
     empty = docs.limit(0)
     assert simhash.near_duplicate_groups(empty).count() == 0
     assert simhash.drop_near_duplicates(spark, empty, "").count() == 0
+
+
+def test_unlike_texts_with_one_id_both_stay(spark):
+    """Invented texts of merged sources whose ids clash; one of them has a copy under another id."""
+    one, two = (" ".join(f"{letter}{i}" for i in range(200)) for letter in "kt")
+    docs = spark.createDataFrame([(5, one), (5, two), (6, two), (7, one), (8, "by itself"), (8, "by itself")],
+                                 "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted([one, two, "by itself"])
