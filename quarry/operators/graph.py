@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from quarry.session import work_path
 
+# Nodes of a graph whose scores may be broadcast in every round, about 2 MB at most.
+BROADCAST_NODES = 100_000
+
 
 def links_in_parts(edges: DataFrame, hub_links: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """The links (node, part, next), and the number of ``parts`` of nodes with over ``hub_links``.
@@ -63,6 +66,19 @@ def bfs_distances(edges: DataFrame, start: int, src: str = "src", dst: str = "ds
     return nodes()
 
 
+def with_inflow(scores: DataFrame, links: DataFrame, n_nodes: int) -> DataFrame:
+    """``scores`` (node, score, out_links) with the ``inflow`` that each node gets over ``links``.
+
+    A broadcast passes the scores through the Spark driver in every round, so it is left to
+    graphs of few nodes.
+    """
+    near = (lambda df: df) if n_nodes <= BROADCAST_NODES else (lambda df: df.hint("merge"))
+    shares = scores.select(F.col("node").alias("src"), F.try_divide("score", "out_links").alias("share"))
+    passed = (links.join(near(shares), "src")
+              .groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow")))
+    return scores.join(near(passed), "node", "left").fillna(0.0, ["inflow"])
+
+
 def influence_scores(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                      tolerance: float = 1e-5) -> DataFrame:
     """(node, in_links, score): how much weight reaches a node along directed links.
@@ -88,10 +104,7 @@ def influence_scores(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     scores, step, change = graph.withColumn("score", F.lit(1.0 / n)), 0, 1.0
     while change > tolerance:
         step += 1
-        passed = (links.join(scores.select(F.col("node").alias("src"),
-                                           F.try_divide("score", "out_links").alias("share")), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow")))
-        flow = saved(scores.join(passed, "node", "left").fillna(0.0, ["inflow"]), f"round-{step}")
+        flow = saved(with_inflow(scores, links, n), f"round-{step}")
         linked = flow.agg(F.sum("inflow")).first()[0]
         score = F.lit((1 - damping * linked) / n) + damping * F.col("inflow")
         change = flow.agg(F.max(F.abs(score - F.col("score")) / score)).first()[0]

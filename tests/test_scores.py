@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import influence_scores
+from quarry.operators.graph import influence_scores, with_inflow
 from quarry.operators.relational import numbered_rows
 from quarry.plans import comments, credit, headlines, links
 
@@ -107,3 +107,11 @@ def test_customers_are_scored_by_any_function(spark, small_dir):
     assert set(score(lambda rows: [None] * len(rows)).values()) == {None}
     with pytest.raises(Exception, match="results for"):
         score(lambda rows: rows["limit_bal"][1:])
+
+
+def test_influence_rounds_of_many_nodes_broadcast_nothing(spark, capsys):
+    scores = spark.createDataFrame([(1, 0.5, 1), (2, 0.5, 0)], "node long, score double, out_links long")
+    flow = with_inflow(scores, spark.createDataFrame([(1, 2)], "src long, dst long"), 10**6)
+    assert {r.node: r.inflow for r in flow.collect()} == {1: 0.0, 2: 0.5}
+    flow.explain()
+    assert "Broadcast" not in capsys.readouterr().out
