@@ -1,8 +1,10 @@
 """Log-likelihood of whole documents under a recurrent language model learned from the corpus.
 
 Two things are learned from the training documents.  Word counts cover every word of every
-one of them.  A gated recurrent network, fitted on a bounded sample, tells how the text so far
-shifts the chances: it predicts frequent words one by one, and of the others only the group.
+one of them.  A gated recurrent network tells how the text so far shifts the chances: it
+predicts frequent words one by one, and of the others only the group.  It learns from every
+document too: all tasks go on from the same first weights, each with its own documents, and the
+mean of what they learned is kept.
 Within a group a word has its share of the counts, and the group of the rarest words keeps a
 share for words never seen, so the probabilities of all possible next words sum to 1.
 
@@ -13,6 +15,7 @@ single machine.
 
 from __future__ import annotations
 
+import copy
 import pickle
 from collections import Counter
 from collections.abc import Iterator
@@ -32,6 +35,8 @@ END = b""  # stands for the end of a document, which is counted and predicted li
 _HELD_WORDS = 300_000
 # Bytes of text that are scored together.
 _CHUNK_BYTES = 6_000_000
+# Parts in which the weights of all tasks are averaged.
+_WEIGHT_PARTS = 64
 # Longer words are never held in the dictionary, which bounds its size in bytes.
 _LONGEST_HELD = 64
 # Groups of the words that are not predicted by themselves; the last holds those outside the dictionary.
@@ -141,12 +146,48 @@ def _sample(docs: DataFrame, n_docs: int, size: int, longest: int) -> DataFrame:
     return docs.filter(chosen & (F.length(F.coalesce("text", F.lit(""))) <= longest)).select("text")
 
 
+def _chunks(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Positions of neighbouring texts that are short enough to be held as words together."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
+    border = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES)) + 1
+    return (chunk for chunk in np.split(np.arange(len(sizes)), border) if len(chunk))
+
+
+def _learn_from_all(docs: DataFrame, model: DocumentModel) -> None:
+    """Go on training the network with every one of ``docs``, each in the task that reads it."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, n_tokens = copy.deepcopy(shared.value.network), 0
+        for batch in batches:
+            for chunk in _chunks(batch.column(0)):
+                texts = batch.column(0).slice(int(chunk[0]), len(chunk)).to_pylist()
+                symbols = [shared.value.symbol[shared.value.numbers(document_tokens(t))] for t in texts]
+                network.fit(symbols, lanes=256)
+                n_tokens += sum(map(len, symbols))
+        if n_tokens:
+            parts = np.array_split(network.flat(), _WEIGHT_PARTS)
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(_WEIGHT_PARTS), pa.int32()),
+                                              "n_tokens": pa.array([n_tokens] * _WEIGHT_PARTS, pa.int64()),
+                                              "weights": pa.array(parts, pa.list_(pa.float32()))})
+
+    def mean(tasks: pa.Table) -> pa.Table:
+        weights = np.stack(tasks["weights"].to_numpy())
+        found = np.average(weights, axis=0, weights=tasks["n_tokens"].to_numpy()).astype(np.float32)
+        return pa.table({"part": tasks["part"][:1], "weights": pa.array([found], pa.list_(pa.float32()))})
+
+    learned = (docs.select("text").mapInArrow(learn, "part int, n_tokens long, weights array<float>")
+               .groupBy("part").applyInArrow(mean, "part int, weights array<float>").toArrow().sort_by("part"))
+    if len(learned):
+        model.network.set_flat(pc.list_flatten(learned["weights"]).to_numpy())
+
+
 def fit_document_model(docs: DataFrame, counts: DataFrame, held_words: int = 200_000, predicted: int = 2048,
                        sample: int = 3000, longest: int = 100_000) -> DocumentModel:
     """Fit the model on ``docs``, whose word counts are ``counts``.
 
-    The counts cover all documents.  The network learns from about ``sample`` documents of at
-    most ``longest`` characters each, in one task.
+    Counts and network cover all documents.  The network's first weights, from which every task
+    goes on, come from about ``sample`` documents of at most ``longest`` characters each.
     """
     ends = F.when(F.octet_length("word") == 0, F.col("n"))
     n_words, n_tokens, n_docs = counts.agg(F.count(F.lit(1)), *(
@@ -158,11 +199,12 @@ def fit_document_model(docs: DataFrame, counts: DataFrame, held_words: int = 200
         texts = sorted(t or "" for batch in batches for t in batch.column(0).to_pylist())
         np.random.default_rng(1).shuffle(texts)
         model.fit(texts)
-        yield pa.RecordBatch.from_pydict({"weights": [pickle.dumps(model.network.weights)]})
+        yield pa.RecordBatch.from_pydict({"network": [pickle.dumps(model.network)]})
 
-    fitted = _sample(docs, n_docs, sample, longest).repartition(1).mapInArrow(fit, "weights binary").first()
+    fitted = _sample(docs, n_docs, sample, longest).repartition(1).mapInArrow(fit, "network binary").first()
     if fitted:
-        model.network.weights = pickle.loads(fitted[0])
+        model.network = pickle.loads(fitted[0])
+    _learn_from_all(docs, model)
     return model
 
 
@@ -178,15 +220,12 @@ def _scored(docs: DataFrame, model: DocumentModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column(3)), 0).to_numpy().astype(np.int64)
-            border = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES)) + 1
-            for chunk in np.split(np.arange(len(sizes)), border):
-                if len(chunk):
-                    part = batch.slice(int(chunk[0]), len(chunk))
-                    columns = zip(*shared.value.score(part.column(3).to_pylist()))
-                    yield pa.RecordBatch.from_arrays(
-                        [*part.columns[:3], *(pa.array(list(c), k) for c, k in zip(columns, kinds))],
-                        names=["row", "doc_id", "held_out", "n_tokens", "n_known", "log_counts", "score", "outside"])
+            for chunk in _chunks(batch.column(3)):
+                part = batch.slice(int(chunk[0]), len(chunk))
+                columns = zip(*shared.value.score(part.column(3).to_pylist()))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], *(pa.array(list(c), k) for c, k in zip(columns, kinds))],
+                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "log_counts", "score", "outside"])
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
     return numbered.mapInArrow(score, _SCORED)

@@ -85,6 +85,16 @@ class GatedNetwork:
             "members": normal(full, h, MEMBERS), "member_bias": inner.reshape(full, MEMBERS)}
         self.squares: dict[str, np.ndarray] = {}
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_flat(self, row: np.ndarray) -> None:
+        """Take over weights that ``flat`` gave."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        self.weights = {name: part.reshape(w.shape) for (name, w), part in
+                        zip(self.weights.items(), np.split(row, ends[:-1]))}
+
     def _read(self, lanes: Lanes, window: slice, state: np.ndarray, keep: list | None = None):
         """States before each step of a window, and the one after it."""
         h, turn = self.hidden, self.weights["turn"]

@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.language_model import DocumentModel, document_likelihoods, document_tokens, score_documents
+from quarry.llm.language_model import (DocumentModel, document_likelihoods, document_tokens, fit_document_model,
+                                       score_documents, word_counts)
 from quarry.llm.recurrent import GatedNetwork, Lanes
 
 SCHEMA = "doc_id long, text string, held_out boolean, word string, n string, row string"
@@ -116,6 +117,16 @@ def test_counts_equal_plain_ones_and_the_network_adds_to_them(spark):
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)
 
 
+def test_documents_outside_the_first_sample_train_the_network_too(spark):
+    rows = _corpus(6000)
+    docs = spark.createDataFrame([(*r, "x", "y", "z") for r in rows], SCHEMA).repartition(3)
+    model = fit_document_model(docs, word_counts(docs), held_words=60, predicted=40, sample=0)
+    texts = [text for _, text, _ in rows[:500]]
+    learned = sum(log for *_, log, _ in model.score(texts))
+    model.network = GatedNetwork(model.network.counts, model.network.n_single, model.network.hidden)
+    assert learned > 0.98 * sum(log for *_, log, _ in model.score(texts))
+
+
 def test_without_documents_or_without_training(spark):
     assert _scores(spark, []) == []
     only_held_out = _scores(spark, [(1, "a b", True), (2, None, True)])
