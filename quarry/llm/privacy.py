@@ -47,6 +47,9 @@ _TERM = re.compile(r"[^\W\d_]{3,}")
 _FILTER_BITS = 1 << 23
 # Different terms a task counts before it hands its counts on.
 _HELD_TERMS = 200_000
+# Texts, and tasks that read them, in which terms are counted before all texts are.
+_FIRST_TEXTS = 32_000
+_FIRST_TASKS = 4
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -183,6 +186,20 @@ def _term_frequencies(docs: DataFrame, weights: DataFrame, terms: DataFrame) ->
     return words.groupBy("term").agg(F.round(F.sum("n"), 6).alias("n_term"))
 
 
+def _possible_terms(docs: DataFrame, weights: DataFrame, terms: DataFrame, total: float) -> DataFrame:
+    """``terms`` without those that some of the texts already show to be in more than ``most``.
+
+    Most terms are common words, which a bounded number of texts tells.  Every task would hand
+    on a count of each, so they are left out before the corpus is counted.  Counts over some
+    texts never exceed those over all, so no term within its limit is lost.
+    """
+    steps = 1 << 30
+    first = docs.filter(F.pmod(text_hash(), F.lit(steps)) < int(min(1.0, _FIRST_TEXTS / max(total, 1)) * steps))
+    seen = _term_frequencies(first.select("text").repartition(_FIRST_TASKS), weights, terms)
+    common = seen.join(terms, "term").filter(F.col("n_term") > F.col("most")).select("term")
+    return stored(terms.join(common, "term", "left_anti"), "possible-terms")
+
+
 def _same_texts(key: str) -> Column:
     """Equal for all ``key`` that occur in the same texts, when aggregated over the texts of each."""
     return F.xxhash64(F.lit(key), F.count(F.lit(1)), F.bit_xor("text_hash"),
@@ -209,13 +226,16 @@ def disclosing_terms(docs: DataFrame, max_disclosure: float = 0.8, min_texts: in
     held = stored(held.join(values, "value").select("text_hash", "weight", "values", "n_value").distinct(),
                   "repeated-values")
     terms = stored(_text_terms(docs, held), "text-terms")
+    # A term in more texts than this falls short even if it is in all texts with the value.
+    most = total * F.pow(F.col("n_value") / total, F.lit(max_disclosure)) * 1.001
     # A term in fewer texts with values cannot share enough of them with any value.
-    repeated = stored(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"), _same_texts("term").alias("texts"))
+    limits = held.groupBy("text_hash").agg(F.max(most).alias("most"))
+    repeated = stored(terms.join(limits, "text_hash").groupBy("term").agg(
+        F.count(F.lit(1)).alias("n"), _same_texts("term").alias("texts"), F.max("most").alias("most"))
                       .filter(F.col("n") >= min_texts).drop("n"), "repeated-terms")
-    counts = stored(_term_frequencies(docs, weights, repeated).join(repeated, "term").select(
+    possible = _possible_terms(docs, weights, repeated, total)
+    counts = stored(_term_frequencies(docs, weights, possible).join(possible, "term").select(
         "term", "n_term", F.xxhash64("texts", "n_term").alias("terms")), "terms")
-    # A term in more texts than this falls short even if it is in all texts with the value.
-    most = total * F.pow(F.col("n_value") / total, F.lit(max_disclosure)) * 1.001
     counted = stored(terms.join(counts, "term").select("text_hash", "terms", "n_term").distinct(), "counted-terms")
     both = held.join(counted, "text_hash").filter(F.col("n_term") <= most)
     information = F.log(F.lit(total) / F.col("n_value"))

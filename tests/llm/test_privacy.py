@@ -124,3 +124,13 @@ def test_terms_equal_the_definition(spark):
     hashes = {r.doc_id: r.text_hash for r in docs.select("doc_id", text_hash()).collect()}
     want = _disclosing_by_definition(texts)
     assert any(want) and [found.get(hashes[i], set()) for i in range(60)] == want
+
+
+def test_common_words_are_left_out_before_all_texts_are_counted(spark, monkeypatch):
+    """Made-up texts; a few of them tell the common word, and the rare one keeps its chance."""
+    monkeypatch.setattr(privacy, "_FIRST_TEXTS", 60)
+    docs = spark.createDataFrame([(f"common {_filler(i % 90)} {'zyxomat' if i < 3 else 'nobody'} {i}",)
+                                  for i in range(120)], "text string")
+    weights = spark.createDataFrame([], "text_hash long, weight double")
+    terms = spark.createDataFrame([("common", 1, 10.0), ("zyxomat", 2, 10.0)], "term string, texts long, most double")
+    assert [r.term for r in privacy._possible_terms(docs, weights, terms, 120.0).collect()] == ["zyxomat"]
