@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from quarry.sources.tables import read_table
 LABELS = ["toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate"]
 HASH_BUCKETS = 262144
 LABEL_PENALTY = 0.001
+# With more buckets in use, picking them from every comment costs more than it saves.
+FEW_BUCKETS = HASH_BUCKETS // 8
 # More than the fits need; reaching them is an error.
 FIT_ITERATIONS = 1000
 
@@ -94,6 +96,18 @@ def comment_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return term_weights(ingested(spark, base_dir))
 
 
+def _in_use(weights: DataFrame):
+    """A function that leaves only those buckets in ``features`` whose weight differs between comments.
+
+    The others have no part in any model.  Every step of a fit sends the driver a number per
+    bucket, so a small vocabulary needs much less than all of them.
+    """
+    selector = VarianceThresholdSelector(featuresCol="weights", outputCol="features").fit(weights)
+    if 0 < len(selector.selectedFeatures) <= FEW_BUCKETS:
+        return selector.transform
+    return lambda df: df.withColumnRenamed("weights", "features")
+
+
 def label_scores(comments: DataFrame, labels=LABELS, reg: float = LABEL_PENALTY) -> DataFrame:
     """One L2 logistic model per label over hashed TF-IDF fitted on train; score test rows.
 
@@ -107,11 +121,12 @@ def label_scores(comments: DataFrame, labels=LABELS, reg: float = LABEL_PENALTY)
         RegexTokenizer(inputCol="comment_text", outputCol="words", pattern=r"\s", gaps=True,
                        minTokenLength=1, toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_BUCKETS),
-        IDF(inputCol="tf", outputCol="features")])
+        IDF(inputCol="tf", outputCol="weights")])
     train_raw = comments.filter(F.col("set") == "train")
     test_raw = comments.filter(F.col("set") == "test")
     tfidf = featurizer.fit(train_raw)
-    train = cached_for_fitting(tfidf.transform(train_raw)
+    in_use = _in_use(tfidf.transform(train_raw))
+    train = cached_for_fitting(in_use(tfidf.transform(train_raw))
                                .select("features", *[F.col(c).cast("double").alias(c) for c in labels]))
 
     def fit(label: str):
@@ -127,7 +142,7 @@ def label_scores(comments: DataFrame, labels=LABELS, reg: float = LABEL_PENALTY)
             models = list(pool.map(fit, labels))
     finally:
         train.unpersist()
-    scored = tfidf.transform(test_raw).select("comment_id", "features")
+    scored = in_use(tfidf.transform(test_raw)).select("comment_id", "features")
     for model in models:
         scored = model.transform(scored)
     return scored.select("comment_id", *[vector_to_array(F.col(f"{label}_prob"))[1].alias(label)

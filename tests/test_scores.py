@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import influence_scores, with_inflow
@@ -115,3 +116,12 @@ def test_influence_rounds_of_many_nodes_broadcast_nothing(spark, capsys):
     assert {r.node: r.inflow for r in flow.collect()} == {1: 0.0, 2: 0.5}
     flow.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_models_of_comments_hold_only_buckets_in_use(spark):
+    rows = [(Vectors.sparse(9, {1: 2.0, 5: 1.0}),), (Vectors.sparse(9, {1: 2.0, 7: 3.0}),)]
+    weights = spark.createDataFrame(rows, ["weights"])
+    got = [r.features.toArray().tolist() for r in comments._in_use(weights)(weights).collect()]
+    assert got == [[1.0, 0.0], [0.0, 3.0]]
+    alike = weights.limit(1)
+    assert comments._in_use(alike)(alike).first().features == rows[0][0]
