@@ -19,6 +19,7 @@ import copy
 import pickle
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -117,8 +118,7 @@ class DocumentModel:
 
     def numbers(self, tokens: list[bytes]) -> np.ndarray:
         """The dictionary number of each token, the last one for words outside."""
-        other, get = len(self.number), self.number.get
-        return np.fromiter([get(t, other) for t in tokens], np.int32, len(tokens))
+        return np.fromiter(map(self.number.get, tokens, repeat(len(self.number))), np.int32, len(tokens))
 
     def fit(self, texts: list[str | None], tokens: int = 1_500_000) -> None:
         """Train on ``texts``, up to five times over if they have fewer than ``tokens`` tokens."""

@@ -3,7 +3,8 @@
 The output is factored: a softmax over classes, then one over the members of the class.  So a
 symbol costs the square root of the vocabulary instead of all of it.  Sequences are dealt over
 lanes that advance together, and the state is carried from one window of steps to the next, so
-a sequence of any length is read as a whole.
+a sequence of any length is read as a whole.  States and gates are held with lanes as the last
+axis, where numpy adds and multiplies long runs at a time.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ MEMBERS = 64  # members of a full class
 
 
 def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the chosen column per row and, for ``slopes``, its gradient by the logits."""
-    logits -= logits.max(axis=1, keepdims=True)
-    at = logits[np.arange(len(chosen)), chosen]
+    """Log probability of the chosen row per column and, for ``slopes``, the loss's gradient by the logits."""
+    columns = np.arange(len(chosen))
+    logits -= logits.max(axis=0)
+    at = logits[chosen, columns]
     np.exp(logits, out=logits)
-    total = logits.sum(axis=1)
+    total = logits.sum(axis=0)
     if slopes:
-        logits /= -total[:, None]
-        logits[np.arange(len(chosen)), chosen] += 1
+        logits *= 1 / total
+        logits[chosen, columns] -= 1
     return at - np.log(total), logits
 
 
@@ -45,7 +47,7 @@ class Lanes:
             lanes[lane].append(i)
             heapq.heappush(loads, (load + int(lengths[i]), lane))
         steps = max(load for load, _ in loads)
-        out = cls(np.zeros((steps, n), np.int32), np.full((steps, n), -1), np.ones((steps, n, 1), np.float32))
+        out = cls(np.zeros((steps, n), np.int32), np.full((steps, n), -1), np.ones((steps, n), np.float32))
         for lane, members in enumerate(lanes):
             at = 0
             for i in members:
@@ -96,44 +98,58 @@ class GatedNetwork:
                         zip(self.weights.items(), np.split(row, ends[:-1]))}
 
     def _read(self, lanes: Lanes, window: slice, state: np.ndarray, keep: list | None = None):
-        """States before each step of a window, and the one after it."""
-        h, turn = self.hidden, self.weights["turn"]
-        read = self.weights["read"][lanes.symbols[window]]
-        before = np.empty((*read.shape[:2], h), np.float32)
+        """States before each step of a window, and the one after it; ``keep`` takes the gates,
+        the new states and what was recalled for them."""
+        h, turn = self.hidden, self.weights["turn"].T.copy()
+        gates = self.weights["read"][lanes.symbols[window]].transpose(0, 2, 1).copy()
+        # A gate is (1 + tanh(x / 2)) / 2.
+        turn[:2 * h] *= 0.5
+        gates[:, :2 * h] *= 0.5
+        before, state = np.empty((len(gates), h, len(state)), np.float32), state.T
+        turned = np.empty(gates.shape if keep is not None else (1, *gates.shape[1:]), np.float32)
         for step, carries in enumerate(lanes.carries[window]):
             state = np.multiply(state, carries, out=before[step])
-            turned = state @ turn
-            gates = np.tanh(0.5 * (read[step, :, :2 * h] + turned[:, :2 * h]))
-            gates += 1
-            gates *= 0.5
-            held, reset = gates[:, :h], gates[:, h:]
-            new = np.tanh(read[step, :, 2 * h:] + reset * turned[:, 2 * h:])
-            if keep is not None:
-                keep.append((held, reset, new, turned[:, 2 * h:]))
-            state = new + held * (state - new)
-        return before, state
+            recalled = np.matmul(turn, state, out=turned[step % len(turned)])
+            both, new = gates[step, :2 * h], gates[step, 2 * h:]
+            both += recalled[:2 * h]
+            np.tanh(both, out=both)
+            both += 1
+            both *= 0.5
+            new += both[h:] * recalled[2 * h:]
+            np.tanh(new, out=new)
+            state = state - new
+            state *= both[:h]
+            state += new
+        if keep is not None:
+            keep += [gates[:, :h], gates[:, h:2 * h], gates[:, 2 * h:], turned[:, 2 * h:]]
+        return before.transpose(0, 2, 1), state.T
 
     def _outputs(self, states: np.ndarray, symbols: np.ndarray, slopes: dict | None = None) -> np.ndarray:
         """Log probability of each symbol after its state; ``slopes`` takes the gradients of the loss."""
-        w, classes = self.weights, self.of_class[symbols]
-        found, p = _log_softmax_at(states @ w["classes"] + w["class_bias"], classes, slopes is not None)
+        w, order = self.weights, np.argsort(self.of_class[symbols], kind="stable")
+        states, symbols = states[order], symbols[order]
+        classes = self.of_class[symbols]
+        found, p = _log_softmax_at(w["classes"].T @ states.T + w["class_bias"][:, None], classes, slopes is not None)
         if slopes is not None:
-            p *= -1
-            slopes |= {"classes": states.T @ p, "class_bias": p.sum(axis=0), "states": p @ w["classes"].T,
+            back = p.T @ w["classes"].T
+            slopes |= {"classes": (p @ states).T, "class_bias": p.sum(axis=1),
                        "members": np.zeros_like(w["members"]), "member_bias": np.zeros_like(w["member_bias"])}
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(len(w["members"]) + 1))
-        for c, rows in enumerate(np.split(order, ends)[1:-1]):
-            if not len(rows):
+        ends = np.searchsorted(classes, np.arange(len(w["members"]) + 1)).tolist()
+        for c, (start, end) in enumerate(zip(ends, ends[1:])):
+            if start == end:
                 continue
-            near, member = states[rows], symbols[rows] - c * MEMBERS
-            inner, p = _log_softmax_at(near @ w["members"][c] + w["member_bias"][c], member, slopes is not None)
-            found[rows] += inner
+            near, member = states[start:end], symbols[start:end] - c * MEMBERS
+            inner, p = _log_softmax_at(w["members"][c].T @ near.T + w["member_bias"][c][:, None], member, slopes is not None)
+            found[start:end] += inner
             if slopes is not None:
-                p *= -1
-                slopes["members"][c], slopes["member_bias"][c] = near.T @ p, p.sum(axis=0)
-                slopes["states"][rows] += p @ w["members"][c].T
-        return found
+                slopes["members"][c], slopes["member_bias"][c] = (p @ near).T, p.sum(axis=1)
+                back[start:end] += p.T @ w["members"][c].T
+        placed = np.empty_like(found)
+        placed[order] = found
+        if slopes is not None:
+            slopes["states"] = np.empty_like(back)
+            slopes["states"][order] = back
+        return placed
 
     def log_probabilities(self, sequences: list[np.ndarray], lanes: int = 256, places: int = 16_384) -> np.ndarray:
         """Natural log of the probability of each whole sequence, in windows of ``places`` symbols."""
@@ -163,24 +179,29 @@ class GatedNetwork:
         before, state = self._read(dealt, part, state, kept)
         used = dealt.sequence[part] >= 0
         self._outputs(before[used], dealt.symbols[part][used], slopes)
-        out = np.zeros_like(before)
+        out = np.zeros((*used.shape, h), np.float32)
         out[used] = slopes.pop("states")
-        read, turned = np.empty((*before.shape[:2], 3 * h), np.float32), np.empty((*before.shape[:2], 3 * h), np.float32)
-        back = np.zeros_like(state)
-        for step in range(len(kept) - 1, -1, -1):
-            held, reset, new, recalled = kept[step]
-            to_new = back * (1 - held) * (1 - new * new)
-            read[step, :, :h] = back * (before[step] - new) * held * (1 - held)
-            read[step, :, h:2 * h] = to_new * recalled * reset * (1 - reset)
-            read[step, :, 2 * h:] = to_new
-            turned[step] = read[step]
-            turned[step, :, 2 * h:] *= reset
-            back = (back * held + turned[step] @ turn.T + out[step]) * dealt.carries[part][step]
-        slopes["turn"] = before.reshape(-1, h).T @ turned.reshape(-1, 3 * h)
+        out = np.ascontiguousarray(out.transpose(0, 2, 1))
+        back, before = np.zeros(state.T.shape, np.float32), before.transpose(0, 2, 1)
+        held, reset, new, recalled = kept
+        # What reaches each gate and the new state is the error times a factor known beforehand.
+        to_new = (1 - held) * (1 - new * new)
+        factors = np.stack([(1 - held) * (before - new) * held, to_new * recalled * reset * (1 - reset), to_new * reset], 1)
+        turned, errors = np.empty_like(factors), np.empty_like(before)
+        for step in range(len(before) - 1, -1, -1):
+            errors[step] = back
+            np.multiply(back, factors[step], out=turned[step])
+            back = back * held[step]
+            back += turn @ turned[step].reshape(3 * h, -1)
+            back += out[step]
+            back *= dealt.carries[part][step]
+        turned = turned.reshape(len(before), 3 * h, -1)
+        read = np.concatenate([turned[:, :2 * h], errors * to_new], 1)
+        slopes["turn"] = (before @ turned.transpose(0, 2, 1)).sum(axis=0)
         symbols = dealt.symbols[part].ravel()
         order = np.argsort(symbols, kind="stable")
         rows, starts = np.unique(symbols[order], return_index=True)
-        slopes["read"] = rows, np.add.reduceat(read.reshape(-1, 3 * h)[order], starts)
+        slopes["read"] = rows, np.add.reduceat(read.transpose(0, 2, 1).reshape(-1, 3 * h)[order], starts)
         return slopes, state
 
     def _learn(self, slopes: dict) -> None:
