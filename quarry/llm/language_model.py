@@ -19,7 +19,6 @@ import copy
 import pickle
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +33,9 @@ from quarry.sources.tables import read_table
 END = b""  # stands for the end of a document, which is counted and predicted like a word
 # Different words a task counts before it hands its counts on.
 _HELD_WORDS = 300_000
-# Bytes of text that are scored together.
-_CHUNK_BYTES = 6_000_000
+# Bytes of text that are read together.  The network reads many documents side by side, and the
+# longest of few would leave it only a few at a time.
+_CHUNK_BYTES = 20_000_000
 # Parts in which the weights of all tasks are averaged.
 _WEIGHT_PARTS = 64
 # Longer words are never held in the dictionary, which bounds its size in bytes.
@@ -51,22 +51,27 @@ def document_tokens(text: str | None) -> list[bytes]:
     return words
 
 
+def all_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ``document_tokens`` of every text, one after the other, and where those of each text end."""
+    lower = pc.ascii_lower(pc.fill_null(texts, ""))
+    # Nothing follows the last white space, which is what stands for the end.
+    parts = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(lower, "", " ")))
+    return pc.list_flatten(parts).cast(pa.binary()), np.cumsum(pc.list_value_length(parts).to_numpy())
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (as UTF-8) and its number of occurrences ``n``, ends included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
-
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()),
-                                               pa.array(list(held.values()), pa.int64())], names=["word", "n"])
-
+        held = pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
         for batch in batches:
-            for text in batch.column(0):
-                held.update(document_tokens(text.as_py()))
+            for chunk in _chunks(batch.column(0)):
+                words, n = pc.value_counts(all_tokens(batch.column(0).slice(int(chunk[0]), len(chunk)))[0]).flatten()
+                both = pa.concat_tables([held, pa.table({"word": words, "n": n})])
+                held = both.group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
                 if len(held) > _HELD_WORDS:
-                    yield counted()
-                    held.clear()
-        yield counted()
+                    yield from held.to_batches()
+                    held = held.slice(0, 0)
+        yield from held.to_batches()
 
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -99,7 +104,7 @@ class DocumentModel:
     def __init__(self, words: list[bytes], counts: np.ndarray, n_words: int, n_tokens: int, predicted: int):
         """``words`` are the frequent ones with their ``counts``; ``n_words`` and ``n_tokens``
         are the different words and all tokens of the training documents."""
-        self.number = {word: i for i, word in enumerate(words)}
+        self.words = pa.array(words, pa.binary())
         self.n_words, self.n_tokens = n_words, n_tokens
         predicted = min(predicted, len(words))
         rank = np.arange(len(words))
@@ -116,27 +121,43 @@ class DocumentModel:
         totals[-1] = rare[0] + 1
         self.network = GatedNetwork(totals, _GROUPS, hidden=24)
 
-    def numbers(self, tokens: list[bytes]) -> np.ndarray:
+    @property
+    def number(self) -> dict[bytes, int]:
+        """The number of each word of the dictionary."""
+        return {word: i for i, word in enumerate(self.words.to_pylist())}
+
+    def numbers(self, tokens: list[bytes] | pa.Array) -> np.ndarray:
         """The dictionary number of each token, the last one for words outside."""
-        return np.fromiter(map(self.number.get, tokens, repeat(len(self.number))), np.int32, len(tokens))
+        tokens = pa.array(tokens, pa.binary()) if isinstance(tokens, list) else tokens
+        return pc.fill_null(pc.index_in(tokens, value_set=self.words), len(self.words)).to_numpy()
+
+    def symbols(self, texts: pa.Array) -> list[np.ndarray]:
+        """What the network reads of each text."""
+        tokens, ends = all_tokens(texts)
+        return np.split(self.symbol[self.numbers(tokens)], ends[:-1]) if len(texts) else []
 
     def fit(self, texts: list[str | None], tokens: int = 1_500_000) -> None:
         """Train on ``texts``, up to five times over if they have fewer than ``tokens`` tokens."""
-        symbols = [self.symbol[self.numbers(document_tokens(t))] for t in texts]
+        symbols = self.symbols(pa.array(texts, pa.string()))
         for _ in range(min(5, tokens // max(sum(map(len, symbols)), 1)) or 1 if symbols else 0):
             self.network.fit(symbols)
 
-    def score(self, texts: list[str | None]) -> Iterator[tuple]:
+    def score(self, texts: list[str | None] | pa.Array) -> Iterator[tuple]:
         """Per text: tokens, known ones, sum of log10(count + 1), log10 probability, and the words
         outside the dictionary with their occurrences, which are missing from the sums."""
-        tokens = [document_tokens(t) for t in texts]
-        numbers = [self.numbers(t) for t in tokens]
-        logs = self.network.log_probabilities([self.symbol[n] for n in numbers]) / np.log(10)
-        for words, found, log in zip(tokens, numbers, logs.tolist()):
-            outside = np.flatnonzero(found == len(self.number)).tolist()
-            yield (len(words), len(words) - len(outside), float(self.log_counts[found].sum()),
-                   log + float(self.share[found].sum()) - len(outside) * float(np.log10(self.rare_total)),
-                   list(Counter([words[i] for i in outside]).items()))
+        tokens, ends = all_tokens(pa.array(texts, pa.string()) if isinstance(texts, list) else texts)
+        found = self.numbers(tokens)
+        is_outside = found == len(self.words)
+        words = tokens.filter(pa.array(is_outside)).to_pylist()
+        starts = np.append(0, ends[:-1])
+        known, share = (np.add.reduceat(x[found], starts) for x in (self.log_counts, self.share))
+        logs = self.network.log_probabilities(np.split(self.symbol[found], ends[:-1])) / np.log(10) + share
+        n_outside = np.add.reduceat(is_outside, starts, dtype=np.int64)
+        logs -= n_outside * np.log10(self.rare_total)
+        at = 0
+        for n, more, counts, log in zip((ends - starts).tolist(), n_outside.tolist(), known.tolist(), logs.tolist()):
+            yield n, n - more, counts, log, list(Counter(words[at:at + more]).items())
+            at += more
 
 
 def _sample(docs: DataFrame, n_docs: int, size: int, longest: int) -> DataFrame:
@@ -147,10 +168,11 @@ def _sample(docs: DataFrame, n_docs: int, size: int, longest: int) -> DataFrame:
 
 
 def _chunks(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Positions of neighbouring texts that are short enough to be held as words together."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
-    border = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES)) + 1
-    return (chunk for chunk in np.split(np.arange(len(sizes)), border) if len(chunk))
+    """Positions of neighbouring texts, in parts of about equal size that can be held as words."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
+    total = int(ends[-1]) if len(ends) else 0
+    border = np.flatnonzero(np.diff(ends * -(-total // _CHUNK_BYTES) // (total + 1))) + 1
+    return (chunk for chunk in np.split(np.arange(len(ends)), border) if len(chunk))
 
 
 def _learn_from_all(docs: DataFrame, model: DocumentModel) -> None:
@@ -161,8 +183,7 @@ def _learn_from_all(docs: DataFrame, model: DocumentModel) -> None:
         network, n_tokens = copy.deepcopy(shared.value.network), 0
         for batch in batches:
             for chunk in _chunks(batch.column(0)):
-                texts = batch.column(0).slice(int(chunk[0]), len(chunk)).to_pylist()
-                symbols = [shared.value.symbol[shared.value.numbers(document_tokens(t))] for t in texts]
+                symbols = shared.value.symbols(batch.column(0).slice(int(chunk[0]), len(chunk)))
                 network.fit(symbols, lanes=256)
                 n_tokens += sum(map(len, symbols))
         if n_tokens:
@@ -222,7 +243,7 @@ def _scored(docs: DataFrame, model: DocumentModel) -> DataFrame:
         for batch in batches:
             for chunk in _chunks(batch.column(3)):
                 part = batch.slice(int(chunk[0]), len(chunk))
-                columns = zip(*shared.value.score(part.column(3).to_pylist()))
+                columns = zip(*shared.value.score(part.column(3)))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:3], *(pa.array(list(c), k) for c, k in zip(columns, kinds))],
                     names=["row", "doc_id", "held_out", "n_tokens", "n_known", "log_counts", "score", "outside"])

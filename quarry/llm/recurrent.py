@@ -47,7 +47,7 @@ class Lanes:
             lanes[lane].append(i)
             heapq.heappush(loads, (load + int(lengths[i]), lane))
         steps = max(load for load, _ in loads)
-        out = cls(np.zeros((steps, n), np.int32), np.full((steps, n), -1), np.ones((steps, n), np.float32))
+        out = cls(np.zeros((steps, n), np.int32), np.full((steps, n), -1, np.int32), np.ones((steps, n), np.float32))
         for lane, members in enumerate(lanes):
             at = 0
             for i in members:
@@ -76,7 +76,9 @@ class GatedNetwork:
         rng, h, n = np.random.default_rng(1), self.hidden, len(self.counts)
         members = n - self.n_single
         full, symbol = -(-members // MEMBERS), np.arange(n)
-        self.of_class = np.where(symbol < members, symbol // MEMBERS, full + symbol - members)
+        # Of the narrowest type, which numpy sorts fastest.
+        self.of_class = np.where(symbol < members, symbol // MEMBERS, full + symbol - members).astype(
+            np.min_scalar_type(n))
         shares = lambda n: np.log(np.maximum(n, 1e-300)).astype(np.float32)
         inner = shares(np.zeros(full * MEMBERS))
         inner[:members] = shares(self.counts[:members])
@@ -183,25 +185,36 @@ class GatedNetwork:
         out[used] = slopes.pop("states")
         out = np.ascontiguousarray(out.transpose(0, 2, 1))
         back, before = np.zeros(state.T.shape, np.float32), before.transpose(0, 2, 1)
-        held, reset, new, recalled = kept
-        # What reaches each gate and the new state is the error times a factor known beforehand.
-        to_new = (1 - held) * (1 - new * new)
-        factors = np.stack([(1 - held) * (before - new) * held, to_new * recalled * reset * (1 - reset), to_new * reset], 1)
-        turned, errors = np.empty_like(factors), np.empty_like(before)
+        # Errors of the new state, of both gates and of what was recalled, for the lanes of one step at
+        # a time, which stay in the processor's cache.
+        errors, spare = np.empty((len(before), 4 * h, len(state)), np.float32), np.empty_like(back)
+        slopes["turn"] = np.zeros_like(turn)
         for step in range(len(before) - 1, -1, -1):
-            errors[step] = back
-            np.multiply(back, factors[step], out=turned[step])
-            back = back * held[step]
-            back += turn @ turned[step].reshape(3 * h, -1)
+            held, reset, new, recalled = (k[step] for k in kept)
+            of_new, of_held, of_reset, of_recalled = errors[step].reshape(4, h, -1)
+            kept_back = back * held
+            np.subtract(before[step], new, out=of_held)
+            np.subtract(1, held, out=spare)
+            of_held *= kept_back
+            of_held *= spare
+            spare *= back
+            np.multiply(new, new, out=of_new)
+            np.subtract(1, of_new, out=of_new)
+            of_new *= spare
+            np.multiply(of_new, reset, out=of_recalled)
+            np.subtract(1, reset, out=of_reset)
+            of_reset *= of_recalled
+            of_reset *= recalled
+            slopes["turn"] += before[step] @ errors[step, h:].T
+            back = turn @ errors[step, h:]
+            back += kept_back
             back += out[step]
             back *= dealt.carries[part][step]
-        turned = turned.reshape(len(before), 3 * h, -1)
-        read = np.concatenate([turned[:, :2 * h], errors * to_new], 1)
-        slopes["turn"] = (before @ turned.transpose(0, 2, 1)).sum(axis=0)
-        symbols = dealt.symbols[part].ravel()
+        symbols = dealt.symbols[part].ravel().astype(self.of_class.dtype)
         order = np.argsort(symbols, kind="stable")
         rows, starts = np.unique(symbols[order], return_index=True)
-        slopes["read"] = rows, np.add.reduceat(read.transpose(0, 2, 1).reshape(-1, 3 * h)[order], starts)
+        sums = np.add.reduceat(errors[:, :3 * h].transpose(0, 2, 1).reshape(-1, 3 * h)[order], starts)
+        slopes["read"] = rows, np.roll(sums, -h, axis=1)
         return slopes, state
 
     def _learn(self, slopes: dict) -> None:

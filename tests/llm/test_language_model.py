@@ -10,11 +10,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.language_model import (DocumentModel, document_likelihoods, document_tokens, fit_document_model,
-                                       score_documents, word_counts)
+from quarry.llm.language_model import (DocumentModel, _chunks, all_tokens, document_likelihoods, document_tokens,
+                                       fit_document_model, score_documents, word_counts)
 from quarry.llm.recurrent import GatedNetwork, Lanes
 
 SCHEMA = "doc_id long, text string, held_out boolean, word string, n string, row string"
@@ -79,6 +80,20 @@ def test_next_word_probabilities_sum_to_one():
     assert chance("w1 w2 w1 w2 w1 w2") > chance("w1 w1 w1 w2 w2 w2")
 
 
+def test_tokens_of_many_texts_are_those_of_each():
+    texts = [None, "", " ", "A b", "\t\x0bÄb  C\r\n", "x\x1cy\x85z\u2003\x00 Q", "end\x0c"]
+    tokens, ends = all_tokens(pa.array(texts))
+    assert [part.tolist() for part in np.split(np.array(tokens.to_pylist(), object), ends[:-1])] == [
+        document_tokens(t) for t in texts]
+
+
+def test_many_documents_are_read_side_by_side():
+    # Each text has 40,000 bytes; 900 of them are 36 MB.
+    few, many = (list(_chunks(pa.array(["word " * 8000] * n))) for n in (400, 900))
+    assert [len(chunk) for chunk in few] == [400] and [len(chunk) for chunk in many] == [450, 450]
+    assert np.concatenate(many).tolist() == list(range(900)) and not list(_chunks(pa.array([], pa.string())))
+
+
 def _corpus(n=600):
     """Texts in two invented languages with a long tail of words that occur once."""
     rng, rows = random.Random(3), []
