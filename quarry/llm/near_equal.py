@@ -54,24 +54,30 @@ def _texts_with_own_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """``text_hash`` of texts with a line that shares no word pair with the rest of their group."""
     members = repeated.union(repeated.select("first_hash", "first_hash")).distinct()
     groups = stored(members.groupBy("text_hash").agg(F.min("first_hash").alias("first_hash")), "text-members")
-    texts = attach_to_few(docs.select(text_hash(), "text"), "text_hash", groups).filter("first_hash IS NOT NULL")
-    pairs = stored(texts.select("text_hash", "first_hash", F.posexplode(_line_pairs()).alias("line", "pairs"))
-                   .select("text_hash", "first_hash", "line", F.explode("pairs").alias("pair")).distinct(), "line-pairs")
-    shared = stored(pairs.groupBy("first_hash", "pair").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
-                    .filter("a < b").select("first_hash", "pair", F.lit(1).alias("shared")), "shared-pairs")
-    return (pairs.join(shared, ["first_hash", "pair"], "left").groupBy("text_hash", "line")
-            .agg(F.max("shared").alias("shared")).filter("shared IS NULL").select("text_hash").distinct())
+    texts = (attach_to_few(docs.select(text_hash(), "text"), "text_hash", groups,
+                           lambda rows: rows.select("text_hash", _line_pairs().alias("lines")))
+             .filter("first_hash IS NOT NULL").dropDuplicates(["text_hash"]))
+    # A plain posexplode adds a filter on the array, which would work out the pairs again before the shuffle.
+    lines = (texts.select("text_hash", "first_hash", F.posexplode_outer("lines").alias("line", "pairs"))
+             .withColumn("pairs", F.array_distinct("pairs")))
+    # Hashed with the group, so that a pair is only compared within it.
+    pairs = stored(lines.select("text_hash", "line", F.size("pairs").alias("n_pairs"), F.explode("pairs").alias("pair"),
+                                "first_hash").select("text_hash", "line", "n_pairs", F.xxhash64("first_hash", "pair")
+                                                     .alias("pair")), "line-pairs")
+    own = stored(pairs.groupBy("pair").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
+                 .filter("a = b").select("pair", F.lit(1).alias("own")), "own-pairs")
+    return (attach_to_few(pairs, "pair", own).filter("own IS NOT NULL").groupBy("text_hash", "line", "n_pairs")
+            .count().filter("count = n_pairs").select("text_hash").distinct())
 
 
 def repeated_texts(docs: DataFrame) -> DataFrame:
     """``text_hash`` of the texts that are near-equal to one with a smaller hash, and the
     smallest such hash as ``first_hash``.  All other texts stand for themselves."""
-    parts = stored(_sketches(docs).distinct(), "sketches").select(
-        "text_hash", F.explode("parts").alias("part"))
+    parts = stored(_sketches(docs), "sketches").select("text_hash", F.explode("parts").alias("part"))
     first = stored(parts.groupBy("part").agg(F.min("text_hash").alias("first_hash"),
-                                             F.count(F.lit(1)).alias("n"))
-                   .filter("n > 1").drop("n"), "first-texts")
-    alike = stored(parts.join(first, "part").filter("first_hash < text_hash").groupBy("text_hash")
+                                             F.max("text_hash").alias("last_hash"))
+                   .filter("first_hash < last_hash").drop("last_hash"), "first-texts")
+    alike = stored(attach_to_few(parts, "part", first).filter("first_hash < text_hash").groupBy("text_hash")
                    .agg(F.min("first_hash").alias("first_hash")), "alike-texts")
     return stored(alike.join(_texts_with_own_lines(docs, alike), "text_hash", "left_anti"), "repeated-texts")
 

@@ -61,17 +61,18 @@ def base_failed(n_words: str, n_repeat_words: str) -> Column:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``host``, ``text_hash`` and the hash and length of each line with letters.
+    """``doc_id``, ``text_hash`` and the hash and length of each line with letters.
 
-    Case, digits, punctuation and spacing do not tell lines apart.
+    Case, digits, punctuation and spacing do not tell lines apart.  The host is part of the
+    hash, so lines of different hosts differ.
     """
+    host = F.coalesce("source", F.lit(""))
     letters = F.transform(F.split("text", "\n", -1), lambda x: F.struct(
         F.btrim(F.regexp_replace(F.lower(x), r"\P{L}+", " ")).alias("letters"),
         F.char_length(x).alias("chars")))
     hashed = F.transform(F.filter(letters, lambda x: x["letters"] != ""), lambda x: F.struct(
-        F.xxhash64(x["letters"]).alias("hash"), x["chars"].alias("chars")))
-    return docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), text_hash(),
-                       hashed.alias("lines"))
+        F.xxhash64(x["letters"], host).alias("hash"), x["chars"].alias("chars")))
+    return docs.select("doc_id", text_hash(), hashed.alias("lines"))
 
 
 def boilerplate_lines(docs: DataFrame, max_documents: int) -> DataFrame:
@@ -79,21 +80,20 @@ def boilerplate_lines(docs: DataFrame, max_documents: int) -> DataFrame:
     every line to remove.  The lines of repeated rows are returned once."""
     lines = _hashed_lines(docs)
     once = F.array_distinct(F.transform("lines", lambda x: x["hash"]))
-    common = stored(lines.select("host", F.explode_outer(once).alias("hash"))
-                    .groupBy("host", "hash").count()
+    common = stored(lines.select(F.explode_outer(once).alias("hash")).groupBy("hash").count()
                     .filter((F.col("count") > max_documents) & F.col("hash").isNotNull())
-                    .select("host", "hash"), "common-lines")
-    each = (lines.select("doc_id", "host", "text_hash", F.posexplode_outer("lines").alias("line", "x"))
-            .select("doc_id", "host", "text_hash", "line", "x.hash", "x.chars"))
-    frequent = stored(each.join(common, ["host", "hash"], "left_semi"), "frequent-lines")
+                    .select("hash"), "common-lines")
+    each = (lines.select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line", "x"))
+            .select("doc_id", "text_hash", "line", "x.hash", "x.chars"))
+    frequent = stored(each.join(common, "hash", "left_semi"), "frequent-lines")
     # Only lines in many rows can be in many different texts, so the others are not counted again.
-    texts = frequent.select("host", "hash", "text_hash").distinct().join(
+    texts = frequent.select("hash", "text_hash").distinct().join(
         repeated_texts(docs), "text_hash", "left")
     boilerplate = stored(
-        texts.groupBy("host", "hash")
+        texts.groupBy("hash")
         .agg(F.count_distinct(F.coalesce("first_hash", "text_hash")).alias("n_texts"))
-        .filter(F.col("n_texts") > max_documents).select("host", "hash"), "boilerplate-lines")
-    return (frequent.join(boilerplate, ["host", "hash"], "left_semi")
+        .filter(F.col("n_texts") > max_documents).select("hash"), "boilerplate-lines")
+    return (frequent.join(boilerplate, "hash", "left_semi")
             .select("doc_id", "line", "chars", "hash").distinct())
 
 
