@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,11 +44,10 @@ _DIGIT = re.compile("[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
 # Bits of the filters that pick possible texts and terms from the corpus before they are counted.
 _FILTER_BITS = 1 << 23
-# Different terms a task counts before it hands its counts on.
-_HELD_TERMS = 200_000
-# Texts, and tasks that read them, in which terms are counted before all texts are.
+# Texts whose terms a task holds at once.
+_TEXTS_AT_ONCE = 500
+# Texts in which terms are counted before all texts are.
 _FIRST_TEXTS = 32_000
-_FIRST_TASKS = 4
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -155,35 +153,26 @@ def _text_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
 def _term_frequencies(docs: DataFrame, weights: DataFrame, terms: DataFrame) -> DataFrame:
     """In how many different texts of ``docs`` each of ``terms`` occurs.
 
-    A bit map of fixed size picks the words that can be among the terms, so the corpus is
-    counted in one pass whose shuffle holds little besides the terms themselves.  Tasks add
-    up their own counts first, so a common word costs a few rows per task.
+    A bit map of fixed size picks the words that can be among the terms.  Only these are moved
+    to the weight of their text, and tasks add up their own counts first, so a common word costs
+    a few rows per task.
     """
     packed = _filter(terms, F.crc32(F.encode("term", "UTF-8")))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = _unpacked(packed)
-        counts: defaultdict[str, float] = defaultdict(float)
-
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()),
-                                               pa.array(list(counts.values()), pa.float64())],
-                                              names=["term", "n"])
-
         for batch in batches:
-            for text, weight in zip(batch.column(0), batch.column(1).to_pylist()):
-                for word in set(_TERM.findall((text.as_py() or "").lower())):
-                    if wanted[zlib.crc32(word.encode()) % _FILTER_BITS]:
-                        counts[word] += weight
-                if len(counts) > _HELD_TERMS:
-                    yield counted()
-                    counts.clear()
-        yield counted()
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(start, _TEXTS_AT_ONCE)
+                found = [[word for word in set(_TERM.findall((text.as_py() or "").lower()))
+                          if wanted[zlib.crc32(word.encode()) % _FILTER_BITS]] for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.string()))],
+                                                 names=["text_hash", "terms"])
 
-    words = (attach_to_few(docs.select(text_hash(), "text"), "text_hash", weights)
-             .select("text", F.coalesce("weight", F.lit(1.0)).alias("weight"))
-             .mapInArrow(pick, "term string, n double"))
-    return words.groupBy("term").agg(F.round(F.sum("n"), 6).alias("n_term"))
+    words = attach_to_few(docs.select(text_hash(), "text"), "text_hash", weights,
+                          lambda rows: rows.mapInArrow(pick, "text_hash long, terms array<string>"))
+    return (words.select(F.explode("terms").alias("term"), F.coalesce("weight", F.lit(1.0)).alias("n"))
+            .groupBy("term").agg(F.round(F.sum("n"), 6).alias("n_term")))
 
 
 def _possible_terms(docs: DataFrame, weights: DataFrame, terms: DataFrame, total: float) -> DataFrame:
@@ -195,7 +184,7 @@ def _possible_terms(docs: DataFrame, weights: DataFrame, terms: DataFrame, total
     """
     steps = 1 << 30
     first = docs.filter(F.pmod(text_hash(), F.lit(steps)) < int(min(1.0, _FIRST_TEXTS / max(total, 1)) * steps))
-    seen = _term_frequencies(first.select("text").repartition(_FIRST_TASKS), weights, terms)
+    seen = _term_frequencies(first, weights, terms)
     common = seen.join(terms, "term").filter(F.col("n_term") > F.col("most")).select("term")
     return stored(terms.join(common, "term", "left_anti"), "possible-terms")
 

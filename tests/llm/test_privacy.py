@@ -7,6 +7,8 @@ import math
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from quarry.llm import privacy
 from quarry.llm.near_equal import text_hash
 
@@ -134,3 +136,18 @@ def test_common_words_are_left_out_before_all_texts_are_counted(spark, monkeypat
     weights = spark.createDataFrame([], "text_hash long, weight double")
     terms = spark.createDataFrame([("common", 1, 10.0), ("zyxomat", 2, 10.0)], "term string, texts long, most double")
     assert [r.term for r in privacy._possible_terms(docs, weights, terms, 120.0).collect()] == ["zyxomat"]
+
+
+def test_terms_are_counted_without_moving_the_texts(spark):
+    """Made-up texts: one repeated row, one of near-equal texts that weigh a half, and odd ones."""
+    texts = ["Common zyxomat common", "common half", "other, COMMON!", "other, COMMON!", "", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    weights = docs.filter("text = 'common half'").select(text_hash(), F.lit(0.5).alias("weight"))
+    terms = spark.createDataFrame([("common",), ("zyxomat",), ("half",), ("absent",)], "term string")
+    got = privacy._term_frequencies(docs, weights, terms)
+    counts = {r.term: r.n_term for r in got.join(terms, "term").collect()}
+    assert counts == {"common": 3.5, "zyxomat": 1.0, "half": 0.5}
+    join = got._jdf.queryExecution().optimizedPlan()
+    while join.nodeName() != "Join":
+        join = join.children().head()
+    assert "text#" not in join.children().head().output().toString()
