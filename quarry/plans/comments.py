comment_term_weights: move each text once instead of a row per term

Symptom: The query shuffled 176 MB for 60,000 comments in a file of about 10 MB.
Evidence: Every term of every comment was shuffled as a row with the comment's id, twice to be counted and once more to meet the document frequencies, which were sent 16 times over.
Fix: Texts are dealt by comment id before they are split, and both uses of the counts share that shuffle. Frequencies of terms in at least a thousandth of the train comments are broadcast, whose number does not grow with the comments; only rarer terms are still joined by a shuffle.
Effect: at 1 GB of input CPU 556 -> 364 s, shuffle 2.18 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.09 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 369 -> 358 MB; at 6 GB of input CPU 1800 -> 1602 s, shuffle 12.73 -> 0.99 GB, spill 2.56 -> 0.00 GB, read 1.13 -> 0.57 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 1389 -> 748 MB; with hot keys, at 1 GB of input CPU 411 -> 466 s, shuffle 2.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.09 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 218 MB.

@@ -24,6 +24,11 @@ from quarry.sources.tables import read_table
 LABELS = ["toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate"]
 HASH_BUCKETS = 262144
 LABEL_PENALTY = 0.001
+# A term is common if at least one in this many train comments has it.  However many comments
+# there are, the common terms are at most this many times the terms of an average comment.
+COMMON_SHARE = 1000
+# Tasks that count terms, for each that reads comments.
+COUNTING_TASKS = 4
 # With more buckets in use, picking them from every comment costs more than it saves.
 FEW_BUCKETS = HASH_BUCKETS // 8
 # More than the fits need; reaching them is an error.
@@ -71,24 +76,30 @@ def exported_comments(spark: SparkSession, path: str) -> DataFrame:
 def term_weights(comments: DataFrame) -> DataFrame:
     """TF-IDF weight of every (comment, term); document frequencies from train only.
 
-    Per-comment counts and per-term train document frequencies are two
-    grouped counts; they meet in a join on the term that spreads very
-    common terms over several tasks.  N, the number of train
-    comments, is a single scalar.
+    Texts are dealt by comment, and the terms counted afterwards, as a text is much smaller
+    than a row for each of its terms.  Train document frequencies of common terms are
+    broadcast; those of the others meet the counts in a join on the term.  N, the number of
+    train comments, is a single scalar.
     """
+    texts = comments.select("comment_id", "set", "comment_text")
+    # Counting holds the terms of a task, so a task gets a part of the texts that one reads.
+    parts = COUNTING_TASKS * max(1, texts.rdd.getNumPartitions())
     # explode_outer + NULL filter: a plain explode makes Catalyst add a size() > 0 filter
     # that evaluates the array expression a second and third time.
-    terms = (comments.select("comment_id", "set",
-                             F.explode_outer(whitespace_tokens("comment_text")).alias("term"))
+    terms = (texts.repartition(parts, "comment_id")
+             .select("comment_id", "set", F.explode_outer(whitespace_tokens("comment_text")).alias("term"))
              .filter(F.col("term").isNotNull()))
     counts = terms.groupBy("comment_id", "set", "term").agg(F.count(F.lit(1)).alias("count"))
-    doc_freq = (counts.filter(F.col("set") == "train").groupBy("term")
-                .agg(F.count(F.lit(1)).alias("df")))
+    # Counted over all comments, so that both uses of the counts share one shuffle.
+    doc_freq = counts.groupBy("term").agg(F.count_if(F.col("set") == "train").alias("df"))
     n_train = comments.filter(F.col("set") == "train").count()
+    known, is_common = doc_freq.filter("df > 0"), F.col("df") * COMMON_SHARE >= n_train
+    common, rare = known.filter(is_common), known.filter(~is_common)
+    counts = counts.select("comment_id", "term", "count")
+    of_common = counts.join(F.broadcast(common), "term")
+    of_rare = join_per_key(counts.join(F.broadcast(common.select("term")), "term", "left_anti"), rare, "term", "left")
     idf = F.log(F.lit(float(n_train + 1)) / (F.coalesce(F.col("df"), F.lit(0)) + F.lit(1.0)))
-    return (join_per_key(counts, doc_freq, "term", "left")
-                  .select("comment_id", "term", "count",
-                          (F.col("count") * idf).alias("weight")))
+    return of_common.unionByName(of_rare).select("comment_id", "term", "count", (F.col("count") * idf).alias("weight"))
 
 
 def comment_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
